@@ -74,8 +74,8 @@ def parse_order_date_strict(raw: Column) -> Column:
     month and day; a failed branch does not fall through to the other.
     """
     s = _slashes_to_dashes(raw)
-    iso = F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, F.lit("yyyy-MM-dd")))
-    mdy = F.when(s.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"), F.try_to_date(s, F.lit("M-d-yyyy")))
+    iso = F.when(s.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
+    mdy = F.when(s.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$"), F.try_to_date(s, "M-d-yyyy"))
     fifth = F.substring(s, 5, 1)
     fifth_from_end = F.when(F.char_length(s) >= 5, F.substring(s, -5, 1))
     return (
@@ -89,10 +89,10 @@ def parse_order_date_strict(raw: Column) -> Column:
 def parse_order_date_documented(raw: Column) -> Column:
     """Every documented numeric format: year first, then month first, then day first."""
     s = _slashes_to_dashes(raw)
-    ymd = F.when(s.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(s, F.lit("yyyy-M-d")))
+    ymd = F.when(s.rlike(r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"), F.try_to_date(s, "yyyy-M-d"))
     ab_y = s.rlike(r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}$")
     mdy_or_dmy = F.when(
-        ab_y, F.coalesce(F.try_to_date(s, F.lit("M-d-yyyy")), F.try_to_date(s, F.lit("d-M-yyyy")))
+        ab_y, F.coalesce(F.try_to_date(s, "M-d-yyyy"), F.try_to_date(s, "d-M-yyyy"))
     )
     return F.when(raw.isNull() | has_ascii_letter(raw), F.lit(None).cast("date")).otherwise(
         F.coalesce(ymd, mdy_or_dmy)
@@ -103,6 +103,6 @@ def parse_order_date_text_month(raw: Column) -> Column:
     """The documented numeric formats, then ``Mon d yyyy`` with an English month abbreviation."""
     months = "|".join(MONTH_ABBREVIATIONS)
     text_month = F.when(
-        raw.rlike(rf"^({months}) [0-9]{{1,2}} [0-9]{{4}}$"), F.try_to_date(raw, F.lit("MMM d yyyy"))
+        raw.rlike(rf"^({months}) [0-9]{{1,2}} [0-9]{{4}}$"), F.try_to_date(raw, "MMM d yyyy")
     )
     return F.coalesce(parse_order_date_documented(raw), text_month)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 # The eleven export fields, in export order.
 EXPORT_FIELDS = [
@@ -37,7 +37,7 @@ MANIFEST_SCHEMA = StructType(
         StructField("batch_id", LongType()),
         StructField("file_name", StringType()),
         StructField("source_system", StringType()),
-        StructField("exported_at", "timestamp"),
+        StructField("exported_at", TimestampNTZType()),
         StructField("declared_rows", LongType()),
     ]
 )
