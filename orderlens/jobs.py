@@ -22,10 +22,11 @@ from orderlens.functions.parsing import (
 from orderlens.operators import batches, kpis, outliers, profiling, rules
 from orderlens.operators import categories as cat
 from orderlens.operators.dedup import dedup_by_key as _dedup
-from orderlens.plans import cleaning, quality
+from orderlens.plans import cleaning, merge, quality
 from orderlens.sources import raw as src
 from orderlens.sources import sinks
 from orderlens.sources.tables import build_once
+from orderlens.streaming import streams
 
 CLEAN_TABLE = "clean_orders"
 CLEAN_TABLE_DOCUMENTED = "clean_orders_documented_dates"
@@ -95,6 +96,45 @@ def export_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.read_exported_csv(spark, target)
 
 
+def merge_new_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the export files not merged yet into the incrementally kept clean table.
+
+    The state folder is durable (it outlives the application), so each call merges only what
+    landed since the last one, and a call that was stopped is simply made again.
+    """
+    state = session.durable_path(spark, "merge_new_exports", tables_dir)
+    return merge.merge_new_exports(
+        raw_lines(spark, tables_dir), aliases(spark, tables_dir), fallback(spark, tables_dir), state
+    )
+
+
+# Streams over the landed lines -------------------------------------------------------------------
+
+
+def _landing(tables_dir: str) -> str:
+    return src.table_path(tables_dir, "order_lines_raw")
+
+
+def stream_raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state = session.durable_path(spark, "stream_raw_exports", tables_dir)
+    return streams.run_raw_exports(spark, _landing(tables_dir), state)
+
+
+def stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state = session.durable_path(spark, "stream_dedup_lines", tables_dir)
+    return streams.run_dedup_lines(spark, _landing(tables_dir), state)
+
+
+def stream_duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state = session.durable_path(spark, "stream_duplicate_keys", tables_dir)
+    return streams.run_duplicate_keys(spark, _landing(tables_dir), state)
+
+
+def stream_status_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    state = session.durable_path(spark, "stream_status_share", tables_dir)
+    return streams.run_status_share(spark, _landing(tables_dir), state)
+
+
 # Dedup, field parsing and the repair rules -------------------------------------------------------
 
 

@@ -21,11 +21,11 @@ def dedup_by_key(raw: DataFrame, key: str = "id", order_by=("batch_id", "line_no
     of the shuffle, so every map task sends at most one row per id; a hot id (junk ids all read
     as 0) therefore costs one row per task, not a third of the table in one reducer.
     """
-    keyed = integer_id(raw, key)
+    kept = keep_first(integer_id(raw, key), key, order_by)
+    return kept.select(key, *[c for c in EXPORT_FIELDS if c != key], *order_by)
+
+
+def keep_first(df: DataFrame, key: str, order_by=("batch_id", "line_no")) -> DataFrame:
+    """One row per ``key``: the row first by ``order_by`` (a per-task group limit, then a shuffle)."""
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc() for c in order_by])
-    return (
-        keyed.withColumn("_rank", F.row_number().over(w))
-        .where(F.col("_rank") == 1)
-        .drop("_rank")
-        .select(key, *[c for c in EXPORT_FIELDS if c != key], *order_by)
-    )
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

@@ -34,3 +34,13 @@ def scoped_path(spark: SparkSession, name: str, *keys: str) -> str:
     app = spark.conf.get("spark.app.id", "app")
     digest = hashlib.sha1("\0".join((app,) + keys).encode()).hexdigest()[:16]
     return f"{work_dir(spark)}/orderlens/{name}/{digest}"
+
+
+def durable_path(spark: SparkSession, name: str, *keys: str) -> str:
+    """A folder under the work dir for ``name`` and input ``keys`` that outlives the application.
+
+    Stream checkpoints and merge state live here, so that a job started again after a stop finds
+    what the stopped run recorded.
+    """
+    digest = hashlib.sha1("\0".join(keys).encode()).hexdigest()[:16]
+    return f"{work_dir(spark)}/orderlens/{name}/{digest}"
