@@ -52,9 +52,15 @@ def fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _clean_lazy(spark: SparkSession, tables_dir: str, documented: bool = False) -> DataFrame:
+    """The clean table's plan, with the repaired lines staged once in the work dir."""
     parser = parse_order_date_documented if documented else parse_order_date_strict
+    name = "repaired_lines_documented" if documented else "repaired_lines"
     return cleaning.clean_orders(
-        raw_lines(spark, tables_dir), aliases(spark, tables_dir), fallback(spark, tables_dir), parser
+        raw_lines(spark, tables_dir),
+        aliases(spark, tables_dir),
+        fallback(spark, tables_dir),
+        parser,
+        staging=session.scoped_path(spark, name, tables_dir),
     )
 
 

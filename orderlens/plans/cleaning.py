@@ -56,9 +56,19 @@ def clean_orders(
     aliases: DataFrame,
     fallback: DataFrame,
     date_parser=parse_order_date_strict,
+    staging: str | None = None,
 ) -> DataFrame:
-    """The clean order-line table (lazy). ``date_parser`` picks the order-date rule."""
+    """The clean order-line table. ``date_parser`` picks the order-date rule.
+
+    With ``staging`` (a folder in the shared work dir) the repaired lines are written there first
+    and the category steps read them back: the product vote, the fallback and the category price
+    means all need the repaired lines, and without the staged copy each of them would re-run the
+    dedup shuffle over the raw rows. Without ``staging`` the result is one lazy plan.
+    """
     lines = repaired_lines(raw, date_parser)
+    if staging is not None:
+        lines.write.mode("overwrite").parquet(staging)
+        lines = raw.sparkSession.read.parquet(staging)
     return finish_categories(lines, aliases, fallback)
 
 
