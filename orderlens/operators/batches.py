@@ -45,3 +45,31 @@ def validate_export_batches(lines: DataFrame, manifest: DataFrame) -> DataFrame:
         F.col("declared_rows").cast("bigint"),
         status.alias("status"),
     )
+
+
+# Reference SQL (DuckDB) for ``validate_export_batches`` over views ``order_lines_raw`` and
+# ``export_batches``; the tests compare it with the Spark operator.
+VALIDATE_EXPORT_BATCHES_SQL = """
+WITH landed AS (
+  SELECT batch_id, count(*) AS landed_rows, count(DISTINCT line_no) AS distinct_lines
+  FROM order_lines_raw GROUP BY batch_id
+), listed AS (
+  SELECT batch_id, count(*) AS manifest_rows, max(declared_rows) AS declared_rows
+  FROM export_batches GROUP BY batch_id
+), j AS (
+  SELECT coalesce(l.batch_id, m.batch_id) AS batch_id,
+         coalesce(l.landed_rows, 0) AS landed_rows,
+         coalesce(l.distinct_lines, 0) AS distinct_lines,
+         coalesce(m.manifest_rows, 0) AS manifest_rows,
+         m.declared_rows
+  FROM landed l FULL OUTER JOIN listed m ON l.batch_id = m.batch_id
+)
+SELECT batch_id, landed_rows, distinct_lines, landed_rows - distinct_lines AS relanded_rows,
+       manifest_rows, declared_rows,
+       CASE WHEN manifest_rows = 0 THEN 'MISSING_MANIFEST'
+            WHEN landed_rows = 0 THEN 'NO_LINES'
+            WHEN declared_rows IS NULL THEN 'UNDECLARED'
+            WHEN declared_rows <> distinct_lines THEN 'COUNT_MISMATCH'
+            ELSE 'OK' END AS status
+FROM j
+"""

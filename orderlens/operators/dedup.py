@@ -29,3 +29,24 @@ def keep_first(df: DataFrame, key: str, order_by=("batch_id", "line_no")) -> Dat
     """One row per ``key``: the row first by ``order_by`` (a per-task group limit, then a shuffle)."""
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc() for c in order_by])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+# Reference SQL (DuckDB) for ``dedup_by_key`` over a view ``order_lines_raw``; the tests compare
+# it with the Spark operator.
+DEDUP_BY_KEY_SQL = r"""
+SELECT id, customer_name, order_id, order_date, product, category, quantity, price,
+       payment_method, status, total, batch_id, line_no
+FROM (
+  SELECT coalesce(try_cast(regexp_extract(coalesce(id, ''), '^ *([+-]?[0-9]+)', 1) AS BIGINT), 0) AS id,
+         coalesce(customer_name, '') AS customer_name, coalesce(order_id, '') AS order_id,
+         coalesce(order_date, '') AS order_date, coalesce(product, '') AS product,
+         coalesce(category, '') AS category, coalesce(quantity, '') AS quantity,
+         coalesce(price, '') AS price, coalesce(payment_method, '') AS payment_method,
+         coalesce(status, '') AS status, coalesce(total, '') AS total, batch_id, line_no,
+         row_number() OVER (PARTITION BY
+           coalesce(try_cast(regexp_extract(coalesce(id, ''), '^ *([+-]?[0-9]+)', 1) AS BIGINT), 0)
+           ORDER BY batch_id, line_no) AS rn
+  FROM order_lines_raw
+)
+WHERE rn = 1
+"""

@@ -134,3 +134,93 @@ def order_consistency(
         c = F.col(out) > 1
         disagree = c if disagree is None else (disagree | c)
     return counts.where(disagree)
+
+
+# Reference SQL (DuckDB) stating what the profiling reports return, over a view named
+# ``order_lines_raw``. The tests run it next to the Spark operators on the same tables.
+
+# Integer value of an id text: leading spaces, sign and digits; 0 for none or 64-bit overflow.
+_INT_ID_SQL = r"coalesce(try_cast(regexp_extract(coalesce(id, ''), '^ *([+-]?[0-9]+)', 1) AS BIGINT), 0)"
+
+DUPLICATE_KEYS_SQL = """
+SELECT coalesce(id, '') AS id, count(*) AS occurrence_count
+FROM order_lines_raw
+GROUP BY 1
+HAVING count(*) > 1
+"""
+
+COMPLETENESS_SQL = """
+SELECT
+  CAST(sum(CASE WHEN coalesce(id, '') = '' THEN 1 ELSE 0 END) AS BIGINT) AS missing_ids,
+  CAST(sum(CASE WHEN coalesce(customer_name, '') = '' THEN 1 ELSE 0 END) AS BIGINT) AS missing_names,
+  CAST(sum(CASE WHEN coalesce(order_date, '') = '' THEN 1 ELSE 0 END) AS BIGINT) AS missing_dates,
+  CAST(sum(CASE WHEN coalesce(category, '') = '' THEN 1 ELSE 0 END) AS BIGINT) AS missing_categories,
+  CAST(sum(CASE WHEN coalesce(quantity, '') = '' THEN 1 ELSE 0 END) AS BIGINT) AS missing_quantities,
+  CAST(sum(CASE WHEN coalesce(price, '') = '' THEN 1 ELSE 0 END) AS BIGINT) AS missing_prices,
+  CAST(sum(CASE WHEN coalesce(total, '') = '' THEN 1 ELSE 0 END) AS BIGINT) AS missing_totals
+FROM order_lines_raw
+"""
+
+VALUE_VARIANTS_SQL = """
+SELECT coalesce(category, '') AS category, count(*) AS entry_count
+FROM order_lines_raw
+GROUP BY 1
+"""
+
+DATE_FORMAT_AUDIT_SQL = """
+SELECT d AS order_date,
+       count(*) AS total_occurrences,
+       CASE
+         WHEN trim(d, ' ') = '' THEN 'MISSING / BLANK DATE'
+         WHEN length(d) = 10 AND substr(d, 5, 1) = '-' AND substr(d, 8, 1) = '-' THEN 'CLEAN DATE'
+         WHEN regexp_matches(d, '[A-Za-z]') THEN 'CORRUPT TEXT (e.g. abc, Jan 5 2023)'
+         ELSE 'FORMAT CHAOS (e.g. MM/DD/YYYY, DD-MM-YYYY)'
+       END AS date_status
+FROM (SELECT coalesce(order_date, '') AS d FROM order_lines_raw)
+GROUP BY d
+"""
+
+TOTAL_MISMATCHES_SQL = r"""
+WITH parsed AS (
+  SELECT coalesce(id, '') AS id, coalesce(quantity, '') AS quantity, coalesce(price, '') AS price,
+         coalesce(total, '') AS total,
+         coalesce(try_cast(regexp_extract(coalesce(quantity, ''), '^ *([+-]?[0-9]+)', 1) AS BIGINT), 0) AS q,
+         coalesce(try_cast(regexp_extract(coalesce(price, ''),
+           '^ *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)', 1) AS DECIMAL(28, 6)), 0) AS p,
+         coalesce(try_cast(regexp_extract(coalesce(total, ''),
+           '^ *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)', 1) AS DECIMAL(28, 6)), 0) AS t
+  FROM order_lines_raw
+)
+SELECT id, quantity, price, total,
+       CAST(q * p AS DECIMAL(38, 6)) AS calculated_total,
+       CAST(t - q * p AS DECIMAL(38, 6)) AS discrepancy
+FROM parsed
+WHERE q > 0 AND p > 0 AND t > 0 AND abs(t - q * p) > 0.01
+"""
+
+SEQUENCE_GAPS_SQL = f"""
+SELECT v AS current_id, nxt AS next_id, nxt - v - 1 AS missing_ids_count
+FROM (
+  SELECT v, lead(v) OVER (ORDER BY v) AS nxt
+  FROM (SELECT DISTINCT {_INT_ID_SQL} AS v FROM order_lines_raw)
+)
+WHERE nxt - v > 1
+"""
+
+ORDER_CONSISTENCY_SQL = """
+SELECT order_id,
+       count(DISTINCT customer_name) AS unique_customers,
+       count(DISTINCT order_date) AS unique_dates,
+       count(DISTINCT payment_method) AS unique_payments,
+       count(DISTINCT status) AS unique_statuses
+FROM (
+  SELECT coalesce(order_id, '') AS order_id, coalesce(customer_name, '') AS customer_name,
+         coalesce(order_date, '') AS order_date, coalesce(payment_method, '') AS payment_method,
+         coalesce(status, '') AS status
+  FROM order_lines_raw
+)
+WHERE trim(order_id, ' ') <> ''
+GROUP BY order_id
+HAVING count(DISTINCT customer_name) > 1 OR count(DISTINCT order_date) > 1
+    OR count(DISTINCT payment_method) > 1 OR count(DISTINCT status) > 1
+"""
