@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 # Columns of the CSV export, in order; the note column is left out.
@@ -45,7 +46,11 @@ def write_clean_table(df: DataFrame, target: str) -> None:
 
 def export_clean_csv(df: DataFrame, target: str) -> None:
     """Headed CSV files, dates as dd-MM-yyyy, no note column; every text value quoted so that
-    commas, quotes, line breaks and empty text read back unchanged."""
+    commas, quotes and line breaks read back unchanged.
+
+    The CSV writer trims surrounding whitespace by default; that is switched off so that text
+    such as a lone space is written as it is.
+    """
     out = df.select(*EXPORT_COLUMNS)
     (
         out.write.mode("overwrite")
@@ -53,21 +58,29 @@ def export_clean_csv(df: DataFrame, target: str) -> None:
         .option("dateFormat", EXPORT_DATE_FORMAT)
         .option("quoteAll", True)
         .option("escape", '"')
-        .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(target)
     )
 
 
 def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export written by ``export_clean_csv``; the date stays as written text."""
-    return (
+    """Read an export written by ``export_clean_csv``; the date stays as written text.
+
+    The CSV reader gives null for an empty field. The clean table holds no null text, so text
+    columns read as null are the empty text and are read back as such.
+    """
+    df = (
         spark.read.schema(CSV_READ_SCHEMA)
         .option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
-        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+    text = [f.name for f in CSV_READ_SCHEMA.fields if isinstance(f.dataType, StringType)]
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in text})
 
 
 
