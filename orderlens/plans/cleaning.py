@@ -100,3 +100,120 @@ def build_clean_table(clean: DataFrame, target: str) -> DataFrame:
     clean.write.mode("overwrite").parquet(target)
     return clean.sparkSession.read.parquet(target)
 
+
+
+# Reference SQL (DuckDB) for the clean table, over views ``order_lines_raw``, ``category_aliases``
+# and ``category_fallback``. It restates the pipeline step by step as CTEs; the tests compare it
+# with the Spark job, and the KPI reference SQL builds on it.
+CLEAN_ORDERS_SQL = r"""
+WITH raw AS (
+  SELECT coalesce(id, '') AS id_text, coalesce(customer_name, '') AS customer_name,
+         coalesce(order_id, '') AS order_id, coalesce(order_date, '') AS order_date,
+         coalesce(product, '') AS product, coalesce(category, '') AS category,
+         coalesce(quantity, '') AS quantity, coalesce(price, '') AS price,
+         coalesce(payment_method, '') AS payment_method, coalesce(status, '') AS status,
+         coalesce(total, '') AS total, batch_id, line_no
+  FROM order_lines_raw
+), keyed AS (
+  SELECT *, coalesce(try_cast(regexp_extract(id_text, '^ *([+-]?[0-9]+)', 1) AS BIGINT), 0) AS id
+  FROM raw
+), kept AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_id, line_no) AS rn FROM keyed
+  ) WHERE rn = 1
+), parsed AS (
+  SELECT id,
+         trim(customer_name, ' ') AS customer_name,
+         trim(order_id, ' ') AS order_id,
+         upper(replace(trim(product, ' '), 'ß', 'SS')) AS product,
+         upper(replace(trim(category, ' '), 'ß', 'SS')) AS category,
+         upper(replace(trim(payment_method, ' '), 'ß', 'SS')) AS payment_method,
+         upper(replace(trim(status, ' '), 'ß', 'SS')) AS status,
+         CASE
+           WHEN regexp_matches(order_date, '[A-Za-z]') THEN NULL
+           WHEN substr(replace(order_date, '/', '-'), 5, 1) = '-' THEN
+             CASE WHEN regexp_full_match(replace(order_date, '/', '-'), '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                  THEN try_cast(replace(order_date, '/', '-') AS DATE) END
+           WHEN length(order_date) >= 5
+                AND substr(replace(order_date, '/', '-'), length(order_date) - 4, 1) = '-' THEN
+             CASE WHEN regexp_full_match(replace(order_date, '/', '-'), '[0-9]{1,2}-[0-9]{1,2}-[0-9]{4}')
+                  THEN try_cast(
+                    split_part(replace(order_date, '/', '-'), '-', 3) || '-' ||
+                    lpad(split_part(replace(order_date, '/', '-'), '-', 1), 2, '0') || '-' ||
+                    lpad(split_part(replace(order_date, '/', '-'), '-', 2), 2, '0') AS DATE) END
+         END AS order_date,
+         CASE WHEN NOT regexp_matches(trim(quantity, ' '), '[A-Za-z]')
+                   AND regexp_matches(replace(trim(quantity, ' '), '-', ''), '^[0-9]')
+              THEN coalesce(try_cast(regexp_extract(quantity, '^ *([+-]?[0-9]+)', 1) AS BIGINT), 0)
+         END AS quantity,
+         CASE WHEN regexp_matches(replace(trim(replace(replace(price, '$', ''), ',', ''), ' '), '-', ''), '^[0-9]')
+              THEN coalesce(try_cast(regexp_extract(replace(replace(price, '$', ''), ',', ''),
+                     '^ *([+-]?[0-9]+\.?[0-9]*(?:[eE][+-]?[0-9]+)?)', 1) AS DECIMAL(18, 4)), 0)
+         END AS price,
+         coalesce(try_cast(regexp_extract(total,
+           '^ *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)', 1) AS DECIMAL(18, 4)), 0) AS total
+  FROM kept
+), filled AS (
+  SELECT * REPLACE (coalesce(quantity, 0) AS quantity, abs(coalesce(price, 0)) AS price) FROM parsed
+), returns AS (
+  SELECT * REPLACE (
+    CASE WHEN quantity < 0 THEN try_cast(quantity * price AS DECIMAL(18, 4)) ELSE total END AS total,
+    CASE WHEN quantity < 0 THEN 'RETURNED' ELSE status END AS status)
+  FROM filled
+), flagged AS (
+  SELECT * REPLACE (CASE WHEN quantity = 0 OR price = 0 THEN 'DATA_ERROR' ELSE status END AS status)
+  FROM returns
+), reconciled AS (
+  SELECT * REPLACE (
+    CASE WHEN quantity > 0 AND price > 0 AND abs(total - quantity * price) > 0.01
+         THEN try_cast(quantity * price AS DECIMAL(18, 4)) ELSE total END AS total)
+  FROM flagged
+), nonneg AS (
+  SELECT * REPLACE (
+    CASE WHEN total < 0 AND quantity > 0 THEN try_cast(quantity * price AS DECIMAL(18, 4)) ELSE total END AS total)
+  FROM reconciled
+), dated AS (
+  SELECT * REPLACE (
+    coalesce(order_date, DATE '1970-01-01') AS order_date,
+    CASE WHEN order_date IS NULL THEN 'INVALID_DATE' ELSE status END AS status)
+  FROM nonneg
+), aliased AS (
+  SELECT d.* REPLACE (coalesce(a.category, d.category) AS category)
+  FROM dated d LEFT JOIN category_aliases a ON d.category = a.alias
+), votes AS (
+  SELECT product, category, count(*) AS n
+  FROM aliased WHERE trim(category, ' ') <> '' AND category <> 'NAN'
+  GROUP BY product, category
+), winners AS (
+  SELECT product, category AS winner FROM (
+    SELECT *, row_number() OVER (PARTITION BY product ORDER BY n DESC, category) AS rk FROM votes
+  ) WHERE rk = 1
+), voted AS (
+  SELECT a.* REPLACE (coalesce(w.winner, a.category) AS category)
+  FROM aliased a LEFT JOIN winners w ON a.product = w.product
+), categorized AS (
+  SELECT v.* REPLACE (
+    CASE WHEN trim(v.category, ' ') = '' OR v.category = 'NAN' THEN coalesce(f.category, 'UNASSIGNED')
+         ELSE v.category END AS category)
+  FROM voted v LEFT JOIN category_fallback f ON v.product = f.product
+), means AS (
+  SELECT category, CAST(sum(price) * 10000 AS HUGEINT) AS s, count(*) AS n
+  FROM categorized WHERE status NOT IN ('DATA_ERROR', 'INVALID_DATE')
+  GROUP BY category
+), noted AS (
+  SELECT c.*,
+         CASE WHEN c.status NOT IN ('DATA_ERROR', 'INVALID_DATE')
+                   AND CAST(c.price * 10000 AS HUGEINT) * m.n > 3 * m.s
+              THEN 'PRICE_OUTLIER_REVIEW: price is '
+                   || CAST((CAST(c.price * 10000 AS HUGEINT) * m.n * 20 + m.s) // (m.s * 2) // 10 AS VARCHAR)
+                   || '.'
+                   || CAST((CAST(c.price * 10000 AS HUGEINT) * m.n * 20 + m.s) // (m.s * 2) % 10 AS VARCHAR)
+                   || 'x the category average'
+         END AS data_quality_note
+  FROM categorized c LEFT JOIN means m ON c.category = m.category
+)
+SELECT id, customer_name, order_id, order_date, product, category, quantity,
+       CAST(price AS DECIMAL(18, 4)) AS price, payment_method, status,
+       CAST(total AS DECIMAL(18, 4)) AS total, data_quality_note
+FROM noted
+"""

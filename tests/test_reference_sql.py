@@ -15,6 +15,7 @@ import pytest
 
 from orderlens import jobs
 from orderlens.operators import batches, dedup, profiling
+from orderlens.plans import cleaning
 
 TABLES = ["order_lines_raw", "export_batches", "category_aliases", "category_fallback"]
 
@@ -28,6 +29,7 @@ CASES = {
     "order_consistency": (jobs.order_consistency, profiling.ORDER_CONSISTENCY_SQL),
     "validate_export_batches": (jobs.validate_export_batches, batches.VALIDATE_EXPORT_BATCHES_SQL),
     "dedup_by_key": (jobs.dedup_by_key, dedup.DEDUP_BY_KEY_SQL),
+    "clean_orders": (jobs.clean_orders, cleaning.CLEAN_ORDERS_SQL),
 }
 
 
