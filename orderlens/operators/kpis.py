@@ -23,6 +23,7 @@ from orderlens.functions.measures import (
     ratio,
     round_half_up,
 )
+from orderlens.plans.cleaning import CLEAN_ORDERS_SQL
 
 # Quadrant labels of the inventory classification, by (high volume, high value).
 STAR = "STAR (High Volume / High Value)"
@@ -299,3 +300,168 @@ def outlier_sensitivity(df: DataFrame, groupings=("category", "payment_method"))
         F.rank().over(w_with).alias("rank_with"),
         F.rank().over(w_without).alias("rank_without"),
     )
+
+
+
+# Reference SQL (DuckDB) for the KPIs, each over the clean table as the cleaning reference SQL
+# restates it (so over views ``order_lines_raw``, ``category_aliases`` and ``category_fallback``).
+# Ratios are computed exactly in scaled integers and rounded half away from zero.
+
+
+def _ratio_sql(num: str, den: str, places: int, scale: int = 1) -> str:
+    """SQL for ``scale * num / den`` rounded half away from zero to ``places``; null when den is 0."""
+    n = f"CAST(({num}) * 10000 AS HUGEINT)"
+    d = f"CAST(({den}) * 10000 AS HUGEINT)"
+    k = scale * 10**places
+    return (
+        f"(CASE WHEN {d} = 0 THEN NULL ELSE CAST(sign({n}) * sign({d}) * "
+        f"((2 * {k} * abs({n}) + abs({d})) // (2 * abs({d}))) AS DOUBLE) / {10**places} END)"
+    )
+
+
+def _amount_sql(x: str) -> str:
+    return f"CAST(round({x}, 2) AS DOUBLE)"
+
+
+def _over_clean(select: str) -> str:
+    return f"WITH clean_orders AS (\n{CLEAN_ORDERS_SQL}\n)\n{select}"
+
+
+_VALID = "status NOT IN ('RETURNED', 'DATA_ERROR', 'INVALID_DATE')"
+_RET = "status = 'RETURNED'"
+_FLAGGED = "status IN ('DATA_ERROR', 'INVALID_DATE')"
+
+RETURN_RATE_SQL = _over_clean(
+    f"SELECT {_ratio_sql(f'count_if({_RET})', 'count(*)', 2, 100)} AS return_rate_percentage FROM clean_orders"
+)
+
+HYGIENE_ERROR_RATE_SQL = _over_clean(
+    f"SELECT {_ratio_sql(f'count_if({_FLAGGED})', 'count(*)', 2, 100)} AS data_hygiene_error_rate "
+    "FROM clean_orders"
+)
+
+AVG_UNIT_PRICE_SQL = _over_clean(
+    f"SELECT {_ratio_sql('sum(total)', 'sum(quantity)', 2)} AS average_unit_selling_price "
+    f"FROM clean_orders WHERE quantity > 0 AND {_VALID}"
+)
+
+AVG_BASKET_SIZE_SQL = _over_clean(
+    f"SELECT {_ratio_sql('sum(quantity)', 'count(*)', 2)} AS average_units_per_transaction "
+    f"FROM clean_orders WHERE quantity > 0 AND {_VALID}"
+)
+
+AVG_ORDER_VALUE_SQL = _over_clean(
+    f"SELECT {_ratio_sql('sum(total)', 'count(*)', 2)} AS average_order_value "
+    f"FROM clean_orders WHERE total > 0 AND {_VALID}"
+)
+
+GROSS_REVENUE_SQL = _over_clean(
+    f"SELECT {_amount_sql('sum(total) FILTER (WHERE quantity > 0)')} AS gross_revenue FROM clean_orders"
+)
+
+REFUND_OUTFLOW_SQL = _over_clean(
+    f"SELECT abs({_amount_sql(f'sum(total) FILTER (WHERE {_RET})')}) AS total_refund_outflow FROM clean_orders"
+)
+
+REFUND_MAGNITUDE_SQL = _over_clean(
+    f"SELECT {_amount_sql(f'sum(abs(total)) FILTER (WHERE {_RET})')} AS total_refund_outflow FROM clean_orders"
+)
+
+NET_REVENUE_SQL = _over_clean(f"SELECT {_amount_sql('sum(total)')} AS net_revenue FROM clean_orders")
+
+CANCELLATION_LEAKAGE_SQL = _over_clean(
+    "SELECT CASE WHEN n > 0 THEN " + _amount_sql("c") + " END AS cancelled_revenue_loss,\n"
+    "       CASE WHEN n > 0 THEN " + _ratio_sql("c", "g", 2, 100) + " END AS cancelled_revenue_percentage\n"
+    "FROM (SELECT count(*) AS n,\n"
+    "             coalesce(sum(total) FILTER (WHERE status = 'CANCELLED'), 0) AS c,\n"
+    "             sum(total) FILTER (WHERE quantity > 0) AS g\n"
+    "      FROM clean_orders)"
+)
+
+STATUS_SHARE_SQL = _over_clean(
+    "SELECT status, n AS total_transactions, "
+    + _ratio_sql("n", "sum(n) OVER ()", 2, 100)
+    + " AS status_share_percentage\n"
+    "FROM (SELECT status, count(*) AS n FROM clean_orders GROUP BY status)"
+)
+
+INTEGRITY_SPLIT_SQL = _over_clean(
+    f"SELECT CASE WHEN {_FLAGGED} THEN 'Repaired/Flawed Records' ELSE 'Perfect Ingestion Records' END\n"
+    "         AS record_integrity_group,\n"
+    f"       count(*) AS record_count, {_amount_sql('sum(total)')} AS revenue_share\n"
+    "FROM clean_orders GROUP BY 1"
+)
+
+PAYMENT_CONTRIBUTION_SQL = _over_clean(
+    f"SELECT payment_method, {_amount_sql('s')} AS cash_flow_processed,\n"
+    f"       {_ratio_sql('s', 'sum(s) OVER ()', 2, 100)} AS payment_revenue_contribution_pct\n"
+    "FROM (SELECT payment_method, sum(total) AS s FROM clean_orders WHERE total > 0 GROUP BY payment_method)"
+)
+
+CATEGORY_REVENUE_SHARE_SQL = _over_clean(
+    f"SELECT category, {_amount_sql('s')} AS category_net_revenue,\n"
+    f"       {_ratio_sql('s', 'sum(s) OVER ()', 2, 100)} AS revenue_share_pct\n"
+    f"FROM (SELECT category, sum(total) AS s FROM clean_orders WHERE {_VALID} GROUP BY category)"
+)
+
+TOP_PRODUCTS_SQL = _over_clean(
+    "SELECT category, product, CAST(t AS DOUBLE) AS total_net_revenue\n"
+    "FROM (SELECT category, product, round(sum(total), 2) AS t FROM clean_orders GROUP BY category, product)\n"
+    "ORDER BY t DESC, category, product LIMIT 1"
+)
+
+REVIEW_QUEUE_SQL = _over_clean(
+    "SELECT id, product, category, price, quantity, total, data_quality_note\n"
+    "FROM clean_orders WHERE data_quality_note IS NOT NULL"
+)
+
+
+def _return_drag_sql(by: str, names: tuple[str, str, str], magnitude: bool, where: str = "TRUE") -> str:
+    r = f"sum(abs(total)) FILTER (WHERE {_RET})" if magnitude else f"abs(sum(total) FILTER (WHERE {_RET}))"
+    g_name, r_name, ratio_name = names
+    return _over_clean(
+        f"SELECT {by}, {_amount_sql('g')} AS {g_name}, {_amount_sql('r')} AS {r_name},\n"
+        f"       {_ratio_sql('r', 'g', 4)} AS {ratio_name}\n"
+        f"FROM (SELECT {by}, coalesce(sum(total) FILTER (WHERE NOT ({_RET})), 0) AS g,\n"
+        f"             coalesce({r}, 0) AS r\n"
+        f"      FROM clean_orders WHERE {where} GROUP BY {by})"
+    )
+
+
+_CATEGORY_DRAG = ("gross_revenue", "return_outflow", "return_to_revenue_ratio")
+_PAYMENT_DRAG = ("raw_cash_processed", "refund_outflow", "gateway_refund_drag_ratio")
+
+CATEGORY_RETURN_RATIO_SQL = _return_drag_sql("category", _CATEGORY_DRAG, magnitude=False)
+PAYMENT_REFUND_DRAG_SQL = _return_drag_sql("payment_method", _PAYMENT_DRAG, magnitude=False)
+CATEGORY_RETURN_RATIO_EX_OUTLIERS_SQL = _return_drag_sql(
+    "category", _CATEGORY_DRAG, magnitude=True, where="data_quality_note IS NULL"
+)
+PAYMENT_REFUND_DRAG_EX_OUTLIERS_SQL = _return_drag_sql(
+    "payment_method", _PAYMENT_DRAG, magnitude=True, where="data_quality_note IS NULL"
+)
+
+HIGH_RETURN_PRODUCTS_SQL = _over_clean(
+    "SELECT * FROM (\n"
+    "  SELECT product, category, count(*) AS total_transactions, count_if(" + _RET + ") AS return_count,\n"
+    "         " + _ratio_sql(f"count_if({_RET})", "count(*)", 2, 100) + " AS product_return_rate_pct\n"
+    "  FROM clean_orders GROUP BY product, category)\n"
+    "WHERE product_return_rate_pct > 15.0"
+)
+
+INVENTORY_CLASSES_SQL = _over_clean(
+    f"SELECT product, v AS total_volume, {_amount_sql('w')} AS total_value,\n"
+    "       CASE WHEN v >= 20 AND w >= 500 THEN 'STAR (High Volume / High Value)'\n"
+    "            WHEN w >= 500 THEN 'LUXURY (Low Volume / High Value)'\n"
+    "            WHEN v >= 20 THEN 'COMMODITY (High Volume / Low Value)'\n"
+    "            ELSE 'DEAD STOCK (Low Volume / Low Value)' END AS inventory_classification\n"
+    f"FROM (SELECT product, CAST(sum(quantity) AS BIGINT) AS v, sum(total) AS w FROM clean_orders\n"
+    f"      WHERE {_VALID} GROUP BY product)"
+)
+
+CATEGORY_VOLUME_VS_REVENUE_SQL = _over_clean(
+    "SELECT category, u AS units_sold, " + _ratio_sql("u", "sum(u) OVER ()", 2, 100) + " AS unit_volume_share_pct,\n"
+    f"       {_amount_sql('s')} AS net_revenue_generated,\n"
+    "       " + _ratio_sql("s", "sum(s) OVER ()", 2, 100) + " AS revenue_share_pct\n"
+    "FROM (SELECT category, CAST(sum(quantity) AS BIGINT) AS u, sum(total) AS s FROM clean_orders\n"
+    f"      WHERE {_VALID} GROUP BY category)"
+)

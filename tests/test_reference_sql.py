@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 from orderlens import jobs
-from orderlens.operators import batches, dedup, profiling
+from orderlens.operators import batches, dedup, kpis, profiling
 from orderlens.plans import cleaning
 
 TABLES = ["order_lines_raw", "export_batches", "category_aliases", "category_fallback"]
@@ -30,6 +30,29 @@ CASES = {
     "validate_export_batches": (jobs.validate_export_batches, batches.VALIDATE_EXPORT_BATCHES_SQL),
     "dedup_by_key": (jobs.dedup_by_key, dedup.DEDUP_BY_KEY_SQL),
     "clean_orders": (jobs.clean_orders, cleaning.CLEAN_ORDERS_SQL),
+    "return_rate": (jobs.return_rate, kpis.RETURN_RATE_SQL),
+    "hygiene_error_rate": (jobs.hygiene_error_rate, kpis.HYGIENE_ERROR_RATE_SQL),
+    "avg_unit_price": (jobs.avg_unit_price, kpis.AVG_UNIT_PRICE_SQL),
+    "avg_basket_size": (jobs.avg_basket_size, kpis.AVG_BASKET_SIZE_SQL),
+    "avg_order_value": (jobs.avg_order_value, kpis.AVG_ORDER_VALUE_SQL),
+    "gross_revenue": (jobs.gross_revenue, kpis.GROSS_REVENUE_SQL),
+    "refund_outflow": (jobs.refund_outflow, kpis.REFUND_OUTFLOW_SQL),
+    "refund_magnitude": (jobs.refund_magnitude, kpis.REFUND_MAGNITUDE_SQL),
+    "net_revenue": (jobs.net_revenue, kpis.NET_REVENUE_SQL),
+    "cancellation_leakage": (jobs.cancellation_leakage, kpis.CANCELLATION_LEAKAGE_SQL),
+    "status_share": (jobs.status_share, kpis.STATUS_SHARE_SQL),
+    "integrity_split": (jobs.integrity_split, kpis.INTEGRITY_SPLIT_SQL),
+    "payment_contribution": (jobs.payment_contribution, kpis.PAYMENT_CONTRIBUTION_SQL),
+    "category_revenue_share": (jobs.category_revenue_share, kpis.CATEGORY_REVENUE_SHARE_SQL),
+    "top_products": (jobs.top_products, kpis.TOP_PRODUCTS_SQL),
+    "review_queue": (jobs.review_queue, kpis.REVIEW_QUEUE_SQL),
+    "category_return_ratio": (jobs.category_return_ratio, kpis.CATEGORY_RETURN_RATIO_SQL),
+    "payment_refund_drag": (jobs.payment_refund_drag, kpis.PAYMENT_REFUND_DRAG_SQL),
+    "category_return_ratio_ex_outliers": (jobs.category_return_ratio_ex_outliers, kpis.CATEGORY_RETURN_RATIO_EX_OUTLIERS_SQL),
+    "payment_refund_drag_ex_outliers": (jobs.payment_refund_drag_ex_outliers, kpis.PAYMENT_REFUND_DRAG_EX_OUTLIERS_SQL),
+    "high_return_products": (jobs.high_return_products, kpis.HIGH_RETURN_PRODUCTS_SQL),
+    "inventory_classes": (jobs.inventory_classes, kpis.INVENTORY_CLASSES_SQL),
+    "category_volume_vs_revenue": (jobs.category_volume_vs_revenue, kpis.CATEGORY_VOLUME_VS_REVENUE_SQL),
 }
 
 
