@@ -20,15 +20,19 @@ aggregates joined back; the wide per-line work is done once per batch.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.parsing import parse_order_date_strict
 from orderlens.operators.dedup import keep_first
 from orderlens.plans.cleaning import finish_categories, repaired_lines
+from orderlens.sources.tables import committed
 
 LINES = "lines"
 LEDGER = "ledger"
+MERGED = "merged"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -83,23 +87,38 @@ def merge_new_batches(
     spark = raw.sparkSession
     state_dir = state_dir.rstrip("/")
     landed = raw if batch_ids is None else raw.where(F.col("batch_id").isin(list(batch_ids)))
-    pending = landed.select("batch_id").distinct().join(merged_batches(spark, state_dir), "batch_id", "left_anti")
+    merged = merged_batches(spark, state_dir)
+    pending = landed.select("batch_id").distinct().join(merged, "batch_id", "left_anti")
     key = _run_key(pending)
     if key is None:
         return None
-    new_lines = landed.join(pending, "batch_id", "left_semi")
+    # Anti-join the lines with the ledger itself rather than semi-join them with ``pending``: the
+    # ledger has a size Spark knows before running (broadcast when small, sort-merge otherwise)
+    # and before the first run it is empty, so the join is dropped from the plan.
+    new_lines = landed.join(merged, "batch_id", "left_anti")
     repaired_lines(new_lines, date_parser).write.mode("overwrite").parquet(f"{state_dir}/{LINES}/run={key}")
     pending.write.mode("overwrite").parquet(f"{state_dir}/{LEDGER}/run={key}")
     return key
 
 
 def merged_lines(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """First repaired line per id over every committed run."""
-    keys = committed_runs(spark, state_dir.rstrip("/"))
+    """First repaired line per id over every committed run, as a written snapshot.
+
+    The product vote, the fallback and the category price means all read these lines; the
+    snapshot makes the cross-run dedup shuffle run once instead of once per reader. It is keyed
+    by the set of committed runs, so a call with nothing new reuses the last snapshot, and a
+    snapshot whose write was stopped (no ``_SUCCESS`` marker) is simply written again.
+    """
+    state_dir = state_dir.rstrip("/")
+    keys = committed_runs(spark, state_dir)
     if not keys:
         return None
-    runs = spark.read.parquet(*[f"{state_dir.rstrip('/')}/{LINES}/run={k}" for k in keys])
-    return keep_first(runs, "id")
+    digest = hashlib.sha1("\0".join(keys).encode()).hexdigest()[:16]
+    snapshot = f"{state_dir}/{MERGED}/upto={digest}"
+    if not committed(spark, snapshot):
+        runs = spark.read.parquet(*[f"{state_dir}/{LINES}/run={k}" for k in keys])
+        keep_first(runs, "id").write.mode("overwrite").parquet(snapshot)
+    return spark.read.parquet(snapshot)
 
 
 def merged_clean_table(

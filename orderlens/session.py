@@ -24,8 +24,8 @@ def work_dir(spark: SparkSession) -> str:
     if not d:
         d = tempfile.mkdtemp(prefix="orderlens-")
         spark.conf.set(CHECKPOINT_CONF, d)
-        if sc is not None:
-            sc.setCheckpointDir(d)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 

@@ -109,3 +109,19 @@ def test_dedup_limits_groups_before_the_shuffle(spark, small_dir):
     plan = _plan(jobs.dedup_by_key(spark, small_dir))
     before_exchange = plan.split("Exchange hashpartitioning", 1)[1]
     assert "WindowGroupLimit" in before_exchange
+
+
+def test_merge_in_two_steps_with_late_lower_batches(spark, small_dir, tmp_path):
+    from orderlens.plans import merge
+
+    raw = jobs.raw_lines(spark, small_dir)
+    a, f = jobs.aliases(spark, small_dir), jobs.fallback(spark, small_dir)
+    ids = sorted(r["batch_id"] for r in raw.select("batch_id").distinct().collect())
+    later_half = ids[len(ids) // 2:]
+    state = str(tmp_path / "merge-state")
+    first = merge.merge_new_exports(raw, a, f, state, batch_ids=later_half)
+    assert first.count() < jobs.clean_table(spark, small_dir).count()
+    # The lower batch ids land afterwards; their first occurrences must win over merged copies.
+    both = merge.merge_new_exports(raw, a, f, state)
+    assert rows(both) == rows(jobs.clean_table(spark, small_dir))
+    assert merge.merge_new_batches(raw, state) is None
