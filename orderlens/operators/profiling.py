@@ -88,21 +88,26 @@ def total_mismatches(df: DataFrame, tolerance: str = "0.01") -> DataFrame:
     return rows.where(cond).select("id", "quantity", "price", "total", "calculated_total", "discrepancy")
 
 
-def sequence_gaps(df: DataFrame, key: str = "id", bucket_bits: int = 16) -> DataFrame:
+def sequence_gaps(df: DataFrame, key: str = "id", parts: int | None = None) -> DataFrame:
     """Neighbouring distinct integer ids more than one apart, with the count of ids between them.
 
-    A global ``lead`` would pull every id into one task. Instead the distinct ids are bucketed by
-    their high bits: gaps inside a bucket come from ``lead`` within the bucket (one task per
-    bucket), and gaps across buckets from the bucket summaries (one row per non-empty bucket),
-    which are the only rows that meet a global window.
+    A global ``lead`` would pull every id into one task. Instead the distinct ids (de-duplicated
+    with a map-side partial aggregate first, so a hot id such as the 0 of all junk ids costs one
+    row per task) are range-partitioned into ``parts`` ordered slices: gaps inside a slice come
+    from ``lead`` within the slice, and gaps between slices from the slice summaries, one row per
+    slice, which are the only rows that meet a global window. That window therefore never holds
+    more than ``parts`` rows, however large or sparse the ids are. ``parts`` defaults to the
+    session's shuffle partition count.
     """
+    spark = df.sparkSession
+    n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = df.select(int0(F.col(key), null_as_zero=True).alias("v")).distinct()
-    ids = ids.withColumn("b", F.shiftright(F.col("v"), bucket_bits))
-    inner = ids.withColumn("nxt", F.lead("v").over(Window.partitionBy("b").orderBy("v"))).where(
+    sliced = ids.repartitionByRange(n, "v").withColumn("s", F.spark_partition_id())
+    inner = sliced.withColumn("nxt", F.lead("v").over(Window.partitionBy("s").orderBy("v"))).where(
         F.col("nxt").isNotNull()
     )
-    edges = ids.groupBy("b").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
-    across = edges.withColumn("nxt", F.lead("lo").over(Window.orderBy("b"))).where(F.col("nxt").isNotNull())
+    edges = sliced.groupBy("s").agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    across = edges.withColumn("nxt", F.lead("lo").over(Window.orderBy("s"))).where(F.col("nxt").isNotNull())
     pairs = inner.select(F.col("v").alias("current_id"), F.col("nxt").alias("next_id")).unionByName(
         across.select(F.col("hi").alias("current_id"), F.col("nxt").alias("next_id"))
     )
