@@ -105,7 +105,7 @@ def build_clean_table(clean: DataFrame, target: str) -> DataFrame:
 # Reference SQL (DuckDB) for the clean table, over views ``order_lines_raw``, ``category_aliases``
 # and ``category_fallback``. It restates the pipeline step by step as CTEs; the tests compare it
 # with the Spark job, and the KPI reference SQL builds on it.
-CLEAN_ORDERS_SQL = r"""
+CLEANING_STAGES_SQL = r"""
 WITH raw AS (
   SELECT coalesce(id, '') AS id_text, coalesce(customer_name, '') AS customer_name,
          coalesce(order_id, '') AS order_id, coalesce(order_date, '') AS order_date,
@@ -154,12 +154,15 @@ WITH raw AS (
            '^ *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)', 1) AS DECIMAL(18, 4)), 0) AS total
   FROM kept
 ), filled AS (
-  SELECT * REPLACE (coalesce(quantity, 0) AS quantity, abs(coalesce(price, 0)) AS price) FROM parsed
+  SELECT * REPLACE (coalesce(quantity, 0) AS quantity, coalesce(price, CAST(0 AS DECIMAL(18, 4))) AS price)
+  FROM parsed
+), positive AS (
+  SELECT * REPLACE (abs(price) AS price) FROM filled
 ), returns AS (
   SELECT * REPLACE (
     CASE WHEN quantity < 0 THEN try_cast(quantity * price AS DECIMAL(18, 4)) ELSE total END AS total,
     CASE WHEN quantity < 0 THEN 'RETURNED' ELSE status END AS status)
-  FROM filled
+  FROM positive
 ), flagged AS (
   SELECT * REPLACE (CASE WHEN quantity = 0 OR price = 0 THEN 'DATA_ERROR' ELSE status END AS status)
   FROM returns
@@ -212,8 +215,38 @@ WITH raw AS (
          END AS data_quality_note
   FROM categorized c LEFT JOIN means m ON c.category = m.category
 )
-SELECT id, customer_name, order_id, order_date, product, category, quantity,
+"""
+
+CLEAN_ORDERS_SQL = CLEANING_STAGES_SQL + """SELECT id, customer_name, order_id, order_date, product, category, quantity,
        CAST(price AS DECIMAL(18, 4)) AS price, payment_method, status,
        CAST(total AS DECIMAL(18, 4)) AS total, data_quality_note
 FROM noted
 """
+
+
+_LINE_STATE_SQL = "id, order_date, quantity, price, total, status"
+
+
+def _stage_sql(columns: str, stage: str) -> str:
+    return CLEANING_STAGES_SQL + f"SELECT {columns} FROM {stage}\n"
+
+
+# Reference SQL for each step of the pipeline on its own: the state the clean table has after it.
+NORMALIZE_FIELDS_SQL = _stage_sql("id, customer_name, order_id, product, category, payment_method, status", "parsed")
+PARSE_ORDER_DATES_SQL = _stage_sql("id, order_date", "parsed")
+PARSE_QUANTITY_SQL = _stage_sql("id, quantity", "parsed")
+PARSE_PRICE_SQL = _stage_sql("id, price", "parsed")
+PARSE_TOTAL_SQL = _stage_sql("id, total", "parsed")
+FILL_MISSING_NUMBERS_SQL = _stage_sql(_LINE_STATE_SQL, "filled")
+FIX_NEGATIVE_PRICES_SQL = _stage_sql(_LINE_STATE_SQL, "positive")
+UNIFY_RETURNS_SQL = _stage_sql(_LINE_STATE_SQL, "returns")
+FLAG_DATA_ERRORS_SQL = _stage_sql(_LINE_STATE_SQL, "flagged")
+# After zero-filling no total is missing, so filling missing totals leaves the flagged state as is.
+FILL_MISSING_TOTALS_SQL = _stage_sql(_LINE_STATE_SQL, "flagged")
+RECONCILE_TOTALS_SQL = _stage_sql(_LINE_STATE_SQL, "reconciled")
+FIX_NEGATIVE_TOTALS_SQL = _stage_sql(_LINE_STATE_SQL, "nonneg")
+ISOLATE_INVALID_DATES_SQL = _stage_sql(_LINE_STATE_SQL, "dated")
+APPLY_CATEGORY_ALIASES_SQL = _stage_sql("id, product, category", "aliased")
+CANONICALIZE_CATEGORIES_SQL = _stage_sql("id, product, category", "voted")
+FALLBACK_CATEGORIES_SQL = _stage_sql("id, product, category", "categorized")
+FLAG_PRICE_OUTLIERS_SQL = _stage_sql("id, category, price, status, data_quality_note", "noted")

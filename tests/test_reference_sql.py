@@ -30,6 +30,23 @@ CASES = {
     "validate_export_batches": (jobs.validate_export_batches, batches.VALIDATE_EXPORT_BATCHES_SQL),
     "dedup_by_key": (jobs.dedup_by_key, dedup.DEDUP_BY_KEY_SQL),
     "clean_orders": (jobs.clean_orders, cleaning.CLEAN_ORDERS_SQL),
+    "normalize_fields": (jobs.normalize_fields, cleaning.NORMALIZE_FIELDS_SQL),
+    "parse_order_dates": (jobs.parse_order_dates, cleaning.PARSE_ORDER_DATES_SQL),
+    "parse_quantity": (jobs.parse_quantity, cleaning.PARSE_QUANTITY_SQL),
+    "parse_price": (jobs.parse_price, cleaning.PARSE_PRICE_SQL),
+    "parse_total": (jobs.parse_total, cleaning.PARSE_TOTAL_SQL),
+    "fill_missing_numbers": (jobs.fill_missing_numbers, cleaning.FILL_MISSING_NUMBERS_SQL),
+    "fix_negative_prices": (jobs.fix_negative_prices, cleaning.FIX_NEGATIVE_PRICES_SQL),
+    "unify_returns": (jobs.unify_returns, cleaning.UNIFY_RETURNS_SQL),
+    "flag_data_errors": (jobs.flag_data_errors, cleaning.FLAG_DATA_ERRORS_SQL),
+    "fill_missing_totals": (jobs.fill_missing_totals, cleaning.FILL_MISSING_TOTALS_SQL),
+    "reconcile_totals": (jobs.reconcile_totals, cleaning.RECONCILE_TOTALS_SQL),
+    "fix_negative_totals": (jobs.fix_negative_totals, cleaning.FIX_NEGATIVE_TOTALS_SQL),
+    "isolate_invalid_dates": (jobs.isolate_invalid_dates, cleaning.ISOLATE_INVALID_DATES_SQL),
+    "apply_category_aliases": (jobs.apply_category_aliases, cleaning.APPLY_CATEGORY_ALIASES_SQL),
+    "canonicalize_categories": (jobs.canonicalize_categories, cleaning.CANONICALIZE_CATEGORIES_SQL),
+    "fallback_categories": (jobs.fallback_categories, cleaning.FALLBACK_CATEGORIES_SQL),
+    "flag_price_outliers": (jobs.flag_price_outliers, cleaning.FLAG_PRICE_OUTLIERS_SQL),
     "return_rate": (jobs.return_rate, kpis.RETURN_RATE_SQL),
     "hygiene_error_rate": (jobs.hygiene_error_rate, kpis.HYGIENE_ERROR_RATE_SQL),
     "avg_unit_price": (jobs.avg_unit_price, kpis.AVG_UNIT_PRICE_SQL),
