@@ -308,7 +308,7 @@ def outlier_sensitivity(df: DataFrame, groupings=("category", "payment_method"))
 # Ratios are computed exactly in scaled integers and rounded half away from zero.
 
 
-def _ratio_sql(num: str, den: str, places: int, scale: int = 1) -> str:
+def ratio_sql(num: str, den: str, places: int, scale: int = 1) -> str:
     """SQL for ``scale * num / den`` rounded half away from zero to ``places``; null when den is 0."""
     n = f"CAST(({num}) * 10000 AS HUGEINT)"
     d = f"CAST(({den}) * 10000 AS HUGEINT)"
@@ -332,26 +332,26 @@ _RET = "status = 'RETURNED'"
 _FLAGGED = "status IN ('DATA_ERROR', 'INVALID_DATE')"
 
 RETURN_RATE_SQL = _over_clean(
-    f"SELECT {_ratio_sql(f'count_if({_RET})', 'count(*)', 2, 100)} AS return_rate_percentage FROM clean_orders"
+    f"SELECT {ratio_sql(f'count_if({_RET})', 'count(*)', 2, 100)} AS return_rate_percentage FROM clean_orders"
 )
 
 HYGIENE_ERROR_RATE_SQL = _over_clean(
-    f"SELECT {_ratio_sql(f'count_if({_FLAGGED})', 'count(*)', 2, 100)} AS data_hygiene_error_rate "
+    f"SELECT {ratio_sql(f'count_if({_FLAGGED})', 'count(*)', 2, 100)} AS data_hygiene_error_rate "
     "FROM clean_orders"
 )
 
 AVG_UNIT_PRICE_SQL = _over_clean(
-    f"SELECT {_ratio_sql('sum(total)', 'sum(quantity)', 2)} AS average_unit_selling_price "
+    f"SELECT {ratio_sql('sum(total)', 'sum(quantity)', 2)} AS average_unit_selling_price "
     f"FROM clean_orders WHERE quantity > 0 AND {_VALID}"
 )
 
 AVG_BASKET_SIZE_SQL = _over_clean(
-    f"SELECT {_ratio_sql('sum(quantity)', 'count(*)', 2)} AS average_units_per_transaction "
+    f"SELECT {ratio_sql('sum(quantity)', 'count(*)', 2)} AS average_units_per_transaction "
     f"FROM clean_orders WHERE quantity > 0 AND {_VALID}"
 )
 
 AVG_ORDER_VALUE_SQL = _over_clean(
-    f"SELECT {_ratio_sql('sum(total)', 'count(*)', 2)} AS average_order_value "
+    f"SELECT {ratio_sql('sum(total)', 'count(*)', 2)} AS average_order_value "
     f"FROM clean_orders WHERE total > 0 AND {_VALID}"
 )
 
@@ -371,7 +371,7 @@ NET_REVENUE_SQL = _over_clean(f"SELECT {_amount_sql('sum(total)')} AS net_revenu
 
 CANCELLATION_LEAKAGE_SQL = _over_clean(
     "SELECT CASE WHEN n > 0 THEN " + _amount_sql("c") + " END AS cancelled_revenue_loss,\n"
-    "       CASE WHEN n > 0 THEN " + _ratio_sql("c", "g", 2, 100) + " END AS cancelled_revenue_percentage\n"
+    "       CASE WHEN n > 0 THEN " + ratio_sql("c", "g", 2, 100) + " END AS cancelled_revenue_percentage\n"
     "FROM (SELECT count(*) AS n,\n"
     "             coalesce(sum(total) FILTER (WHERE status = 'CANCELLED'), 0) AS c,\n"
     "             sum(total) FILTER (WHERE quantity > 0) AS g\n"
@@ -380,7 +380,7 @@ CANCELLATION_LEAKAGE_SQL = _over_clean(
 
 STATUS_SHARE_SQL = _over_clean(
     "SELECT status, n AS total_transactions, "
-    + _ratio_sql("n", "sum(n) OVER ()", 2, 100)
+    + ratio_sql("n", "sum(n) OVER ()", 2, 100)
     + " AS status_share_percentage\n"
     "FROM (SELECT status, count(*) AS n FROM clean_orders GROUP BY status)"
 )
@@ -394,13 +394,13 @@ INTEGRITY_SPLIT_SQL = _over_clean(
 
 PAYMENT_CONTRIBUTION_SQL = _over_clean(
     f"SELECT payment_method, {_amount_sql('s')} AS cash_flow_processed,\n"
-    f"       {_ratio_sql('s', 'sum(s) OVER ()', 2, 100)} AS payment_revenue_contribution_pct\n"
+    f"       {ratio_sql('s', 'sum(s) OVER ()', 2, 100)} AS payment_revenue_contribution_pct\n"
     "FROM (SELECT payment_method, sum(total) AS s FROM clean_orders WHERE total > 0 GROUP BY payment_method)"
 )
 
 CATEGORY_REVENUE_SHARE_SQL = _over_clean(
     f"SELECT category, {_amount_sql('s')} AS category_net_revenue,\n"
-    f"       {_ratio_sql('s', 'sum(s) OVER ()', 2, 100)} AS revenue_share_pct\n"
+    f"       {ratio_sql('s', 'sum(s) OVER ()', 2, 100)} AS revenue_share_pct\n"
     f"FROM (SELECT category, sum(total) AS s FROM clean_orders WHERE {_VALID} GROUP BY category)"
 )
 
@@ -421,7 +421,7 @@ def _return_drag_sql(by: str, names: tuple[str, str, str], magnitude: bool, wher
     g_name, r_name, ratio_name = names
     return _over_clean(
         f"SELECT {by}, {_amount_sql('g')} AS {g_name}, {_amount_sql('r')} AS {r_name},\n"
-        f"       {_ratio_sql('r', 'g', 4)} AS {ratio_name}\n"
+        f"       {ratio_sql('r', 'g', 4)} AS {ratio_name}\n"
         f"FROM (SELECT {by}, coalesce(sum(total) FILTER (WHERE NOT ({_RET})), 0) AS g,\n"
         f"             coalesce({r}, 0) AS r\n"
         f"      FROM clean_orders WHERE {where} GROUP BY {by})"
@@ -443,7 +443,7 @@ PAYMENT_REFUND_DRAG_EX_OUTLIERS_SQL = _return_drag_sql(
 HIGH_RETURN_PRODUCTS_SQL = _over_clean(
     "SELECT * FROM (\n"
     "  SELECT product, category, count(*) AS total_transactions, count_if(" + _RET + ") AS return_count,\n"
-    "         " + _ratio_sql(f"count_if({_RET})", "count(*)", 2, 100) + " AS product_return_rate_pct\n"
+    "         " + ratio_sql(f"count_if({_RET})", "count(*)", 2, 100) + " AS product_return_rate_pct\n"
     "  FROM clean_orders GROUP BY product, category)\n"
     "WHERE product_return_rate_pct > 15.0"
 )
@@ -459,9 +459,33 @@ INVENTORY_CLASSES_SQL = _over_clean(
 )
 
 CATEGORY_VOLUME_VS_REVENUE_SQL = _over_clean(
-    "SELECT category, u AS units_sold, " + _ratio_sql("u", "sum(u) OVER ()", 2, 100) + " AS unit_volume_share_pct,\n"
+    "SELECT category, u AS units_sold, " + ratio_sql("u", "sum(u) OVER ()", 2, 100) + " AS unit_volume_share_pct,\n"
     f"       {_amount_sql('s')} AS net_revenue_generated,\n"
-    "       " + _ratio_sql("s", "sum(s) OVER ()", 2, 100) + " AS revenue_share_pct\n"
+    "       " + ratio_sql("s", "sum(s) OVER ()", 2, 100) + " AS revenue_share_pct\n"
     "FROM (SELECT category, CAST(sum(quantity) AS BIGINT) AS u, sum(total) AS s FROM clean_orders\n"
     f"      WHERE {_VALID} GROUP BY category)"
 )
+
+
+def _sensitivity_part_sql(by: str) -> str:
+    return (
+        f"SELECT '{by}' AS grouping, {by} AS group_value,\n"
+        f"       sum(abs(total)) FILTER (WHERE {_RET}) AS rw,\n"
+        f"       sum(total) FILTER (WHERE NOT ({_RET})) AS gw,\n"
+        f"       sum(abs(total)) FILTER (WHERE {_RET} AND data_quality_note IS NULL) AS rc,\n"
+        f"       sum(total) FILTER (WHERE NOT ({_RET}) AND data_quality_note IS NULL) AS gc,\n"
+        f"       count_if(data_quality_note IS NULL) AS n_clean\n"
+        f"FROM clean_orders GROUP BY {by}"
+    )
+
+
+OUTLIER_SENSITIVITY_SQL = _over_clean(
+    "SELECT grouping, group_value, ratio_with, ratio_without,\n"
+    "       rank() OVER (PARTITION BY grouping ORDER BY ratio_with DESC NULLS LAST) AS rank_with,\n"
+    "       rank() OVER (PARTITION BY grouping ORDER BY ratio_without DESC NULLS LAST) AS rank_without\n"
+    "FROM (\n"
+    "  SELECT grouping, group_value, " + ratio_sql("coalesce(rw, 0)", "gw", 4) + " AS ratio_with,\n"
+    "         CASE WHEN n_clean > 0 THEN " + ratio_sql("coalesce(rc, 0)", "gc", 4) + " END AS ratio_without\n"
+    "  FROM (" + _sensitivity_part_sql("category") + "\n  UNION ALL\n" + _sensitivity_part_sql("payment_method") + ")\n"
+    ")"
+)

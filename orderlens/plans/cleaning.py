@@ -250,3 +250,11 @@ APPLY_CATEGORY_ALIASES_SQL = _stage_sql("id, product, category", "aliased")
 CANONICALIZE_CATEGORIES_SQL = _stage_sql("id, product, category", "voted")
 FALLBACK_CATEGORIES_SQL = _stage_sql("id, product, category", "categorized")
 FLAG_PRICE_OUTLIERS_SQL = _stage_sql("id, category, price, status, data_quality_note", "noted")
+
+# Products with two or more distinct usable categories (after aliases) and the vote's winner.
+CATEGORY_CONFLICTS_SQL = CLEANING_STAGES_SQL + """SELECT v.product, count(*) AS category_count,
+       any_value(w.winner) AS canonical_category
+FROM votes v JOIN winners w ON v.product = w.product
+GROUP BY v.product
+HAVING count(*) > 1
+"""

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import DATA_ERROR, INVALID_DATE, pct
+from orderlens.operators.kpis import ratio_sql
+from orderlens.plans.cleaning import CLEANING_STAGES_SQL
 
 ISSUES = [
     "invalid_date_pct",
@@ -47,3 +49,23 @@ def quality_summary(raw: DataFrame, clean: DataFrame, conflicts: DataFrame) -> D
         F.col("n_notes").cast("double").alias("price_outliers"),
     )
     return values.unpivot([], ISSUES, "issue", "value")
+
+
+# Reference SQL (DuckDB) for the scorecard over the raw tables, built on the cleaning stages.
+QUALITY_SUMMARY_SQL = CLEANING_STAGES_SQL + f""", conflicts AS (
+  SELECT product FROM votes GROUP BY product HAVING count(*) > 1
+), counts AS (
+  SELECT (SELECT count(*) FROM noted) AS n,
+         (SELECT count(*) FROM order_lines_raw) AS n_raw,
+         (SELECT count(*) FROM conflicts) AS n_conflicts,
+         (SELECT count_if(status = 'INVALID_DATE') FROM noted) AS n_invalid,
+         (SELECT count_if(status = 'DATA_ERROR') FROM noted) AS n_error,
+         (SELECT count_if(data_quality_note IS NOT NULL) FROM noted) AS n_notes
+)
+SELECT 'invalid_date_pct' AS issue, {ratio_sql("n_invalid", "n", 2, 100)} AS value FROM counts
+UNION ALL SELECT 'data_error_pct', {ratio_sql("n_error", "n", 2, 100)} FROM counts
+UNION ALL SELECT 'duplicates_removed', CAST(n_raw - n AS DOUBLE) FROM counts
+UNION ALL SELECT 'hygiene_error_pct', {ratio_sql("n_invalid + n_error", "n", 2, 100)} FROM counts
+UNION ALL SELECT 'conflicting_category_products', CAST(n_conflicts AS DOUBLE) FROM counts
+UNION ALL SELECT 'price_outliers', CAST(n_notes AS DOUBLE) FROM counts
+"""

@@ -15,7 +15,7 @@ import pytest
 
 from orderlens import jobs
 from orderlens.operators import batches, dedup, kpis, profiling
-from orderlens.plans import cleaning
+from orderlens.plans import cleaning, quality
 
 TABLES = ["order_lines_raw", "export_batches", "category_aliases", "category_fallback"]
 
@@ -30,6 +30,9 @@ CASES = {
     "validate_export_batches": (jobs.validate_export_batches, batches.VALIDATE_EXPORT_BATCHES_SQL),
     "dedup_by_key": (jobs.dedup_by_key, dedup.DEDUP_BY_KEY_SQL),
     "clean_orders": (jobs.clean_orders, cleaning.CLEAN_ORDERS_SQL),
+    "category_conflicts": (jobs.category_conflicts, cleaning.CATEGORY_CONFLICTS_SQL),
+    "quality_summary": (jobs.quality_summary, quality.QUALITY_SUMMARY_SQL),
+    "outlier_sensitivity": (jobs.outlier_sensitivity, kpis.OUTLIER_SENSITIVITY_SQL),
     "normalize_fields": (jobs.normalize_fields, cleaning.NORMALIZE_FIELDS_SQL),
     "parse_order_dates": (jobs.parse_order_dates, cleaning.PARSE_ORDER_DATES_SQL),
     "parse_quantity": (jobs.parse_quantity, cleaning.PARSE_QUANTITY_SQL),
