@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.measures import pct
+
 MISSING_MANIFEST = "MISSING_MANIFEST"
 NO_LINES = "NO_LINES"
 UNDECLARED = "UNDECLARED"
@@ -73,3 +75,40 @@ SELECT batch_id, landed_rows, distinct_lines, landed_rows - distinct_lines AS re
             ELSE 'OK' END AS status
 FROM j
 """
+
+
+def late_arrival_lag(lines: DataFrame, manifest: DataFrame, late_days: int = 30) -> DataFrame:
+    """Per source system: days from each line's order date to the export time of its file.
+
+    ``lines`` holds ``batch_id`` and a parsed ``order_date`` (null when unreadable). The manifest
+    is reduced to one row per batch first (its repeated rows are copies), and lines of files with
+    no manifest row are kept under a null ``source_system``. Quantiles come from a mergeable
+    sketch (``percentile_approx``), so a system holding most of the lines still costs one partial
+    sketch per map task, never one task holding all of its lags.
+    """
+    files = manifest.select("batch_id", "source_system", "exported_at").dropDuplicates(["batch_id"])
+    lag = F.datediff(F.to_date(F.col("exported_at")), F.col("order_date"))
+    j = lines.select("batch_id", "order_date").join(files, "batch_id", "left").withColumn("_lag", lag)
+    q = F.percentile_approx("_lag", [0.5, 0.9, 0.99], 10000)
+    dated = F.count("_lag")
+    out = j.groupBy("source_system").agg(
+        F.count("*").alias("line_count"),
+        dated.alias("dated_lines"),
+        F.min("_lag").alias("min_lag_days"),
+        q.alias("_q"),
+        F.max("_lag").alias("max_lag_days"),
+        F.count_if(F.col("_lag") < 0).alias("future_dated_lines"),
+        F.when(dated > 0, pct(F.count_if(F.col("_lag") > late_days), dated)).alias("late_share_pct"),
+    )
+    return out.select(
+        "source_system",
+        "line_count",
+        "dated_lines",
+        "min_lag_days",
+        F.col("_q")[0].alias("p50_lag_days"),
+        F.col("_q")[1].alias("p90_lag_days"),
+        F.col("_q")[2].alias("p99_lag_days"),
+        "max_lag_days",
+        "future_dated_lines",
+        "late_share_pct",
+    )
