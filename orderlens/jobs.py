@@ -85,6 +85,19 @@ def validate_export_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batches.validate_export_batches(raw_lines(spark, tables_dir), manifest(spark, tables_dir))
 
 
+def late_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per source system, days from each landed line's order date to its file's export time.
+
+    Every landed line counts (re-exported copies included, since each copy arrived with its own
+    file); dates are read with the strict rule the clean table uses. The spread of these lags is
+    what a streaming watermark or an incremental merge window has to cover.
+    """
+    lines = raw_lines(spark, tables_dir).select(
+        "batch_id", parse_order_date_strict(F.col("order_date")).alias("order_date")
+    )
+    return batches.late_arrival_lag(lines, manifest(spark, tables_dir))
+
+
 def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the clean table (replacing any earlier build) and return it as written."""
     return cleaning.build_clean_table(_clean_lazy(spark, tables_dir), clean_table_path(spark, tables_dir))
