@@ -98,6 +98,11 @@ def late_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batches.late_arrival_lag(lines, manifest(spark, tables_dir))
 
 
+def source_date_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The date-text shape audit split by the exporting system named in the manifest."""
+    return batches.source_date_shapes(raw_lines(spark, tables_dir), manifest(spark, tables_dir))
+
+
 def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the clean table (replacing any earlier build) and return it as written."""
     return cleaning.build_clean_table(_clean_lazy(spark, tables_dir), clean_table_path(spark, tables_dir))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import pct
+from orderlens.operators.profiling import date_format_label
 
 MISSING_MANIFEST = "MISSING_MANIFEST"
 NO_LINES = "NO_LINES"
@@ -112,3 +113,27 @@ def late_arrival_lag(lines: DataFrame, manifest: DataFrame, late_days: int = 30)
         "future_dated_lines",
         "late_share_pct",
     )
+
+
+def source_date_shapes(lines: DataFrame, manifest: DataFrame, col: str = "order_date") -> DataFrame:
+    """Date-text shapes per source system: lines of each shape and their share of the system.
+
+    Each system exports dates in its own usual format, so a shape that is common in one system
+    and rare in the others shows which parser rule that system depends on. Lines are labelled
+    before the shuffle and reduced with a partial aggregate per (system, shape), so a system that
+    exports most of the lines costs one row per shape per map task. Lines of files missing from
+    the manifest stay under a null ``source_system``; the manifest's repeated rows count once.
+    """
+    files = manifest.select("batch_id", "source_system").dropDuplicates(["batch_id"])
+    labelled = lines.select("batch_id", date_format_label(F.col(col)).alias("date_status"), F.col(col))
+    counts = labelled.join(files, "batch_id", "left").groupBy("source_system", "date_status").agg(
+        F.count("*").alias("line_count"), F.min(col).alias("example_text")
+    )
+    system_total = F.sum("line_count").over(Window.partitionBy("source_system"))
+    return counts.select(
+        "source_system",
+        "date_status",
+        "line_count",
+        pct(F.col("line_count"), system_total).alias("share_of_system_pct"),
+        "example_text",
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderlens import jobs
 from orderlens.functions.parsing import parse_order_date_strict
 from orderlens.operators import batches
+from orderlens.operators.profiling import date_format_label
 from orderlens.sources.raw import MANIFEST_SCHEMA
 
 from conftest import good_line, make_raw
@@ -94,3 +95,24 @@ def test_lag_matches_brute_force(spark, data_root, name):
             v = row[col]
             assert (lags <= v).mean() >= q - 0.01
             assert (lags < v).mean() <= q + 0.01
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_date_shapes_per_system_match_brute_force(spark, data_root, name):
+    """Line counts per (system, shape) equal a pandas count; shares add up to 100 per system."""
+    tables = os.path.join(data_root, name)
+    got = jobs.source_date_shapes(spark, tables).toPandas()
+
+    files = jobs.manifest(spark, tables).dropDuplicates(["batch_id"]).select("batch_id", "source_system")
+    per_line = (
+        jobs.raw_lines(spark, tables)
+        .select("batch_id", date_format_label(F.col("order_date")).alias("date_status"))
+        .join(files, "batch_id", "left")
+        .toPandas()
+    )
+    want = per_line.fillna({"source_system": "<none>"}).value_counts(["source_system", "date_status"])
+    have = got.fillna({"source_system": "<none>"}).set_index(["source_system", "date_status"])["line_count"]
+    assert dict(have) == dict(want)
+    assert int(got["line_count"].sum()) == len(per_line)
+    shares = got.fillna({"source_system": "<none>"}).groupby("source_system")["share_of_system_pct"].sum()
+    assert all(abs(float(v) - 100) < 0.05 * len(got) for v in shares)
