@@ -3,32 +3,44 @@
 from __future__ import annotations
 
 import hashlib
-import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session.
+    """The shared folder of the session for intermediate tables.
 
-    On a cluster this is ``spark.checkpoint.dir`` (or the context's checkpoint dir), a folder every
-    executor can reach. Only when neither is set (a local session, as in tests) is a fresh local
-    folder created and registered as the checkpoint dir.
+    This is ``spark.checkpoint.dir`` (or the context's checkpoint folder). A session without one
+    uses a folder in its warehouse, which on a cluster must not be on a machine's own disk: other
+    executors could not read what one of them wrote there, so that case is an error.
     """
-    d = spark.conf.get(CHECKPOINT_CONF, None)
-    sc = getattr(spark, "sparkContext", None)
-    if not d and sc is not None:
-        d = sc.getCheckpointDir()
+    sc = spark.sparkContext
+    d = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not d:
-        d = tempfile.mkdtemp(prefix="orderlens-")
-        spark.conf.set(CHECKPOINT_CONF, d)
-    if sc is not None and not sc.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        local_disk = warehouse.startswith("file:") or "://" not in warehouse
+        if local_disk and not sc.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share; {warehouse} is local")
+        d = f"{warehouse}/_work"
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(d)
     return d.rstrip("/")
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder of the work folder and return the written table.
+
+    Later steps then read files that outlive the loss of an executor, and do not repeat the work.
+    """
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/orderlens/{name}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def scoped_path(spark: SparkSession, name: str, *keys: str) -> str:
     """A folder under the work dir for ``name``, distinct per input (``keys``) and per application."""
     app = spark.conf.get("spark.app.id", "app")
