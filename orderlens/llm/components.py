@@ -1,0 +1,45 @@
+"""Connected components of a distributed graph by alternating large-star and small-star steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderlens.session import work_dir
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Join every larger neighbour of a node to the smallest node among it and its neighbours."""
+    both = edges.unionAll(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+    least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Join a node and its smaller neighbours to the smallest of them. Edges have u > v."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    rest = edges.join(least, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    return rest.unionAll(least.select("u", F.col("m").alias("v")))
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(20,0)"))).first())
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """The nodes of ``links`` (columns ``a``, ``b``) that are not the smallest of their component,
+    each with that smallest node: columns ``id`` and ``component``.
+
+    A node joined to nothing smaller is not returned; it is its own component. Links with a null
+    end and links of a node to itself are ignored. Each pair of steps reduces by key before the
+    shuffle and is cut off by a checkpoint in the shared folder; only a count and a checksum come
+    to the driver.
+    """
+    work_dir(links.sparkSession)
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+    edges = edges.distinct().checkpoint()
+    before, now = None, _state(edges)
+    while now[0] and now != before:
+        edges = _small_star(_large_star(edges)).distinct().checkpoint()
+        before, now = now, _state(edges)
+    return edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
