@@ -30,8 +30,8 @@ THRESHOLD_PERCENT = 80
 BAND_ROWS = 5
 # Chance that a pair exactly at the threshold shares no bucket.
 MISS_RATE = 1e-5
-# Shingles of one block of a cluster: two blocks meet in a task.
-BLOCK_SHINGLES = 1_000_000
+# Texts of one block of a cluster, about: two blocks meet in a task.
+BLOCK_TEXTS = 1000
 # A pair is ruled out when its estimated similarity is this many standard errors below the threshold.
 SIGNATURE_ERRORS = 5
 
@@ -108,8 +108,9 @@ def _profile(column: str, bands: int) -> Callable[[Iterator[pa.RecordBatch]], It
 
 
 def linked_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
-    """Pairs of sets similar enough that join all such sets of ``left`` and ``right`` as far as they
-    are connected. Without ``right``, pairs within ``left``; sets of ``right`` count on from ``left``.
+    """Sets of ``left`` that are similar enough to sets of ``right``, or without ``right`` to each
+    other, followed along their links: each such set with one that stands for all it reaches. Sets
+    are given by position; those of ``right`` count on from ``left``.
     """
     sets = left + (right or [])
     bands = band_count(percent)
@@ -140,40 +141,37 @@ def linked_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, percent
             common = int(np.count_nonzero(large[at] == small))
             if 100 * common >= percent * (len(small) + len(large) - common):
                 parent[root(k)] = root(i)
-                links.append((i, k))
-    return links
+    return [(i, root(i)) for i in range(len(sets)) if root(i) != i]
 
 
 def _confirm(percent: int) -> Callable[[pa.Table], pa.Table]:
+    """Links between two blocks of a cluster, or within one: each text with the least id it reaches."""
+
     def run(group: pa.Table) -> pa.Table:
+        ids, blocks, sets = [], [], []
         with np.errstate(over="ignore"):
-            ids, blocks, sets = [], [], []
-            first, second = group.column("block1")[0].as_py(), group.column("block2")[0].as_py()
             for batch in group.to_batches():
                 for part, data, offsets in chunks(batch, "text"):
                     ids += part.column("id").to_pylist()
                     blocks += part.column("block").to_pylist()
                     sets += shingle_sets(data, offsets)
-            left = [i for i, b in enumerate(blocks) if b == first and len(sets[i])]
-            right = [i for i, b in enumerate(blocks) if b != first and len(sets[i])]
-            links = []
-            if left and (first == second or right):
-                links = linked_pairs([sets[i] for i in left], [sets[i] for i in right] if first != second else None, percent)
-            order = left + right
-            return pa.table(
-                {"a": pa.array([ids[order[i]] for i, _ in links], pa.int64()), "b": pa.array([ids[order[j]] for _, j in links], pa.int64())}
-            )
+            first, second = group.column("block1")[0].as_py(), group.column("block2")[0].as_py()
+            order = sorted((i for i in range(len(ids)) if len(sets[i])), key=lambda i: (blocks[i] != first, ids[i]))
+            left = [sets[i] for i in order if blocks[i] == first]
+            right = [sets[i] for i in order if blocks[i] != first] if second != first else None
+            links = linked_pairs(left, right, percent) if left and right != [] else []
+        return pa.table({c: pa.array([ids[order[link[k]]] for link in links], pa.int64()) for k, c in enumerate("ab")})
 
     return run
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = THRESHOLD_PERCENT) -> DataFrame:
-    """One row per document: ``id_col``, ``n_shingles``, ``component_id`` and ``kept``.
+    """One row per row of ``docs``: ``id_col``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked when ``100 * common shingles >= percent * all shingles``. The component is
     the smallest id that links reach, the document's own included, and that document is the one
     kept. A null or blank text has no shingles and no links. A row without an id links with nothing,
-    has no component and is kept. Rows that repeat an id are taken as one document. Other columns
+    has no component and is kept. Rows that repeat an id go each by their own text. Other columns
     are not read.
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
@@ -181,28 +179,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         rows.mapInArrow(_profile("text", band_count(percent)), "id long, n_shingles long, digest1 long, digest2 long, buckets array<long>"),
         "near_dedup",
     )
-    usable = profiles.where("id is not null and n_shingles > 0")
     same_set = ["n_shingles", "digest1", "digest2"]
-    classes = usable.groupBy(*same_set).agg(F.min("id").alias("id"))
-    members = usable.join(classes.select(*same_set, F.col("id").alias("class")), same_set)
-    members = staged(members.select("id", "class", "n_shingles", F.when(F.col("id") == F.col("class"), F.col("buckets")).alias("buckets")), "near_dedup")
-
-    keyed = members.where("id = class").select("id", "n_shingles", F.explode("buckets").alias("bucket"))
-    heads = keyed.groupBy("bucket").agg(F.min("id").alias("head"), F.max("id").alias("last")).where("head < last")
-    shared = keyed.join(heads, "bucket").where("id <> head").select(F.col("id").alias("a"), F.col("head").alias("b"))
-    clusters = connected_components(shared)
-    clusters = clusters.unionAll(clusters.select(F.col("component").alias("id"), "component").distinct())
-    sized = clusters.join(members.where("id = class").groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id")
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    placed = sized.join(blocks, "component").select("id", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    placed = placed.select("id", "component", "block", F.least("block", "other").alias("block1"), F.greatest("block", "other").alias("block2"))
-    texts = rows.join(placed, "id")
-    links = texts.groupBy("component", "block1", "block2").applyInArrow(_confirm(percent), "a long, b long")
-
-    groups = connected_components(links).select(F.col("id").alias("class"), "component")
-    found = members.select("id", "class").distinct().join(groups, "class", "left")
-    found = found.groupBy("id").agg(F.min(F.coalesce("component", "class")).alias("component"))
-    result = profiles.select("id", "n_shingles").join(found, "id", "left")
-    component = F.coalesce("component", "id")
+    classes = profiles.where("id is not null and n_shingles > 0").groupBy(*same_set)
+    classes = staged(classes.agg(F.min("id").alias("class"), F.min("buckets").alias("buckets")), "near_dedup")
+
+    keyed = classes.select("class", F.explode("buckets").alias("bucket"))
+    heads = keyed.groupBy("bucket").agg(F.min("class").alias("head"), F.max("class").alias("last")).where("head < last")
+    clusters = connected_components(keyed.join(heads, "bucket").select(F.col("class").alias("a"), F.col("head").alias("b")))
+
+    blocks = F.ceil((F.count("*") + 1) / BLOCK_TEXTS).cast("int").alias("blocks")
+    sizes = clusters.groupBy("component").agg(blocks)
+    members = clusters.join(sizes, "component").unionByName(sizes.withColumn("id", F.col("component")))
+    members = members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+    placed = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "id", "component", "block", F.least("block", "other").alias("block1"), F.greatest("block", "other").alias("block2")
+    )
+    meeting = rows.join(placed, "id").groupBy("component", "block1", "block2")
+    groups = connected_components(meeting.applyInArrow(_confirm(percent), "a long, b long"))
+
+    found = classes.join(groups.withColumnRenamed("id", "class"), "class", "left")
+    found = found.select(*same_set, F.coalesce("component", "class").alias("found"))
+    result = profiles.select("id", *same_set).join(found, same_set, "left")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("found", "id"))
     return result.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))

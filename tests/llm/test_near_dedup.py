@@ -39,7 +39,7 @@ def made_up_texts() -> dict[int, str | None]:
 
 
 @pytest.mark.parametrize("percent", [80, 85])
-def test_groups_equal_brute_force(spark, percent, monkeypatch):
+def test_groups_equal_brute_force(spark, percent):
     texts = made_up_texts()
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, component string")
     rows = near_dedup.near_duplicates(docs.repartition(5), percent=percent).collect()
@@ -49,7 +49,7 @@ def test_groups_equal_brute_force(spark, percent, monkeypatch):
 
 def test_clusters_cut_into_blocks_give_the_same_groups(spark, monkeypatch):
     texts = made_up_texts()
-    monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", 300)
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 3)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     rows = near_dedup.near_duplicates(docs).collect()
     assert {r[0]: tuple(r[1:]) for r in rows} == brute_force(texts, 80)
