@@ -81,3 +81,48 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     sums = np.zeros(len(data) + 1, U64)
     np.cumsum(BYTE_VALUES[LOWERED][data] * powers(BASE, len(data)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * powers(INVERSE_BASE, len(data) + 1)[starts])
+
+
+def gather(offsets: np.ndarray, data: np.ndarray, picks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The entries ``picks`` of a ragged table, joined, and where each begins (one entry more).
+
+    Entry ``i`` of the table is ``data[offsets[i]:offsets[i + 1]]``.
+    """
+    lengths = np.diff(offsets)[picks]
+    begins = np.concatenate([[0], np.cumsum(lengths)])
+    return data[np.arange(begins[-1]) + np.repeat(offsets[:-1][picks] - begins[:-1], lengths)], begins
+
+
+class PieceTable(dict):
+    """Numbers for the pieces of texts in order of first use, and the token ids of each piece.
+
+    Texts repeat their words, so each distinct piece is tokenized once. When the table has grown
+    beyond ``MOST`` pieces it starts anew, so its memory is bounded.
+    """
+
+    MOST = 400_000
+
+    def __init__(self, encode):
+        super().__init__()
+        self.encode, self.new = encode, []
+        self.offsets, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def __missing__(self, piece):
+        self[piece] = n = len(self)
+        self.new.append(piece)
+        return n
+
+    def tokenize(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts, given as lists of pieces, and where each text's ids begin."""
+        if len(self) > self.MOST:
+            self.clear()
+            self.offsets, self.ids = self.offsets[:1], self.ids[:0]
+        numbers = np.fromiter((n for text in texts for n in map(self.__getitem__, text)), np.int64)
+        if self.new:
+            found = self.encode(self.new)
+            self.new = []
+            ends = self.offsets[-1] + np.cumsum([len(x) for x in found])
+            self.offsets = np.concatenate([self.offsets, ends])
+            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
+        ids, begins = gather(self.offsets, self.ids, numbers)
+        return ids, begins[np.concatenate([[0], np.cumsum([len(text) for text in texts])]).astype(np.int64)]
