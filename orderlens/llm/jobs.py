@@ -6,15 +6,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from orderlens.llm import near_dedup
+from orderlens.llm import byte_bpe, html_text, near_dedup, quality
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _one_in(parts: int) -> Column:
+    """True for about one document in ``parts``, those kept from training; always the same ones."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 2
+
+
+def encoded_document_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's byte-level BPE ids and of the text they decode to."""
+    return byte_bpe.round_trip_digests(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from three quarters of the labels."""
+    return quality.quality_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), _one_in(4))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_text.extract_text(_table(spark, tables_dir, "pages"))
+
+
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles, and which to keep."""
     return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"), percent=85)
