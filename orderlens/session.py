@@ -30,14 +30,14 @@ def work_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder of the work folder and return the written table.
 
     Later steps then read files that outlive the loss of an executor, and do not repeat the work.
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/orderlens/{name}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
 
 
