@@ -9,15 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, html_text, near_dedup, quality
+from orderlens.llm import byte_bpe, hmm_lm, html_text, id_files, mixture, near_dedup, quality, vector_dedup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def _one_in(parts: int) -> Column:
-    """True for about one document in ``parts``, those kept from training; always the same ones."""
+def held_out(parts: int) -> Column:
+    """True for about one document in ``parts``: those kept from training, always the same ones."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == 2
 
 
@@ -28,7 +28,7 @@ def encoded_document_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is of good quality, learned from three quarters of the labels."""
-    return quality.quality_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), _one_in(4))
+    return quality.quality_scores(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), held_out(4))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,3 +39,23 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their five-word shingles, and which to keep."""
     return near_dedup.near_duplicates(_table(spark, tables_dir, "documents"), percent=85)
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The log10 chance of each document under a language model of six sevenths of them."""
+    return hmm_lm.score_texts(_table(spark, tables_dir, "documents"), held_out(7))
+
+
+def stored_token_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token ids of all documents, written to compact files in id order, as read back from them."""
+    return id_files.stored_id_digests(_table(spark, tables_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix of the sources to target weights takes."""
+    return mixture.mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.95, and which to keep."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
