@@ -10,9 +10,11 @@ for all stretches between checkpoints side by side.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,10 @@ END_ID = 2
 MOST_BITS = 16
 CHECKPOINT = 256
 IDS_AT_ONCE = 1_000_000
+# Ids of a vocabulary of up to 65,536 tokens.
+STORED = np.dtype("<u2")
+# Lower-case letters that Unicode normalisation leaves as they are, then closing punctuation (no apostrophe).
+PLAIN_WORD = re.compile("([a-z\u00df-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 
 def code_lengths(counts: np.ndarray) -> np.ndarray:
@@ -103,36 +109,67 @@ class Codes:
         return ids
 
 
-def _tokenize(tokenizer_json: str, end_id: int, id_col: str):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+@lru_cache(maxsize=1)
+def word_table(tokenizer_json: str) -> PieceTable:
+    """The ids of words in lower case (A-Z only), kept for the later tasks of a worker.
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    A word of plain lower-case letters, with or without closing punctuation, is what the tokenizer's
+    own splitting makes of it, so its letters go straight to the BPE model, as the symbols that stand
+    for their bytes. Every other word goes through the whole tokenizer.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer, pre_tokenizers
+
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    byte_symbols = {code: byte_level.pre_tokenize_str(chr(code))[0][0] for code in range(0xDF, 0x100)}
+    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    known: dict[str, list[int]] = {}
+
+    def encode(words: list[bytes]) -> list[list[int]]:
+        found: list = [None] * len(words)
+        others = []
+        if len(known) > PieceTable.MOST:
+            known.clear()
+        for n, word in enumerate(words):
+            parts = PLAIN_WORD(word.decode("utf-8", "replace"))
+            if not parts:
+                others.append(n)
+                continue
+            ids: list[int] = []
+            for part in parts.groups():
+                if part and part not in known:
+                    known[part] = [t.id for t in tokenizer.model.tokenize(part.translate(byte_symbols))]
+                ids = ids + known[part] if part else ids
+            found[n] = ids
+        for n, e in zip(others, tokenizer.encode_batch_fast([words[n].decode("utf-8", "replace") for n in others], add_special_tokens=False)):
+            found[n] = e.ids
+        return found
+
+    return PieceTable(encode)
 
-        def encode(words: list[bytes]) -> list[list[int]]:
-            found = tokenizer.encode_batch_fast([w.decode("utf-8", "replace") for w in words], add_special_tokens=False)
-            return [e.ids for e in found]
 
-        table = PieceTable(encode)
+def _tokenize(tokenizer_json: str, end_id: int, id_col: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = word_table(tokenizer_json)
         for batch in batches:
             for part, data, offsets in chunks(batch, "_text"):
-                text = data.tobytes()
+                text = data.tobytes().lower()
                 ids, begins = table.tokenize([text[a:b].split() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())])
-                ids = np.insert(ids, begins[1:], end_id).astype("<u4")
-                begins = begins + np.arange(len(begins))
-                rows = [ids[a:b].tobytes() for a, b in zip(begins[:-1].tolist(), begins[1:].tolist())]
-                yield pa.record_batch([part.column(id_col), pa.array(np.diff(begins)), pa.array(rows, pa.binary())], [id_col, "n_tokens", "ids"])
+                ids = np.insert(ids, begins[1:], end_id).astype(STORED)
+                begins = STORED.itemsize * (begins + np.arange(len(begins)))
+                rows = pa.Array.from_buffers(pa.large_binary(), part.num_rows, [None, pa.py_buffer(begins), pa.py_buffer(ids)]).cast(pa.binary())
+                yield pa.record_batch([part.column(id_col), pa.array(np.diff(begins) // STORED.itemsize), rows], [id_col, "n_tokens", "ids"])
 
     return run
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str | None = None, end_id: int = END_ID, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id_col``, ``n_tokens`` and ``ids`` (little-endian 32-bit) of each whole text and its end id.
+    """``id_col``, ``n_tokens`` and ``ids`` (little-endian 16-bit) of each whole text and its end id.
 
-    The tokenizer must drop white space and treat the words between as the texts they are, as its
-    default does; each distinct word is then encoded once. A null text has its end id alone.
+    The tokenizer must be a byte-level one that lowers case, drops white space and splits letters from
+    punctuation, as the default does; each distinct word is then encoded once. A null text has its
+    end id alone.
     """
     with open(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         content = file.read()
@@ -152,7 +189,10 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
 
 
 def _ids(part: pa.RecordBatch) -> np.ndarray:
-    return np.frombuffer(b"".join(part.column("ids").to_pylist()), "<u4")
+    ids = part.column("ids").cast(pa.large_binary())
+    _, offsets, data = ids.buffers()
+    first, last = np.frombuffer(offsets, np.int64)[[ids.offset, ids.offset + len(ids)]]
+    return np.frombuffer(data, np.uint8)[first:last].view(STORED)
 
 
 def write_ids(tokens: DataFrame, path: str, id_col: str = "doc_id") -> None:

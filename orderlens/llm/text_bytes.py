@@ -7,6 +7,7 @@ word or window of a text; a final mix spreads their bits. They depend on nothing
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -100,7 +101,7 @@ class PieceTable(dict):
     beyond ``MOST`` pieces it starts anew, so its memory is bounded.
     """
 
-    MOST = 400_000
+    MOST = 1_000_000
 
     def __init__(self, encode):
         super().__init__()
@@ -117,7 +118,7 @@ class PieceTable(dict):
         if len(self) > self.MOST:
             self.clear()
             self.offsets, self.ids = self.offsets[:1], self.ids[:0]
-        numbers = np.fromiter((n for text in texts for n in map(self.__getitem__, text)), np.int64)
+        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
         if self.new:
             found = self.encode(self.new)
             self.new = []
