@@ -27,9 +27,15 @@ def is_valid_sale(status: Column) -> Column:
     return ~status.isin(*INVALID_FOR_SALES)
 
 
+def exact_amount(quantity: Column, price: Column) -> Column:
+    """quantity x price, exact and wide enough for any two values."""
+    return quantity.cast("decimal(20,0)") * price
+
+
 def line_amount(quantity: Column, price: Column) -> Column:
-    """quantity x price, exact, in the money type."""
-    return (quantity.cast("decimal(20,0)") * price).try_cast(MONEY)
+    """quantity x price in the money type; 0 when it does not fit, null when either is null."""
+    amount = exact_amount(quantity, price)
+    return F.when(amount.isNotNull(), F.coalesce(amount.try_cast(MONEY), F.lit(0).cast(MONEY)))
 
 
 def round_half_up(x: Column, places: int) -> Column:

@@ -3,13 +3,15 @@
 ``tables_dir`` is a folder holding the landed tables as Parquet: ``order_lines_raw``,
 ``export_batches``, ``category_aliases`` and ``category_fallback``.
 
-Jobs over the clean table share one build of it per application and input folder: the first job
-that needs it writes it (``clean_orders``), the others scan the written Parquet, so every KPI is a
-pruned columnar scan plus a small aggregate instead of a re-run of dedup and repair.
+Jobs over the clean table share one build of it, also between applications, until new files land: the
+first job that needs it writes it, the others scan the written Parquet, so every KPI is a pruned
+columnar scan plus a small aggregate instead of a re-run of dedup and repair.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ from orderlens.operators.dedup import dedup_by_key as _dedup
 from orderlens.plans import cleaning, merge, quality
 from orderlens.sources import raw as src
 from orderlens.sources import sinks
-from orderlens.sources.tables import build_once
+from orderlens.sources.tables import build_once, files_fingerprint, write_version
 from orderlens.streaming import streams
 
 CLEAN_TABLE = "clean_orders"
@@ -52,26 +54,23 @@ def fallback(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _clean_lazy(spark: SparkSession, tables_dir: str, documented: bool = False) -> DataFrame:
-    """The clean table's plan, with the repaired lines staged once in the work dir."""
+    """The clean table's plan, with the repaired lines staged once in the work folder."""
     parser = parse_order_date_documented if documented else parse_order_date_strict
-    name = "repaired_lines_documented" if documented else "repaired_lines"
     return cleaning.clean_orders(
-        raw_lines(spark, tables_dir),
-        aliases(spark, tables_dir),
-        fallback(spark, tables_dir),
-        parser,
-        staging=session.scoped_path(spark, name, tables_dir),
+        raw_lines(spark, tables_dir), aliases(spark, tables_dir), fallback(spark, tables_dir), parser, staging=True
     )
 
 
-def clean_table_path(spark: SparkSession, tables_dir: str, documented: bool = False) -> str:
+def _clean_folder(spark: SparkSession, tables_dir: str, documented: bool = False) -> str:
+    """Where the versions of the clean table made from the input files as they are now lie."""
+    inputs = [src.table_path(tables_dir, t) for t in ("order_lines_raw", "category_aliases", "category_fallback")]
     name = CLEAN_TABLE_DOCUMENTED if documented else CLEAN_TABLE
-    return session.scoped_path(spark, name, tables_dir)
+    return session.durable_path(spark, name, tables_dir, files_fingerprint(spark, inputs))
 
 
 def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The written clean table, built on first use in this application."""
-    return build_once(spark, clean_table_path(spark, tables_dir), lambda: _clean_lazy(spark, tables_dir))
+    """The written clean table over all files landed so far; built if no application has done so."""
+    return build_once(spark, _clean_folder(spark, tables_dir), lambda: _clean_lazy(spark, tables_dir))
 
 
 # Ingest, validation, cleaning and export ---------------------------------------------------------
@@ -104,18 +103,20 @@ def source_date_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuild the clean table (replacing any earlier build) and return it as written."""
-    return cleaning.build_clean_table(_clean_lazy(spark, tables_dir), clean_table_path(spark, tables_dir))
+    """Build the clean table anew, as the version that later jobs read, and return it as written."""
+    folder = _clean_folder(spark, tables_dir)
+    return write_version(_clean_lazy(spark, tables_dir), folder)
 
 
 def clean_orders_documented_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    target = clean_table_path(spark, tables_dir, documented=True)
-    return cleaning.build_clean_table(_clean_lazy(spark, tables_dir, documented=True), target)
+    """The clean table with the date rule that accepts every documented numeric format."""
+    folder = _clean_folder(spark, tables_dir, documented=True)
+    return write_version(_clean_lazy(spark, tables_dir, documented=True), folder)
 
 
 def export_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the clean table as headed CSV and return the files read back."""
-    target = session.scoped_path(spark, "clean_orders_csv", tables_dir)
+    """Write the clean table as headed CSV to a new folder and return the files read back."""
+    target = f"{session.work_dir(spark)}/orderlens/clean_orders_csv/{uuid.uuid4().hex}"
     sinks.export_clean_csv(clean_table(spark, tables_dir), target)
     return sinks.read_exported_csv(spark, target)
 
@@ -132,6 +133,21 @@ def merge_new_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def monthly_net_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, refunds and line counts per order month."""
+    return kpis.monthly_net_revenue(clean_table(spark, tables_dir))
+
+
+def customer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customers with more than one order."""
+    return kpis.customer_repeat_rate(clean_table(spark, tables_dir))
+
+
+def reexport_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dropped copies of a line whose quantity or total differs from the copy that is kept."""
+    return profiling.reexport_corrections(raw_lines(spark, tables_dir))
+
+
 # Streams over the landed lines -------------------------------------------------------------------
 
 

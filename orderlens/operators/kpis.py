@@ -23,6 +23,7 @@ from orderlens.functions.measures import (
     ratio,
     round_half_up,
 )
+from orderlens.operators.rules import INVALID_DATE_SENTINEL
 from orderlens.plans.cleaning import CLEAN_ORDERS_SQL
 
 # Quadrant labels of the inventory classification, by (high volume, high value).
@@ -260,6 +261,40 @@ def review_queue(df: DataFrame) -> DataFrame:
     )
 
 
+def monthly_net_revenue(df: DataFrame) -> DataFrame:
+    """Line counts, net revenue and refunds per month of the order date, undated lines left out.
+
+    ``refund_outflow`` is the signed sum of returned totals without its sign, ``refund_magnitude`` the
+    sum of their sizes; both are 0 in a month without returns.
+    """
+    returned = _col("status") == RETURNED
+    none = F.lit(0)
+    return (
+        df.where(_col("order_date") != F.lit(INVALID_DATE_SENTINEL))
+        .groupBy(F.trunc("order_date", "month").alias("order_month"))
+        .agg(
+            F.count("*").alias("line_count"),
+            F.count_if(returned).alias("returned_lines"),
+            round_half_up(F.sum("total"), 2).alias("net_revenue"),
+            round_half_up(F.abs(F.coalesce(_sum_if(returned, _col("total")), none)), 2).alias("refund_outflow"),
+            round_half_up(F.coalesce(_sum_if(returned, F.abs(_col("total"))), none), 2).alias("refund_magnitude"),
+        )
+    )
+
+
+def customer_repeat_rate(df: DataFrame) -> DataFrame:
+    """Customers with valid lines, those with two or more orders, and their share in percent.
+
+    Names and order ids are compared in upper case. Whether a customer has two orders shows in the
+    least and greatest order id, so no customer's orders are gathered.
+    """
+    lines = df.where(is_valid_sale(_col("status")) & (_col("customer_name") != "") & (_col("order_id") != ""))
+    order = F.upper("order_id")
+    each = lines.groupBy(F.upper("customer_name").alias("_name")).agg((F.min(order) < F.max(order)).alias("_again"))
+    customers, repeat = F.count("*"), F.count_if("_again")
+    return each.agg(customers.alias("customers"), repeat.alias("repeat_customers"), pct(repeat, customers).alias("repeat_rate_percentage"))
+
+
 def outlier_sensitivity(df: DataFrame, groupings=("category", "payment_method")) -> DataFrame:
     """Return-to-revenue ratio per group with and without price-outlier lines, and its rank.
 

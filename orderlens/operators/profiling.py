@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.parsing import int0, num0
+from orderlens.operators.dedup import dedup_by_key
+from orderlens.operators.rules import parse_quantity_text, parse_total_text
+from orderlens.session import staged
 
 # Labels of the date-format audit, in the order the rules are tried.
 MISSING_DATE = "MISSING / BLANK DATE"
@@ -72,18 +75,21 @@ def date_format_audit(df: DataFrame, col: str = "order_date") -> DataFrame:
 
 
 def total_mismatches(df: DataFrame, tolerance: str = "0.01") -> DataFrame:
-    """Rows whose stated total differs from quantity x price by more than ``tolerance``."""
+    """Rows whose stated total differs from quantity x price by more than ``tolerance``.
+
+    A product too large for 38 digits differs from any total; such a row has null amounts.
+    """
     q = int0(F.col("quantity"), null_as_zero=True)
     p = num0(F.coalesce(F.col("price"), F.lit("")), scale=6, precision=28)
     t = num0(F.coalesce(F.col("total"), F.lit("")), scale=6, precision=28)
     rows = df.select("id", "quantity", "price", "total", q.alias("_q"), p.alias("_p"), t.alias("_t"))
-    rows = rows.withColumn("calculated_total", (F.col("_q").cast("decimal(20,0)") * F.col("_p")).cast("decimal(38,6)"))
-    rows = rows.withColumn("discrepancy", (F.col("_t") - F.col("calculated_total")).cast("decimal(38,6)"))
+    rows = rows.withColumn("calculated_total", F.try_multiply(F.col("_q").cast("decimal(20,0)"), F.col("_p")).try_cast("decimal(38,6)"))
+    rows = rows.withColumn("discrepancy", F.try_subtract("_t", "calculated_total").try_cast("decimal(38,6)"))
     cond = (
         (F.col("_q") > 0)
         & (F.col("_p") > 0)
         & (F.col("_t") > 0)
-        & (F.abs(F.col("discrepancy")) > F.lit(tolerance).cast("decimal(10,2)"))
+        & F.coalesce(F.abs("discrepancy") > F.lit(tolerance).cast("decimal(10,2)"), F.lit(True))
     )
     return rows.where(cond).select("id", "quantity", "price", "total", "calculated_total", "discrepancy")
 
@@ -97,12 +103,14 @@ def sequence_gaps(df: DataFrame, key: str = "id", parts: int | None = None) -> D
     from ``lead`` within the slice, and gaps between slices from the slice summaries, one row per
     slice, which are the only rows that meet a global window. That window therefore never holds
     more than ``parts`` rows, however large or sparse the ids are. ``parts`` defaults to the
-    session's shuffle partition count.
+    session's shuffle partition count. The ids are written with their slices once, so that both
+    kinds of gap are taken from the same slices. The count of ids between two more than 2^63 apart
+    is null.
     """
     spark = df.sparkSession
     n = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ids = df.select(int0(F.col(key), null_as_zero=True).alias("v")).distinct()
-    sliced = ids.repartitionByRange(n, "v").withColumn("s", F.spark_partition_id())
+    sliced = staged(ids.repartitionByRange(n, "v").withColumn("s", F.spark_partition_id()), "id_slices")
     inner = sliced.withColumn("nxt", F.lead("v").over(Window.partitionBy("s").orderBy("v"))).where(
         F.col("nxt").isNotNull()
     )
@@ -111,8 +119,29 @@ def sequence_gaps(df: DataFrame, key: str = "id", parts: int | None = None) -> D
     pairs = inner.select(F.col("v").alias("current_id"), F.col("nxt").alias("next_id")).unionByName(
         across.select(F.col("hi").alias("current_id"), F.col("nxt").alias("next_id"))
     )
-    return pairs.where(F.col("next_id") - F.col("current_id") > 1).select(
-        "current_id", "next_id", (F.col("next_id") - F.col("current_id") - 1).alias("missing_ids_count")
+    between = F.col("next_id").cast("decimal(20,0)") - F.col("current_id") - 1
+    return pairs.where(between > 0).select("current_id", "next_id", between.try_cast("bigint").alias("missing_ids_count"))
+
+
+def reexport_corrections(df: DataFrame) -> DataFrame:
+    """Copies of a line id that the dedup drops though their quantity or total differs from the kept one.
+
+    The kept copy of each id is found with the dedup itself, then joined to the other lines, so no id
+    is gathered in one task. Unreadable quantities are null and differ from any number.
+    """
+    first = dedup_by_key(df).select(
+        "id", F.col("batch_id").alias("_b"), F.col("line_no").alias("_l"), parse_quantity_text(F.col("quantity")).alias("first_quantity"), parse_total_text(F.col("total")).alias("first_total")
+    )
+    lines = df.select(
+        int0(F.col("id"), null_as_zero=True).alias("id"), "batch_id", "line_no", parse_quantity_text(F.col("quantity")).alias("copy_quantity"), parse_total_text(F.col("total")).alias("copy_total")
+    )
+    differs = ~F.col("copy_quantity").eqNullSafe(F.col("first_quantity")) | ~F.col("copy_total").eqNullSafe(F.col("first_total"))
+    other = (F.col("batch_id") != F.col("_b")) | (F.col("line_no") != F.col("_l"))
+    return (
+        lines.join(first, "id")
+        .where(other & differs)
+        .select("id", "batch_id", "line_no", "first_quantity", "copy_quantity", "first_total", "copy_total")
+        .distinct()
     )
 
 

@@ -15,7 +15,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.measures import DATA_ERROR, INVALID_DATE, MONEY, RETURNED, line_amount
+from orderlens.functions.measures import DATA_ERROR, INVALID_DATE, MONEY, RETURNED, exact_amount, line_amount
 from orderlens.functions.parsing import (
     has_ascii_letter,
     int0,
@@ -119,7 +119,7 @@ def fill_missing_totals(df: DataFrame) -> DataFrame:
 def reconcile_totals(df: DataFrame, tolerance: str = TOTAL_TOLERANCE) -> DataFrame:
     """Positive quantity and price: a total off by strictly more than ``tolerance`` is recomputed."""
     amount = line_amount(_c("quantity"), _c("price"))
-    off = F.abs(_c("total") - amount) > F.lit(tolerance).cast(MONEY)
+    off = F.abs(_c("total") - exact_amount(_c("quantity"), _c("price"))) > F.lit(tolerance).cast(MONEY)
     cond = (_c("quantity") > 0) & (_c("price") > 0) & off
     return df.withColumn("total", F.when(cond, amount).otherwise(_c("total")))
 

@@ -11,19 +11,19 @@ Plan shape, and why:
    more (for the product vote) and the category join is broadcast at run time by adaptive
    execution once the aggregate's true size is known.
 
-``build_clean_table`` writes the result once (overwrite) to a shared folder and reads it back,
-which cuts the lineage: every KPI then scans a pruned Parquet table instead of re-running the
-pipeline.
+``orderlens.sources.tables`` keeps the written result, so every KPI scans a pruned Parquet table
+instead of re-running the pipeline.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from orderlens.functions.parsing import parse_order_date_documented, parse_order_date_strict
+from orderlens.functions.parsing import parse_order_date_strict
 from orderlens.operators import categories as cat
 from orderlens.operators.dedup import dedup_by_key
 from orderlens.operators.rules import apply_rules, normalize_fields, parse_fields
+from orderlens.session import staged
 
 CLEAN_COLUMNS = [
     "id",
@@ -56,19 +56,18 @@ def clean_orders(
     aliases: DataFrame,
     fallback: DataFrame,
     date_parser=parse_order_date_strict,
-    staging: str | None = None,
+    staging: bool = False,
 ) -> DataFrame:
     """The clean order-line table. ``date_parser`` picks the order-date rule.
 
-    With ``staging`` (a folder in the shared work dir) the repaired lines are written there first
+    With ``staging`` the repaired lines are written to the shared work folder first
     and the category steps read them back: the product vote, the fallback and the category price
     means all need the repaired lines, and without the staged copy each of them would re-run the
     dedup shuffle over the raw rows. Without ``staging`` the result is one lazy plan.
     """
     lines = repaired_lines(raw, date_parser)
-    if staging is not None:
-        lines.write.mode("overwrite").parquet(staging)
-        lines = raw.sparkSession.read.parquet(staging)
+    if staging:
+        lines = staged(lines, "repaired_lines")
     return finish_categories(lines, aliases, fallback)
 
 
@@ -81,27 +80,12 @@ def finish_categories(lines: DataFrame, aliases: DataFrame, fallback: DataFrame)
     return c.select(*CLEAN_COLUMNS)
 
 
-def clean_orders_documented_dates(raw: DataFrame, aliases: DataFrame, fallback: DataFrame) -> DataFrame:
-    """The cleaning job with the parser that accepts every documented numeric date format."""
-    return clean_orders(raw, aliases, fallback, date_parser=parse_order_date_documented)
-
-
 def category_input(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     """Per kept id: product and category, normalized and with aliases applied (before the vote)."""
     kept = normalize_fields(dedup_by_key(raw)).select("id", "product", "category")
     return cat.apply_category_aliases(kept, aliases)
 
 
-def build_clean_table(clean: DataFrame, target: str) -> DataFrame:
-    """Write the clean table to ``target`` (replacing any earlier build) and read it back.
-
-    The write is an atomic job commit: a rerun after a stop rebuilds the same table.
-    """
-    clean.write.mode("overwrite").parquet(target)
-    return clean.sparkSession.read.parquet(target)
-
-
-
 # Reference SQL (DuckDB) for the clean table, over views ``order_lines_raw``, ``category_aliases``
 # and ``category_fallback``. It restates the pipeline step by step as CTEs; the tests compare it
 # with the Spark job, and the KPI reference SQL builds on it.
@@ -160,7 +144,7 @@ WITH raw AS (
   SELECT * REPLACE (abs(price) AS price) FROM filled
 ), returns AS (
   SELECT * REPLACE (
-    CASE WHEN quantity < 0 THEN try_cast(quantity * price AS DECIMAL(18, 4)) ELSE total END AS total,
+    CASE WHEN quantity < 0 THEN coalesce(try_cast(quantity * price AS DECIMAL(18, 4)), 0) ELSE total END AS total,
     CASE WHEN quantity < 0 THEN 'RETURNED' ELSE status END AS status)
   FROM positive
 ), flagged AS (
@@ -169,11 +153,11 @@ WITH raw AS (
 ), reconciled AS (
   SELECT * REPLACE (
     CASE WHEN quantity > 0 AND price > 0 AND abs(total - quantity * price) > 0.01
-         THEN try_cast(quantity * price AS DECIMAL(18, 4)) ELSE total END AS total)
+         THEN coalesce(try_cast(quantity * price AS DECIMAL(18, 4)), 0) ELSE total END AS total)
   FROM flagged
 ), nonneg AS (
   SELECT * REPLACE (
-    CASE WHEN total < 0 AND quantity > 0 THEN try_cast(quantity * price AS DECIMAL(18, 4)) ELSE total END AS total)
+    CASE WHEN total < 0 AND quantity > 0 THEN coalesce(try_cast(quantity * price AS DECIMAL(18, 4)), 0) ELSE total END AS total)
   FROM reconciled
 ), dated AS (
   SELECT * REPLACE (

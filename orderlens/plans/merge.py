@@ -4,8 +4,12 @@ State, all under one folder:
 
 * ``lines/run=<key>``  the repaired lines of one run's batches: first line per id within those
   batches, parsed and with the line-level repair rules applied (they depend on nothing else);
-* ``ledger/run=<key>`` the batch ids that run merged. A run counts only once its ledger folder is
-  committed (Spark's ``_SUCCESS`` marker), and it is written after the lines.
+* ``ledger/run=<key>`` the batch ids that run merged, each with the number of its distinct lines then.
+  A run counts only once its ledger folder is committed (Spark's ``_SUCCESS`` marker), and it is
+  written after the lines.
+
+A file can land in parts. A batch that has more distinct lines than the ledger says is merged again,
+whole; lines merged before are equal copies, which the dedup over all runs drops.
 
 ``<key>`` is a fingerprint of the run's batch set, so a run stopped at any point and started
 again over the same batches rewrites the same two folders; a run that was stopped and then
@@ -28,6 +32,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.parsing import parse_order_date_strict
 from orderlens.operators.dedup import keep_first
 from orderlens.plans.cleaning import finish_categories, repaired_lines
+from orderlens.session import staged
 from orderlens.sources.tables import committed
 
 LINES = "lines"
@@ -57,18 +62,19 @@ def committed_runs(spark: SparkSession, state_dir: str) -> list[str]:
 
 
 def merged_batches(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Batch ids of all committed runs."""
+    """Batch ids of all committed runs, with the most distinct lines merged of each."""
     keys = committed_runs(spark, state_dir)
     if not keys:
-        return spark.createDataFrame([], "batch_id bigint")
-    return spark.read.parquet(*[f"{state_dir}/{LEDGER}/run={k}" for k in keys]).select("batch_id")
+        return spark.createDataFrame([], "batch_id bigint, line_count bigint")
+    runs = spark.read.parquet(*[f"{state_dir}/{LEDGER}/run={k}" for k in keys])
+    return runs.groupBy("batch_id").agg(F.max("line_count").alias("line_count"))
 
 
 def _run_key(pending: DataFrame) -> str | None:
-    """Fingerprint of a set of batch ids (one aggregate row); None for the empty set."""
+    """Fingerprint of batch ids and their line counts (one aggregate row); None for the empty set."""
     row = pending.agg(
         F.count("*").alias("n"),
-        F.sum(F.xxhash64("batch_id").cast("decimal(38,0)")).alias("h"),
+        F.sum(F.xxhash64("batch_id", "line_count").cast("decimal(38,0)")).alias("h"),
         F.min("batch_id").alias("lo"),
         F.max("batch_id").alias("hi"),
     ).first()
@@ -80,22 +86,23 @@ def _run_key(pending: DataFrame) -> str | None:
 def merge_new_batches(
     raw: DataFrame, state_dir: str, batch_ids=None, date_parser=parse_order_date_strict
 ) -> str | None:
-    """Merge the batches of ``raw`` not merged yet (only those in ``batch_ids`` when given).
+    """Merge the batches of ``raw`` with lines not merged yet (only those in ``batch_ids`` when given).
 
     Returns the run key, or None when there was nothing new.
     """
     spark = raw.sparkSession
     state_dir = state_dir.rstrip("/")
     landed = raw if batch_ids is None else raw.where(F.col("batch_id").isin(list(batch_ids)))
-    merged = merged_batches(spark, state_dir)
-    pending = landed.select("batch_id").distinct().join(merged, "batch_id", "left_anti")
+    counts = landed.select("batch_id", "line_no").distinct().groupBy("batch_id").agg(F.count("*").alias("line_count"))
+    merged = merged_batches(spark, state_dir).select("batch_id", F.col("line_count").alias("merged_count"))
+    grown = F.col("line_count") > F.coalesce("merged_count", F.lit(0))
+    # Written once, so that the ledger holds the very counts that chose the lines: lines that land
+    # meanwhile are found by the next run.
+    pending = staged(counts.join(merged, "batch_id", "left").where(grown).select("batch_id", "line_count"), "merge_pending")
     key = _run_key(pending)
     if key is None:
         return None
-    # Anti-join the lines with the ledger itself rather than semi-join them with ``pending``: the
-    # ledger has a size Spark knows before running (broadcast when small, sort-merge otherwise)
-    # and before the first run it is empty, so the join is dropped from the plan.
-    new_lines = landed.join(merged, "batch_id", "left_anti")
+    new_lines = landed.join(pending.select("batch_id"), "batch_id", "left_semi")
     repaired_lines(new_lines, date_parser).write.mode("overwrite").parquet(f"{state_dir}/{LINES}/run={key}")
     pending.write.mode("overwrite").parquet(f"{state_dir}/{LEDGER}/run={key}")
     return key

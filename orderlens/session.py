@@ -41,13 +41,6 @@ def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def scoped_path(spark: SparkSession, name: str, *keys: str) -> str:
-    """A folder under the work dir for ``name``, distinct per input (``keys``) and per application."""
-    app = spark.conf.get("spark.app.id", "app")
-    digest = hashlib.sha1("\0".join((app,) + keys).encode()).hexdigest()[:16]
-    return f"{work_dir(spark)}/orderlens/{name}/{digest}"
-
-
 def durable_path(spark: SparkSession, name: str, *keys: str) -> str:
     """A folder under the work dir for ``name`` and input ``keys`` that outlives the application.
 

@@ -39,11 +39,6 @@ CSV_READ_SCHEMA = StructType(
 )
 
 
-def write_clean_table(df: DataFrame, target: str) -> None:
-    """Replace any earlier build at ``target`` with ``df`` (one atomic job commit)."""
-    df.write.mode("overwrite").parquet(target)
-
-
 def export_clean_csv(df: DataFrame, target: str) -> None:
     """Headed CSV files, dates as dd-MM-yyyy, no note column; every text value quoted so that
     commas, quotes and line breaks read back unchanged.
@@ -81,6 +76,3 @@ def read_exported_csv(spark: SparkSession, path: str) -> DataFrame:
     )
     text = [f.name for f in CSV_READ_SCHEMA.fields if isinstance(f.dataType, StringType)]
     return df.withColumns({c: F.coalesce(F.col(c), F.lit("")) for c in text})
-
-
-

@@ -21,7 +21,7 @@ def lookups(spark):
     return aliases, fallback
 
 
-def clean(spark, lookups, rows, staging=None):
+def clean(spark, lookups, rows, staging=False):
     aliases, fallback = lookups
     return cleaning.clean_orders(make_raw(spark, rows), aliases, fallback, staging=staging)
 
@@ -117,6 +117,6 @@ def test_staged_and_lazy_plans_agree(spark, lookups, tmp_path):
     rows = [good_line(id=str(i), quantity=str(i % 4 - 1), price=str(i), total="") for i in range(1, 40)]
     rows += [good_line(id="7", product="dup")]
     lazy = clean(spark, lookups, rows)
-    staged = clean(spark, lookups, rows, staging=str(tmp_path / "staged"))
+    staged = clean(spark, lookups, rows, staging=True)
     assert sorted(lazy.collect()) == sorted(staged.collect())
     assert lazy.count() == 39
