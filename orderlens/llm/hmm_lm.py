@@ -260,7 +260,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     The model learns from the rows for which ``held_out``, a condition on ``id_col``, is not true.
     ``score`` is the log10 of the model's chance of the whole text and its end, and ``base_score``
     that of independent words with one added to each count. A null text counts as empty: it has its
-    end token alone. If there is no row to learn from, both scores are those of unseen tokens.
+    end token alone. With no row to
+    learn from, ``score`` takes the end and any other token as equally likely.
     """
     out_of_training = F.coalesce(held_out, F.lit(False))
     rows = docs.select(id_col, out_of_training.alias("held_out"), F.col(text_col).cast("string").alias("text"))
@@ -278,8 +279,8 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     weights = np.zeros(int(words.symbols.max()) + 1)
     weights[words.symbols[own]] = words.counts[own] + 1.0
     all_weight = float(tokens + kinds + 1)
-    rare_weight = weights[RARE_SYMBOL] = all_weight - weights.sum()
-    corpus = weights / all_weight
+    rare_weight = weights[RARE_SYMBOL] = max(all_weight - weights.sum(), 1.0)
+    corpus = weights / weights.sum()
     training = encoded.where("not held_out")
     sample = [bytes(r.symbols) for r in training.orderBy(F.xxhash64("row")).limit(START_TEXTS).select("symbols").collect()]
     model = _first_model(sample, corpus)
