@@ -32,6 +32,8 @@ BAND_ROWS = 5
 MISS_RATE = 1e-5
 # Texts of one block of a cluster, about: two blocks meet in a task.
 BLOCK_TEXTS = 1000
+# Size of the table of hashed ids that keeps texts without candidates out of the shuffle.
+MARKS = 1 << 20
 # A pair is ruled out when its estimated similarity is this many standard errors below the threshold.
 SIGNATURE_ERRORS = 5
 
@@ -194,7 +196,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     placed = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "id", "component", "block", F.least("block", "other").alias("block1"), F.greatest("block", "other").alias("block2")
     )
-    meeting = rows.join(placed, "id").groupBy("component", "block1", "block2")
+    # Most texts are in no cluster. A table of at most ``MARKS`` hashes of the members' ids, sent to all
+    # tasks, holds most of the others back from the shuffle; the join then takes exactly the members.
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS)).alias("mark")
+    marks = F.broadcast(members.select(mark).distinct())
+    likely = rows.select("id", "text", mark).join(marks, "mark", "left_semi").drop("mark")
+    meeting = likely.join(placed, "id").groupBy("component", "block1", "block2")
     groups = connected_components(meeting.applyInArrow(_confirm(percent), "a long, b long"))
 
     found = classes.join(groups.withColumnRenamed("id", "class"), "class", "left")
