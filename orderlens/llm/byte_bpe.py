@@ -12,6 +12,7 @@ import base64
 import hashlib
 import os
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -69,9 +70,9 @@ class ByteBpe:
         self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in tokens])]).astype(np.int64)
         self.data = np.frombuffer(b"".join(tokens), np.uint8)
 
-    def _encode_pieces(self, pieces: list[str]) -> list[list[int]]:
+    def _encode_pieces(self, pieces: list[str]) -> tuple[list[int], np.ndarray]:
         found = self.processor.encode([_letters(p.encode()) for p in pieces], num_threads=1)
-        return [[i - 1 for i in ids] for ids in found]
+        return [len(ids) for ids in found], np.fromiter(chain.from_iterable(found), np.int64) - 1
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and where each text's ids begin (one entry more than texts)."""

@@ -13,16 +13,18 @@ import os
 import re
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.text_bytes import PieceTable, chunks
+from orderlens.llm.text_bytes import PieceTable, chunks, gather
 from orderlens.session import staged, work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -30,10 +32,13 @@ END_ID = 2
 MOST_BITS = 16
 CHECKPOINT = 256
 IDS_AT_ONCE = 1_000_000
+TEXT_BYTES_AT_ONCE = 1 << 23
 # Ids of a vocabulary of up to 65,536 tokens.
 STORED = np.dtype("<u2")
-# Lower-case letters that Unicode normalisation leaves as they are, then closing punctuation (no apostrophe).
-PLAIN_WORD = re.compile("([a-z\u00df-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
+# A word's UTF-8 bytes, one letter each: lower-case letters, then closing punctuation (no apostrophe).
+# The letters are those that Unicode normalisation leaves alone and whose bytes stand for themselves in
+# byte-level BPE: a-z, and the accented ones from U+00E1 to U+00FF but for U+00ED and the division sign.
+PLAIN_WORD = re.compile(r"((?:[a-z]|\xc3[\xa1-\xac\xae-\xb6\xb8-\xbf])+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 
 
 def code_lengths(counts: np.ndarray) -> np.ndarray:
@@ -114,37 +119,40 @@ def word_table(tokenizer_json: str) -> PieceTable:
     """The ids of words in lower case (A-Z only), kept for the later tasks of a worker.
 
     A word of plain lower-case letters, with or without closing punctuation, is what the tokenizer's
-    own splitting makes of it, so its letters go straight to the BPE model, as the symbols that stand
-    for their bytes. Every other word goes through the whole tokenizer.
+    own splitting makes of it, so its parts go straight to the BPE model. Every other word goes
+    through the whole tokenizer.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer, pre_tokenizers
+    from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-    byte_symbols = {code: byte_level.pre_tokenize_str(chr(code))[0][0] for code in range(0xDF, 0x100)}
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    known: dict[str, list[int]] = {}
+    to_tokens = tokenizer.model.tokenize
+    known: dict[str, bytes] = {"": b""}
 
-    def encode(words: list[bytes]) -> list[list[int]]:
-        found: list = [None] * len(words)
-        others = []
+    def stored(ids: list[int]) -> bytes:
+        return array("H", ids).tobytes()
+
+    def encode(words: list[bytes]) -> tuple[list[int], np.ndarray]:
         if len(known) > PieceTable.MOST:
             known.clear()
-        for n, word in enumerate(words):
-            parts = PLAIN_WORD(word.decode("utf-8", "replace"))
-            if not parts:
-                others.append(n)
+            known[""] = b""
+        found, others = [], []
+        for word in words:
+            plain = PLAIN_WORD(word.decode("latin-1"))
+            if not plain:
+                others.append(len(found))
+                found.append(b"")
                 continue
-            ids: list[int] = []
-            for part in parts.groups():
-                if part and part not in known:
-                    known[part] = [t.id for t in tokenizer.model.tokenize(part.translate(byte_symbols))]
-                ids = ids + known[part] if part else ids
-            found[n] = ids
-        for n, e in zip(others, tokenizer.encode_batch_fast([words[n].decode("utf-8", "replace") for n in others], add_special_tokens=False)):
-            found[n] = e.ids
-        return found
+            letters, marks = plain.groups()
+            for part in (letters, marks):
+                if part not in known:
+                    known[part] = stored([token.id for token in to_tokens(part)])
+            found.append(known[letters] + known[marks])
+        texts = [words[n].decode("utf-8", "replace") for n in others]
+        for n, encoded in zip(others, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            found[n] = stored(encoded.ids)
+        return [len(ids) // STORED.itemsize for ids in found], np.frombuffer(b"".join(found), np.uint16)
 
     return PieceTable(encode)
 
@@ -153,9 +161,13 @@ def _tokenize(tokenizer_json: str, end_id: int, id_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = word_table(tokenizer_json)
         for batch in batches:
-            for part, data, offsets in chunks(batch, "_text"):
-                text = data.tobytes().lower()
-                ids, begins = table.tokenize([text[a:b].split() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())])
+            for part, _, _ in chunks(batch, "_text", TEXT_BYTES_AT_ONCE):
+                # Each distinct word of the texts is looked up once.
+                words = pc.ascii_split_whitespace(pc.ascii_lower(part.column("_text").fill_null("")))
+                distinct = words.flatten().dictionary_encode()
+                numbers = table.numbers_of(distinct.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
+                ids, begins = gather(table.offsets, table.ids, numbers[distinct.indices.to_numpy()])
+                begins = begins[words.offsets.to_numpy() - words.offsets[0].as_py()]
                 ids = np.insert(ids, begins[1:], end_id).astype(STORED)
                 begins = STORED.itemsize * (begins + np.arange(len(begins)))
                 rows = pa.Array.from_buffers(pa.large_binary(), part.num_rows, [None, pa.py_buffer(begins), pa.py_buffer(ids)]).cast(pa.binary())

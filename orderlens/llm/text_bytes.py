@@ -6,8 +6,8 @@ word or window of a text; a final mix spreads their bits. They depend on nothing
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -97,33 +97,37 @@ def gather(offsets: np.ndarray, data: np.ndarray, picks: np.ndarray) -> tuple[np
 class PieceTable(dict):
     """Numbers for the pieces of texts in order of first use, and the token ids of each piece.
 
-    Texts repeat their words, so each distinct piece is tokenized once. When the table has grown
-    beyond ``MOST`` pieces it starts anew, so its memory is bounded.
+    Texts repeat their words, so each distinct piece is tokenized once, by ``encode``: it takes new
+    pieces and returns how many ids each has, and all their ids. When the table has grown beyond
+    ``MOST`` pieces it starts anew, so its memory is bounded.
     """
 
     MOST = 1_000_000
 
-    def __init__(self, encode):
+    def __init__(self, encode: Callable[[list], tuple[list[int], np.ndarray]]):
         super().__init__()
-        self.encode, self.new = encode, []
+        self.encode = encode
         self.offsets, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
-    def __missing__(self, piece):
-        self[piece] = n = len(self)
-        self.new.append(piece)
-        return n
-
-    def tokenize(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts, given as lists of pieces, and where each text's ids begin."""
+    def numbers_of(self, pieces: list) -> np.ndarray:
+        """The number of each piece; the table then has its ids."""
         if len(self) > self.MOST:
             self.clear()
             self.offsets, self.ids = self.offsets[:1], self.ids[:0]
-        numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
-        if self.new:
-            found = self.encode(self.new)
-            self.new = []
-            ends = self.offsets[-1] + np.cumsum([len(x) for x in found])
-            self.offsets = np.concatenate([self.offsets, ends])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in found for i in x), np.uint32)])
+        numbers = np.fromiter(map(self.get, pieces, repeat(-1)), np.int64, len(pieces))
+        unknown = np.flatnonzero(numbers < 0)
+        if len(unknown):
+            missed = [pieces[n] for n in unknown.tolist()]
+            new = list(dict.fromkeys(missed))
+            self.update(zip(new, range(len(self), len(self) + len(new))))
+            numbers[unknown] = np.fromiter(map(self.__getitem__, missed), np.int64, len(missed))
+            sizes, ids = self.encode(new)
+            self.offsets = np.concatenate([self.offsets, self.offsets[-1] + np.cumsum(sizes)])
+            self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
+        return numbers
+
+    def tokenize(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts, given as lists of pieces, and where each text's ids begin."""
+        numbers = self.numbers_of(list(chain.from_iterable(texts)))
         ids, begins = gather(self.offsets, self.ids, numbers)
         return ids, begins[np.concatenate([[0], np.cumsum([len(text) for text in texts])]).astype(np.int64)]

@@ -45,6 +45,21 @@ def test_id_files_round_trip(spark, odd_docs, tmp_path):
         start += len(expected)
 
 
+def test_words_have_the_ids_of_the_whole_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], id_files.TOKENIZER_FILE)
+    tokenizer = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as file:
+        table = id_files.word_table(file.read())
+    letters = [chr(code) for code in range(0x21, 0x180) if not chr(code).isspace()]
+    words = [*letters, *(f"a{c}b{c}" for c in letters), *(f"na{c}ve{mark}" for c in letters for mark in (".", "'s", "!?", "(x)"))]
+    for _ in range(2):
+        ids, begins = table.tokenize([[word.encode().lower() for word in words]] * 2)
+        expected = [i for e in tokenizer.encode_batch(words, add_special_tokens=False) for i in e.ids]
+        assert ids.tolist() == expected * 2 and begins.tolist() == [0, len(expected), 2 * len(expected)]
+
+
 def test_code_lengths_are_limited_and_optimal():
     counts = np.array([1, 1, 2, 3, 5, 8, 13, 21])
     assert sorted(id_files.code_lengths(counts)) == [1, 2, 3, 4, 5, 6, 7, 7]
