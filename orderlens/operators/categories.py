@@ -75,31 +75,42 @@ def price_outlier_eligible(status_col: str = "status"):
     return ~F.col(status_col).isin(DATA_ERROR, INVALID_DATE)
 
 
-def flag_price_outliers(
-    df: DataFrame, by: str = "category", factor: int = OUTLIER_FACTOR, note_col: str = "data_quality_note"
-) -> DataFrame:
-    """Note lines priced strictly above ``factor`` times the exact mean price of their group.
+def product_facts(lines: DataFrame, aliases: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Per product: its final category, and that category's eligible price sum and line count.
+
+    The lines are aggregated once, per product and category as landed. Aliases, the vote, the fallback
+    and the category sums all work on that small table, since every line of a product ends in the same
+    category: the vote's winner, else the fallback.
+    """
+    eligible = price_outlier_eligible()
+    landed = lines.groupBy("product", "category").agg(
+        F.count("*").alias("lines"), F.sum(F.when(eligible, F.col("price"))).alias("price_sum"), F.count_if(eligible).alias("price_lines")
+    )
+    sums = [F.sum("price_sum").cast("decimal(28,4)").alias("price_sum"), F.sum("price_lines").alias("price_lines")]
+    counted = apply_category_aliases(landed, aliases).groupBy("product", "category").agg(F.sum("lines").alias("lines"), *sums)
+    votes = F.when(is_usable_category(F.col("category")), F.struct(-F.col("lines"), "category"))
+    products = counted.groupBy("product").agg(F.min_by("category", votes).alias("category"), *sums)
+    # Products take part in one more aggregate and one join, so their category is settled only once.
+    products = fallback_categories(products, mapping)
+    categories = products.groupBy("category").agg(*sums)
+    return products.select("product", "category").join(categories, "category")
+
+
+def finish_categories(lines: DataFrame, aliases: DataFrame, mapping: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+    """Give each line its product's final category, and note lines priced above ``factor`` times the
+    exact mean price of that category.
 
     The mean is over eligible lines (not DATA_ERROR or INVALID_DATE), the line itself included.
     The test ``price * n > factor * sum`` and the printed ratio are exact: the ratio is
     ``price * n / sum`` rounded half away from zero to one decimal by integral division.
     """
-    eligible = price_outlier_eligible()
-    stats = (
-        df.where(eligible)
-        .groupBy(by)
-        .agg(F.sum("price").alias("_sum"), F.count("*").alias("_n"))
-        .withColumnRenamed(by, "_by")
-    )
-    joined = df.join(stats, F.col(by) == F.col("_by"), "left")
-    pn = F.col("price") * F.col("_n").cast("decimal(20,0)")
-    is_outlier = eligible & F.col("_n").isNotNull() & (pn > F.col("_sum") * F.lit(factor))
-    tenths = F.expr("(price * cast(_n as decimal(20,0)) * 20 + _sum) div (_sum * 2)")
+    joined = lines.drop("category").join(product_facts(lines, aliases, mapping), "product")
+    price_times_lines = F.col("price") * F.col("price_lines").cast("decimal(20,0)")
+    is_outlier = price_outlier_eligible() & (price_times_lines > F.col("price_sum") * F.lit(factor))
+    tenths = F.expr("(price * cast(price_lines as decimal(20,0)) * 20 + price_sum) div (price_sum * 2)")
     text = F.concat(
         F.lit(OUTLIER_NOTE_PREFIX),
         (tenths.cast("bigint") / F.lit(10)).cast("decimal(20,1)").cast("string"),
         F.lit(OUTLIER_NOTE_SUFFIX),
     )
-    return joined.withColumn(note_col, F.when(is_outlier, text).otherwise(F.lit(None).cast("string"))).drop(
-        "_by", "_sum", "_n"
-    )
+    return joined.withColumn("data_quality_note", F.when(is_outlier, text))

@@ -6,10 +6,8 @@ Plan shape, and why:
    per-task group limit on both sides, so hot ids cost one row per task).
 2. Parsing and the eight numeric rules are projections on the de-duplicated rows: one
    whole-stage-codegen span, no shuffle.
-3. Category repair and price outliers need product- and category-level facts. Those are small
-   partial aggregates joined back on their key, so the wide rows cross the network at most once
-   more (for the product vote) and the category join is broadcast at run time by adaptive
-   execution once the aggregate's true size is known.
+3. Category repair and price outliers need facts about the product and its category. They come from
+   one small aggregate of the lines, which is joined back once, on the product.
 
 ``orderlens.sources.tables`` keeps the written result, so every KPI scans a pruned Parquet table
 instead of re-running the pipeline.
@@ -73,11 +71,7 @@ def clean_orders(
 
 def finish_categories(lines: DataFrame, aliases: DataFrame, fallback: DataFrame) -> DataFrame:
     """Category repair and price-outlier notes over repaired lines; returns the clean columns."""
-    c = cat.apply_category_aliases(lines, aliases)
-    c = cat.canonicalize_categories(c)
-    c = cat.fallback_categories(c, fallback)
-    c = cat.flag_price_outliers(c)
-    return c.select(*CLEAN_COLUMNS)
+    return cat.finish_categories(lines, aliases, fallback).select(*CLEAN_COLUMNS)
 
 
 def category_input(raw: DataFrame, aliases: DataFrame) -> DataFrame:
