@@ -157,17 +157,15 @@ def order_consistency(
 ) -> DataFrame:
     """Orders whose lines disagree on customer, date, payment method or status.
 
-    Repeated rows are removed first (a hash aggregate on the five columns), which shrinks the
-    input of the four distinct counts to the distinct value combinations per order.
+    The least and greatest value of each field tell which orders disagree, in one cheap aggregate.
+    Distinct values are then counted only for the lines of those orders.
     """
     cols = [src for _, src in fields]
-    lines = df.where(F.trim(F.col(key)) != "").select(key, *cols).distinct()
-    counts = lines.groupBy(key).agg(*[F.count_distinct(src).alias(out) for out, src in fields])
-    disagree = None
-    for out, _ in fields:
-        c = F.col(out) > 1
-        disagree = c if disagree is None else (disagree | c)
-    return counts.where(disagree)
+    lines = df.where(F.trim(F.col(key)) != "").select(key, *cols)
+    spread = lines.groupBy(key).agg(*[(F.min(src) < F.max(src)).alias(src) for src in cols])
+    mixed = spread.where(" or ".join(f"`{src}`" for src in cols)).select(key)
+    found = lines.join(mixed, key, "left_semi").distinct()
+    return found.groupBy(key).agg(*[F.count_distinct(src).alias(out) for out, src in fields])
 
 
 # Reference SQL (DuckDB) stating what the profiling reports return, over a view named
