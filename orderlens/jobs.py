@@ -21,10 +21,11 @@ from orderlens.functions.parsing import (
     parse_order_date_strict,
     parse_order_date_text_month,
 )
-from orderlens.operators import batches, kpis, outliers, profiling, rules
+from orderlens.operators import batches, dates, kpis, orders, outliers, profiling, rules
 from orderlens.operators import categories as cat
 from orderlens.operators.dedup import dedup_by_key as _dedup
 from orderlens.plans import cleaning, merge, quality
+from orderlens.plans.repair_log import repair_log as _repair_log
 from orderlens.sources import raw as src
 from orderlens.sources import sinks
 from orderlens.sources.tables import build_once, files_fingerprint, write_version
@@ -148,6 +149,26 @@ def reexport_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiling.reexport_corrections(raw_lines(spark, tables_dir))
 
 
+def build_order_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order value, size, returns and flaws, one row per order."""
+    return orders.build_order_table(clean_table(spark, tables_dir))
+
+
+def hidden_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Returned lines by final status, to show what later flags hide from the return figures."""
+    return orders.hidden_returns(raw_lines(spark, tables_dir))
+
+
+def repair_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value that a cleaning rule changed, with the rule, the old and the new value."""
+    return _repair_log(raw_lines(spark, tables_dir), aliases(spark, tables_dir), fallback(spark, tables_dir))
+
+
+def resolve_ambiguous_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dates that read both month first and day first, in the order their source system writes."""
+    return dates.resolve_ambiguous_dates(raw_lines(spark, tables_dir), manifest(spark, tables_dir))
+
+
 # Streams over the landed lines -------------------------------------------------------------------
 
 
@@ -160,6 +181,12 @@ def stream_raw_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.run_raw_exports(spark, _landing(tables_dir), state)
 
 
+def stream_quarantine_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines with an unusable date, quantity or price, held back with the reasons."""
+    state = session.durable_path(spark, "stream_quarantine_lines", tables_dir)
+    return streams.run_quarantine_lines(spark, _landing(tables_dir), state)
+
+
 def stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     state = session.durable_path(spark, "stream_dedup_lines", tables_dir)
     return streams.run_dedup_lines(spark, _landing(tables_dir), state)

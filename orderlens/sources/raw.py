@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
+from orderlens.session import staged
+
 # The eleven export fields, in export order.
 EXPORT_FIELDS = [
     "id",
@@ -69,29 +71,34 @@ def read_raw_lines(spark: SparkSession, path: str) -> DataFrame:
     return text_nulls_as_empty(landed)
 
 
-def read_raw_csv(spark: SparkSession, path: str, batch_id: int = 0) -> DataFrame:
-    """One raw export file in CSV form, read with the all-text schema bound by position.
+def read_csv_exports(spark: SparkSession, folder: str, manifest: DataFrame, line_sep: str = "\r\n") -> DataFrame:
+    """Every record of a folder of headed CSV exports, with its file, batch and position in the file.
 
-    The header line is skipped whatever its spelling; quoted fields may hold commas and line
-    breaks. A file read in multi-line mode is one split, so the generated id follows file order;
-    ``line_no`` is that ascending position (from 1 for a single file) and every line gets
-    ``batch_id``.
+    Columns are bound by position, whatever the header says; quoted values may hold commas, quotes and
+    line breaks. ``line_sep`` is what ends the lines of the files; it is not guessed, since line breaks
+    within values would then be changed. ``batch_id`` is the one that the manifest gives for the file name (null if unlisted),
+    and ``line_no`` counts the records of the file from 1. Since a value may span lines, a file is read
+    by one task, in order; the lines are written once, and each file's first row number then gives the
+    positions without sorting any file.
     """
     text_schema = StructType([StructField(name, StringType()) for name in EXPORT_FIELDS])
-    df = (
+    # Spark escapes the name as in a URL, but for plus signs.
+    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    records = (
         spark.read.schema(text_schema)
         .option("header", True)
         .option("enforceSchema", True)
         .option("multiLine", True)
-        .csv(path)
-    )
-    return text_nulls_as_empty(
-        df.select(
-            *EXPORT_FIELDS,
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            (F.monotonically_increasing_id() + 1).alias("line_no"),
-        )
+        .option("lineSep", line_sep)
+        .option("escape", '"')
+        .csv(folder)
+        .select(file_name.alias("file_name"), F.monotonically_increasing_id().alias("row"), *EXPORT_FIELDS)
     )
+    lines = text_nulls_as_empty(staged(records, "csv_exports"))
+    starts = lines.groupBy("file_name").agg(F.min("row").alias("first_row"))
+    listed = manifest.groupBy("file_name").agg(F.min("batch_id").alias("batch_id"))
+    line_no = (F.col("row") - F.col("first_row") + 1).alias("line_no")
+    return lines.join(starts.join(listed, "file_name", "left"), "file_name").select("file_name", "batch_id", line_no, *EXPORT_FIELDS)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:

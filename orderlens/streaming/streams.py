@@ -1,4 +1,4 @@
-"""The continuous jobs: ingest, first line per id, duplicate ids and the status mix.
+"""The continuous jobs: ingest, quarantine, first line per id, duplicate ids and the status mix.
 
 Each ``*_stream`` function is the streaming plan (a streaming DataFrame); each ``run_*`` function
 runs it from the landing path until caught up and returns the current result as a batch
@@ -8,14 +8,16 @@ DataFrame. ``state_dir`` holds the query checkpoint and its output; running agai
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.dedup import integer_id
-from orderlens.operators.rules import apply_rules, normalize_fields, parse_fields
+from orderlens.operators.rules import apply_rules, normalize_fields, parse_fields, parse_price_text, parse_quantity_text
 from orderlens.functions.measures import pct, grand
+from orderlens.functions.parsing import parse_order_date_documented
 from orderlens.sources.raw import EXPORT_FIELDS, ORDER_FIELDS
 from orderlens.streaming.landing import (
+    changelog_writer,
     landed_lines_stream,
     latest_per_key,
     read_changelog,
@@ -55,6 +57,46 @@ def run_raw_exports(
     return spark.read.schema(lines.schema).parquet(output)
 
 
+# Quarantine --------------------------------------------------------------------------------------
+
+
+def line_faults(lines: DataFrame) -> DataFrame:
+    """The lines with ``reasons``: what makes each unfit for cleaning, joined by commas, or empty."""
+
+    def zero(value: Column) -> Column:
+        return F.coalesce(value, F.lit(0)) == 0
+
+    reasons = F.concat_ws(
+        ",",
+        F.when(parse_order_date_documented(F.col("order_date")).isNull(), "BAD_DATE"),
+        F.when(zero(parse_quantity_text(F.col("quantity"))), "BAD_QUANTITY"),
+        F.when(zero(parse_price_text(F.col("price"))), "BAD_PRICE"),
+    )
+    return lines.withColumn("reasons", reasons)
+
+
+def run_quarantine_lines(
+    spark: SparkSession, landing: str, state_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Divert lines with an unusable date, quantity or price; return the quarantine with its reasons.
+
+    Accepted lines go to a table of their own, ``accepted`` beside ``quarantined`` in the output. Each
+    micro-batch writes its own folder in both, and writes it anew when it is replayed after a stop.
+    """
+    checkpoint, output = _paths(state_dir)
+    judged = line_faults(landed_lines_stream(spark, landing, max_files_per_trigger))
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        batch = batch.persist()
+        changelog_writer(f"{output}/accepted")(batch.where("reasons = ''").drop("reasons"), epoch_id)
+        changelog_writer(f"{output}/quarantined")(batch.where("reasons <> ''"), epoch_id)
+        batch.unpersist()
+
+    query = judged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return read_changelog(spark, f"{output}/quarantined", judged.schema)
+
+
 # First line per id -------------------------------------------------------------------------------
 
 
