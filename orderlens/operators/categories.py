@@ -8,7 +8,7 @@ lookup is broadcast, and with adaptive execution a skewed join partition is spli
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import DATA_ERROR, INVALID_DATE
@@ -90,10 +90,14 @@ def product_facts(lines: DataFrame, aliases: DataFrame, mapping: DataFrame) -> D
     counted = apply_category_aliases(landed, aliases).groupBy("product", "category").agg(F.sum("lines").alias("lines"), *sums)
     votes = F.when(is_usable_category(F.col("category")), F.struct(-F.col("lines"), "category"))
     products = counted.groupBy("product").agg(F.min_by("category", votes).alias("category"), *sums)
-    # Products take part in one more aggregate and one join, so their category is settled only once.
-    products = fallback_categories(products, mapping)
-    categories = products.groupBy("category").agg(*sums)
-    return products.select("product", "category").join(categories, "category")
+    # A window over one row per product, so that the lines are aggregated only once.
+    same_category = Window.partitionBy("category")
+    return fallback_categories(products, mapping).select(
+        "product",
+        "category",
+        F.sum("price_sum").over(same_category).cast("decimal(28,4)").alias("price_sum"),
+        F.sum("price_lines").over(same_category).alias("price_lines"),
+    )
 
 
 def finish_categories(lines: DataFrame, aliases: DataFrame, mapping: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
