@@ -4,8 +4,11 @@ Markup is stripped and each block of text becomes a line. Lines of page furnitur
 footers, adverts, forms, comments and the like, told by their elements and class names) and the text
 of links outside the article count as empty. The lengths of neighbouring lines are summed over a
 sliding window; the main text begins where these sums surge and ends where they dive, and every line
-between is kept. A page that marks its article or main part is only searched there, and any text in
-it makes a surge, so that short paragraphs stay.
+between is kept.
+
+An article or main part that a page marks is a hint. If most of the text that surges lies in it, its
+borders are those of the text, so that short first and last lines stay; if not, as on a page that
+marks only teasers, the surges and dives of the whole page decide.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_LINES = 3
-# Characters in a window that make a surge on a page that marks no main part.
+# Characters in a window that make a surge, or those of the longest line if that is shorter.
 SURGE_CHARS = 80
 ROWS_AT_ONCE = 500
 
@@ -117,17 +120,17 @@ def lines_of(page: str) -> tuple[list[str], list[int], list[bool]]:
 
 def main_text(page: str | None) -> str:
     """The lines from the first surge of text to the last dive, joined by line ends; empty if none."""
-    lines, sizes, marked = lines_of(page or "")
-    if any(marked):
-        lines = [line for line, inside in zip(lines, marked) if inside]
-        sizes, surge = [len(line) for line in lines], 1
-    else:
-        surge = min(SURGE_CHARS, max(sizes, default=0)) or 1
+    lines, plain, marked = lines_of(page or "")
+    sizes = [len(line) if inside else outside_links for line, outside_links, inside in zip(lines, plain, marked)]
+    surge = min(SURGE_CHARS, max(sizes, default=0)) or 1
     sums = [sum(sizes[i : i + WINDOW_LINES]) for i in range(len(sizes))]
     high = [i for i, total in enumerate(sums) if total >= surge]
     if not high:
         return ""
-    first, last = high[0], min(high[-1] + WINDOW_LINES, len(lines)) - 1
+    surging = {k for i in high for k in range(i, min(i + WINDOW_LINES, len(lines)))}
+    if 2 * sum(sizes[k] for k in surging if marked[k]) >= sum(sizes[k] for k in surging):
+        return "\n".join(line for line, inside in zip(lines, marked) if inside)
+    first, last = high[0], max(surging)
     # A window reaches beyond the text at both ends; lines that add nothing there are not part of it.
     while first < last and not sizes[first]:
         first += 1

@@ -181,3 +181,13 @@ def test_main_text_of_pages(spark):
     assert rows[0] == "Head\nA & b c\nShort.\nEnd"
     assert rows[1].split("\n")[1] == "Short." and len(rows[1].split("\n")) == 3
     assert [rows[i] for i in range(2, 6)] == ["", "", "", "a < b"]
+
+
+def test_windows_find_the_text_beside_a_marked_teaser():
+    # Pages made up for the test.
+    story = ["A long line of the story. " * 6, "Short.", "And so it ends, after a while. " * 5]
+    paragraphs = "".join(f"<p>{line}</p>" for line in story)
+    teaser = "<article><a href=x>Next story</a></article>"
+    expected = "\n".join(line.strip() for line in story)
+    assert html_text.main_text(f"<div>{paragraphs}</div><p><a href=y>More</a></p><p><a href=y>More</a></p>{teaser}") == expected
+    assert html_text.main_text(f"<p>Before</p><article><p>By</p><p>A</p><p>B</p><p>C</p>{paragraphs}</article><p>After</p>") == "By\nA\nB\nC\n" + expected
