@@ -2,7 +2,7 @@
 
 Markup is stripped and each block of text becomes a line. Lines of page furniture (menus, headers,
 footers, adverts, forms, comments and the like, told by their elements and class names) and the text
-of links outside the article count as empty. The lengths of neighbouring lines are summed over a
+of links outside the article count as empty. An element that holds the article is never furniture. The lengths of neighbouring lines are summed over a
 sliding window; the main text begins where these sums surge and ends where they dive, and every line
 between is kept.
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,12 +32,18 @@ FURNITURE = frozenset(
     "head title script style noscript template svg math iframe object canvas audio video nav header footer aside form"
     " button select textarea input label fieldset dialog menu".split()
 )
-# Words of class, id and role values that mark page furniture.
+# Class, id and role values that mark page furniture, each as a whole name with hyphens: a part such as
+# the sidebar in "has-sidebar" says nothing about the element itself.
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsored sponsor promo promotion banner cookie cookies consent gdpr notice notices"
     " alert popup modal newsletter subscribe subscription signup login sidebar side-bar aside nav navbar navigation menu"
     " breadcrumb breadcrumbs header masthead footer copyright comment comments commentlist reply replies respond disqus share"
-    " sharing social related recommended pagination pager search toolbar widget complementary contentinfo".split()
+    " sharing social related recommended pagination pager search toolbar widget complementary contentinfo"
+    " ad-banner ad-box ad-container ad-slot ad-unit ad-wrapper cookie-banner cookie-bar cookie-consent cookie-notice gdpr-banner"
+    " newsletter-signup newsletter-form site-header page-header site-footer page-footer main-nav main-navigation site-navigation"
+    " main-menu top-menu nav-menu nav-links left-sidebar right-sidebar sidebar-left sidebar-right widget-area comment-list"
+    " comment-form comments-area comments-section disqus-thread share-buttons social-links social-share related-posts"
+    " related-articles recommended-posts search-form".split()
 )
 BLOCKS = frozenset(
     "address article blockquote body dd details div dl dt figcaption figure h1 h2 h3 h4 h5 h6 hr html li main ol p pre"
@@ -51,11 +58,10 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in FURNITURE and not (tag == "header" and in_article):
         return True
-    if tag in ("html", "body", "main") or not attributes:
+    if tag in ("html", "body", "main", "article") or not attributes:
         return False
-    words = {w for found in NAMES.findall(attributes) for w in re.split(r"[\s_]+", "".join(found).lower())}
-    words |= {part for w in words for part in w.split("-")}
-    return not words.isdisjoint(FURNITURE_NAMES)
+    names = {name for found in NAMES.findall(attributes) for name in "".join(found).lower().replace("_", "-").split()}
+    return not names.isdisjoint(FURNITURE_NAMES)
 
 
 def _closings(parts: list[re.Match]) -> dict[int, int]:
@@ -73,11 +79,22 @@ def _closings(parts: list[re.Match]) -> dict[int, int]:
     return ends
 
 
+def _main_parts(parts: list[re.Match], ends: dict[int, int]) -> list[int]:
+    """The positions of the longest article and the longest main element, of those that there are."""
+    openings = [(part[3].lower(), i) for i, part in enumerate(parts) if part[3] and not part[2] and part[3].lower() in ("article", "main")]
+    if not openings:
+        return []
+    before = [0, *accumulate(0 if part[0][0] == "<" else len(part[0]) for part in parts)]
+    longest = {tag: i for _, tag, i in sorted((before[ends.get(i, len(parts))] - before[i], tag, i) for tag, i in openings)}
+    return list(longest.values())
+
+
 def lines_of(page: str) -> tuple[list[str], list[int], list[bool]]:
     """The lines of a page without furniture, the characters of each that are not in links, and
     whether it lies in the article or main part."""
     parts = list(PARTS.finditer(page))
     ends = _closings(parts)
+    main_parts = _main_parts(parts, ends)
     lines, plain, marked = [], [], []
     text: list[str] = []
     outside_links = link_end = main_end = i = 0
@@ -99,7 +116,7 @@ def lines_of(page: str) -> tuple[list[str], list[int], list[bool]]:
             if part[0][0] != "<" or part[0] == "<":
                 text.append(part[0])
                 outside_links += len(part[0].strip()) if i >= link_end else 0
-        elif not part[2] and i in ends and _is_furniture(tag, part[4], i < main_end):
+        elif not part[2] and i in ends and _is_furniture(tag, part[4], i < main_end) and not any(i < k < ends[i] for k in main_parts):
             if tag not in ("button", "label", "input"):
                 end_line()
             i = ends[i]

@@ -191,3 +191,16 @@ def test_windows_find_the_text_beside_a_marked_teaser():
     expected = "\n".join(line.strip() for line in story)
     assert html_text.main_text(f"<div>{paragraphs}</div><p><a href=y>More</a></p><p><a href=y>More</a></p>{teaser}") == expected
     assert html_text.main_text(f"<p>Before</p><article><p>By</p><p>A</p><p>B</p><p>C</p>{paragraphs}</article><p>After</p>") == "By\nA\nB\nC\n" + expected
+
+
+def test_names_of_wrappers_do_not_drop_the_article():
+    # Pages made up for the test.
+    for page in (
+        "<article class='post has-sidebar'><p>Text</article>",
+        "<div class='content-sidebar-wrap'><article><p>Text</article></div>",
+        "<div class='sidebar'><article><p>Text</article></div>",
+        "<form id=aspnet><main><p>Text</main></form>",
+        "<article class=comments><p>Text</article><div class=comments><article>Ok</article></div>",
+    ):
+        assert html_text.main_text(page) == "Text"
+    assert html_text.main_text("<article><p>Text<section id='related-work'><p>Others</section><div class='related'>Ad</div></article>") == "Text\nOthers"
