@@ -2,15 +2,15 @@
 
 1. The words of all training texts are counted. Lower case is taken for A-Z, and every text ends
    with one end token.
-2. The most frequent words are symbols of the model; all others share one symbol, within which a
-   word's chance follows its count. So every word, also an unseen one, has a chance, and the chances
-   of all texts add up to one at most.
+2. Every word that occurs at least ``LEAST_COUNT`` times is a symbol of the model; all others share one
+   symbol, within which a word's chance follows its count. So every word, also an unseen one, has a
+   chance, and the chances of all texts add up to one at most.
 3. Baum-Welch: each task adds up the expected counts of its texts, Spark adds up those of the tasks,
    and the sums give the next model. A small sample of texts gives the values to start from.
 4. The scaled forward recursion gives the exact likelihood of each whole text.
 
-The counts of the most frequent words go along with the tasks, a bounded table; those of other words
-are joined to the texts that hold them.
+The counts and chances of the most frequent words go along with the tasks, a bounded table; those of
+other words are kept as Spark tables and joined to the texts that hold them.
 """
 
 from __future__ import annotations
@@ -28,12 +28,10 @@ from orderlens.llm.text_bytes import U64, chunks, word_bounds, word_hashes
 from orderlens.session import staged
 
 STATES = 8
-# Words with a symbol of their own, at most; symbol numbers fit 16 bits.
-MOST_SYMBOLS = 32_000
-# Rarer words never have one: their states would be learned from too few places.
+# Rarer words have no symbol of their own: their states would be learned from too few places.
 LEAST_COUNT = 5
-# Words whose counts are sent to every task, at most (16 bytes each).
-MOST_SENT = 1_000_000
+# Words whose counts and chances are sent to every task, at most (about 80 bytes each).
+MOST_SENT = 400_000
 # In training, texts are cut into stretches of this many tokens; all stretches are used.
 STRETCH = 256
 SWEEPS = 2
@@ -44,6 +42,9 @@ PRIOR_TOKENS = 200.0
 TOKENS_AT_ONCE = 1_000_000
 END = U64(1)
 RARE_SYMBOL, END_SYMBOL = 0, 1
+# Stands for a word that was not sent, whose hash is in the column ``others``.
+OTHER_SYMBOL = 2**32 - 1
+BY_STATE = [f"s{k}" for k in range(STATES)]
 
 
 @dataclass
@@ -53,6 +54,8 @@ class Words:
     hashes: np.ndarray
     counts: np.ndarray
     symbols: np.ndarray
+    # The lowest count of these words; rarer ones are not here.
+    least: int = LEAST_COUNT
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the hashes in the table, and whether each is there."""
@@ -67,10 +70,11 @@ class Model:
     chances: np.ndarray  # of each symbol, by state
 
     @staticmethod
-    def from_counts(start: np.ndarray, moves: np.ndarray, emitted: np.ndarray, corpus: np.ndarray) -> Model:
+    def from_counts(start: np.ndarray, moves: np.ndarray, emitted: np.ndarray, corpus: np.ndarray, joined: np.ndarray | float = 0.0) -> Model:
+        """``joined`` has the counts by state of all words that are not among the symbols."""
         moves = moves + 1.0
         emitted = emitted + PRIOR_TOKENS * corpus[:, None]
-        return Model((start + 1) / (start + 1).sum(), moves / moves.sum(axis=1, keepdims=True), emitted / emitted.sum(axis=0))
+        return Model((start + 1) / (start + 1).sum(), moves / moves.sum(axis=1, keepdims=True), emitted / (emitted.sum(axis=0) + joined))
 
 
 def _by_step(symbols: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -130,10 +134,36 @@ def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
         while start < batch.num_rows:
             end = max(start + 1, int(np.searchsorted(sizes, sizes[start] + TOKENS_AT_ONCE, "right")) - 1)
             part = batch.slice(start, end - start)
-            yield part, np.frombuffer(b"".join(part.column("symbols").to_pylist()), np.uint16), sizes[start : end + 1] - sizes[start]
+            yield part, np.frombuffer(b"".join(part.column("symbols").to_pylist()), np.uint32), sizes[start : end + 1] - sizes[start]
             start = end
 
 
+def _with_joined(encoded: DataFrame, joined: DataFrame | None, columns: list[str]) -> DataFrame:
+    """``columns`` of the encoded texts and ``found``: for each token whose word is in ``joined``, its
+    place among the text's ``others``, the word and its chances by state."""
+    if joined is None:
+        return encoded.select(*columns)
+    found = encoded.select("row", F.posexplode("others").alias("at", "word")).join(joined, "word")
+    found = found.groupBy("row").agg(F.collect_list(F.struct("at", "word", *BY_STATE)).alias("found"))
+    return encoded.select(*dict.fromkeys(["row", *columns])).join(found, "row", "left").select(*columns, "found")
+
+
+def _add_joined(model: Model, part: pa.RecordBatch, symbols: np.ndarray, begins: np.ndarray) -> tuple[Model, np.ndarray, np.ndarray]:
+    """The model with the joined words of these texts as further symbols, the texts' symbols in it,
+    and the hashes of these words."""
+    others = np.flatnonzero(symbols == OTHER_SYMBOL)
+    symbols = np.where(symbols == OTHER_SYMBOL, RARE_SYMBOL, symbols).astype(np.int64)
+    if "found" not in part.schema.names:
+        return model, symbols, np.zeros(0, np.int64)
+    lists = part.column("found")
+    found = lists.flatten()
+    text = np.repeat(np.arange(part.num_rows), [len(x) if x.is_valid else 0 for x in lists])
+    words, first, which = np.unique(found.field("word").to_numpy(), return_index=True, return_inverse=True)
+    symbols[others[np.searchsorted(others, begins[text]) + found.field("at").to_numpy()]] = len(model.chances) + which
+    chances = np.column_stack([found.field(c).to_numpy()[first] for c in BY_STATE])
+    return Model(model.start, model.moves, np.concatenate([model.chances, chances])), symbols, words
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def merged(found: list) -> list:
         if not found:
@@ -170,7 +200,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _frequent(counts: DataFrame) -> Words:
     """The words above the lowest count that at most ``MOST_SENT`` words reach."""
     by_count = sorted(((r.n, r.words) for r in counts.groupBy("n").agg(F.count("*").alias("words")).collect()), reverse=True)
-    least, words = None, 0
+    least, words = by_count[0][0] + 1, 0
     for n, more in by_count:
         if words + more > MOST_SENT:
             break
@@ -178,11 +208,11 @@ def _frequent(counts: DataFrame) -> Words:
     table = counts.where((F.col("n") >= F.lit(least)) | (F.col("word") == int(END))).select("word", "n").toArrow()
     hashes, n = table.column("word").to_numpy().view(U64), table.column("n").to_numpy()
     order = np.lexsort((hashes, -n, hashes != END))
-    order = order[(n[order] >= LEAST_COUNT) | (hashes[order] == END)][: MOST_SYMBOLS + 1]
-    symbols = np.zeros(len(hashes), np.uint16)
+    order = order[(n[order] >= LEAST_COUNT) | (hashes[order] == END)]
+    symbols = np.zeros(len(hashes), np.uint32)
     symbols[order] = np.arange(END_SYMBOL, END_SYMBOL + len(order))
     by_hash = np.argsort(hashes)
-    return Words(hashes[by_hash], n[by_hash], symbols[by_hash])
+    return Words(hashes[by_hash], n[by_hash], symbols[by_hash], least)
 
 
 def _encode(words: Words, id_col: str):
@@ -203,7 +233,7 @@ def _encode(words: Words, id_col: str):
                     return np.add.reduceat(values, begins[:-1])
 
                 lost = np.concatenate([[0], np.cumsum(~known)])[begins].astype(np.int32)
-                symbols, n = np.where(known, words.symbols[at], 0).astype(np.uint16), part.num_rows
+                symbols, n = np.where(known, words.symbols[at], OTHER_SYMBOL).astype(np.uint32), part.num_rows
                 yield pa.record_batch(
                     {
                         id_col: part.column(id_col),
@@ -223,29 +253,49 @@ def _encode(words: Words, id_col: str):
     return run
 
 
-def _sweep(encoded: DataFrame, model: Model, corpus: np.ndarray) -> Model:
-    """One step of Baum-Welch over all rows."""
-    states = len(model.start)
+def _sweep(encoded: DataFrame, model: Model, corpus: np.ndarray, joined: DataFrame | None, all_weight: float) -> tuple[Model, DataFrame | None]:
+    """One step of Baum-Welch over all rows: the next model, and the next chances of the joined words."""
+    states, sent = len(model.start), len(model.chances)
+
+    def counts_of(items: np.ndarray, is_word: bool, counts: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(np.full(len(items), is_word)), pa.array(items), *(pa.array(c) for c in counts.T.copy())], ["is_word", "item", *BY_STATE])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((len(model.chances) + states + 1, states))
-        for _, symbols, begins in _sequences(batches):
-            start, moves, emitted = expected_counts(model, symbols, stretches(symbols, begins))
-            total += np.concatenate([emitted, moves, start[None]])
+        total = np.zeros((sent + states + 1, states))
+        for part, symbols, begins in _sequences(batches):
+            whole, symbols, words = _add_joined(model, part, symbols, begins)
+            start, moves, emitted = expected_counts(whole, symbols, stretches(symbols, begins))
+            total[:sent] += emitted[:sent]
+            total[sent:] += np.concatenate([moves, start[None]])
+            if len(words):
+                yield counts_of(words, True, emitted[sent:])
         rows = np.flatnonzero(total.any(axis=1))
-        yield pa.record_batch([pa.array(rows), *(pa.array(total[rows, k]) for k in range(states))], ["item", *(f"s{k}" for k in range(states))])
-
-    sums = encoded.select("n_tokens", "symbols").mapInArrow(run, "item long, " + ", ".join(f"s{k} double" for k in range(states)))
-    found = sums.groupBy("item").agg(*(F.sum(f"s{k}").alias(f"s{k}") for k in range(states))).toArrow()
-    total = np.zeros((len(model.chances) + states + 1, states))
-    total[found.column("item").to_numpy()] = np.column_stack([found.column(f"s{k}").to_numpy() for k in range(states)])
-    return Model.from_counts(total[-1], total[-1 - states : -1], total[: -1 - states], corpus)
+        yield counts_of(rows, False, total[rows])
+
+    sums = _with_joined(encoded, joined, ["n_tokens", "symbols"]).mapInArrow(run, "is_word boolean, item long, " + ", ".join(f"{c} double" for c in BY_STATE))
+    sums = sums.groupBy("is_word", "item").agg(*(F.sum(c).alias(c) for c in BY_STATE))
+    joined_counts: np.ndarray | float = 0.0
+    if joined is not None:
+        sums = staged(sums, "language_model")
+        # The states' counts of a word add up to its count in the corpus.
+        weight = sum((F.col(c) for c in BY_STATE), F.lit(1.0)) / all_weight
+        words = sums.where("is_word").select(F.col("item").alias("word"), *((F.col(c) + PRIOR_TOKENS * weight).alias(c) for c in BY_STATE))
+        joined_counts = np.array(words.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in BY_STATE)).first())
+    found = sums.where("not is_word").toArrow()
+    total = np.zeros((sent + states + 1, states))
+    total[found.column("item").to_numpy()] = np.column_stack([found.column(c).to_numpy() for c in BY_STATE])
+    emitted = total[:sent]
+    if joined is not None:
+        by_state = emitted.sum(axis=0) + PRIOR_TOKENS * corpus.sum() + joined_counts
+        joined = words.select("word", *((F.col(c) / float(by_state[k])).alias(c) for k, c in enumerate(BY_STATE)))
+    return Model.from_counts(total[-1], total[sent:-1], emitted, corpus, joined_counts), joined
 
 
 def _first_model(sample: list[bytes], corpus: np.ndarray) -> Model:
     """A model fitted to a few texts from random values, to start the training from."""
-    symbols = np.frombuffer(b"".join(sample), np.uint16)
-    begins = stretches(symbols, np.concatenate([[0], np.cumsum([len(s) // 2 for s in sample])]).astype(np.int64))
+    symbols = np.frombuffer(b"".join(sample), np.uint32)
+    symbols = np.where(symbols == OTHER_SYMBOL, RARE_SYMBOL, symbols).astype(np.int64)
+    begins = stretches(symbols, np.concatenate([[0], np.cumsum([len(s) // 4 for s in sample])]).astype(np.int64))
     rng = np.random.default_rng(13)
     model = Model.from_counts(np.zeros(STATES), 50 * np.eye(STATES), corpus[:, None] * rng.gamma(1.0, 1000.0, (len(corpus), STATES)), corpus)
     for _ in range(START_SWEEPS if len(symbols) else 0):
@@ -269,7 +319,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     counts = staged(counts.groupBy("word").agg(F.sum("n").alias("n")), "language_model")
     sizes = counts.agg(F.sum("n"), F.count("*")).first()
     tokens, kinds = sizes[0] or 0, sizes[1]
-    words = _frequent(counts) if kinds else Words(np.array([END]), np.array([0]), np.array([END_SYMBOL], np.uint16))
+    words = _frequent(counts) if kinds else Words(np.array([END]), np.array([0]), np.array([END_SYMBOL], np.uint32))
 
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"`{id_col}` {id_type}, held_out boolean, row long, n_tokens long, n_known long, logs double, rare long, rare_logs double, others array<long>, symbols binary"
@@ -280,23 +330,38 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     weights[words.symbols[own]] = words.counts[own] + 1.0
     all_weight = float(tokens + kinds + 1)
     rare_weight = weights[RARE_SYMBOL] = max(all_weight - weights.sum(), 1.0)
-    corpus = weights / weights.sum()
     training = encoded.where("not held_out")
     sample = [bytes(r.symbols) for r in training.orderBy(F.xxhash64("row")).limit(START_TEXTS).select("symbols").collect()]
-    model = _first_model(sample, corpus)
+    model = _first_model(sample, weights / weights.sum())
+    joined = None
+    if words.least > LEAST_COUNT:
+        # Words that were not sent start with their shares of the chances of the rare words' symbol.
+        joined = counts.where((F.col("n") >= LEAST_COUNT) & (F.col("n") < words.least) & (F.col("word") != int(END)))
+        joined_weight = joined.agg(F.sum(F.col("n") + 1)).first()[0] or 0
+        joined = joined.select("word", *(((F.col("n") + 1) * float(model.chances[RARE_SYMBOL, k] / rare_weight)).alias(c) for k, c in enumerate(BY_STATE)))
+        model.chances[RARE_SYMBOL] *= (rare_weight - joined_weight) / rare_weight
+        rare_weight = weights[RARE_SYMBOL] = rare_weight - joined_weight
+        corpus = weights / all_weight
+    else:
+        corpus = weights / weights.sum()
     for _ in range(SWEEPS if sample else 0):
-        model = _sweep(training, model, corpus)
+        model, joined = _sweep(training, model, corpus, joined, all_weight)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, symbols, begins in _sequences(batches):
-            likelihood = pa.array(log_likelihood(model, symbols, begins) / np.log(10))
+            whole, symbols, _ = _add_joined(model, part, symbols, begins)
+            likelihood = pa.array(log_likelihood(whole, symbols, begins) / np.log(10))
             yield pa.record_batch({c: part.column(c) for c in plain} | {"likelihood": likelihood})
 
     plain = [id_col, "held_out", "row", "n_tokens", "n_known", "logs", "rare", "rare_logs"]
-    scored = encoded.select(*plain, "symbols").mapInArrow(score, schema.split(", others")[0] + ", likelihood double")
+    scored = _with_joined(encoded, joined, [*plain, "symbols"]).mapInArrow(score, schema.split(", others")[0] + ", likelihood double")
     others = encoded.select("row", F.explode("others").alias("word")).join(counts, "word", "left")
-    others = others.groupBy("row").agg(F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1)).alias("more_logs"))
-    more_logs = F.coalesce("more_logs", F.lit(0.0))
+    logs, own_symbol = F.log10(F.coalesce("n", F.lit(0)) + 1), F.coalesce(F.col("n") >= LEAST_COUNT, F.lit(False))
+    others = others.groupBy("row").agg(
+        F.count("n").alias("more_known"), F.sum(logs).alias("more_logs"), F.count_if(own_symbol).alias("joined"), F.sum(F.when(own_symbol, 0.0).otherwise(logs)).alias("more_rare_logs")
+    )
+    more_logs, more_rare_logs = F.coalesce("more_logs", F.lit(0.0)), F.coalesce("more_rare_logs", F.lit(0.0))
+    rare = F.col("rare") - F.coalesce("joined", F.lit(0))
     return scored.join(others, "row", "left").select(
         id_col,
         "held_out",
@@ -304,5 +369,5 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (F.col("logs") + more_logs - F.col("n_tokens") * float(np.log10(all_weight))).alias("base_score"),
-        (F.col("likelihood") + F.col("rare_logs") + more_logs - F.col("rare") * float(np.log10(rare_weight))).alias("score"),
+        (F.col("likelihood") + F.col("rare_logs") + more_rare_logs - rare * float(np.log10(rare_weight))).alias("score"),
     )

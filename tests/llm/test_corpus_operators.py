@@ -79,6 +79,24 @@ def test_language_model_chances_add_up_and_beat_independent_words(spark):
     assert hmm_lm.score_texts(docs.limit(0), F.lit(False)).count() == 0
 
 
+def test_every_frequent_word_has_a_symbol_of_its_own(spark):
+    counts = spark.range(1, 40_001).select(F.col("id").alias("word"), F.when(F.col("id") > 39_000, 4).otherwise(5).cast("long").alias("n"))
+    symbols = hmm_lm._frequent(counts).symbols
+    assert len(set(symbols.tolist()) - {hmm_lm.RARE_SYMBOL}) == 39_000 and (symbols == hmm_lm.RARE_SYMBOL).sum() == 1_000
+
+
+def test_words_that_are_not_sent_keep_their_chances_by_state(spark, monkeypatch):
+    # Made up for the test: two languages that share no word.
+    texts = [" ".join(f"{'ab'[i % 2]}{(i * 7 + k * k) % 9 + (k % 3 == 0) * i % 5}" for k in range(40)) for i in range(80)]
+    docs = spark.createDataFrame([*enumerate(texts), (80, None), (84, "unseen words")], "doc_id long, text string")
+    sent = {r.doc_id: r for r in hmm_lm.score_texts(docs, F.col("doc_id") % 5 == 4).collect()}
+    monkeypatch.setattr(hmm_lm, "MOST_SENT", 12)
+    rows = {r.doc_id: r for r in hmm_lm.score_texts(docs, F.col("doc_id") % 5 == 4).collect()}
+    assert all(math.isclose(rows[i].base_score, r.base_score) and rows[i].n_known == r.n_known for i, r in sent.items())
+    joined, own, base = (sum(r[c] for r in found.values() if r.held_out) for found, c in ((rows, "score"), (sent, "score"), (sent, "base_score")))
+    assert joined - base > (own - base) / 2
+
+
 def test_forward_recursion_equals_the_sum_over_all_paths():
     rng = np.random.default_rng(1)
     model = hmm_lm.Model(rng.dirichlet([1, 1]), rng.dirichlet([1, 1], 2), rng.dirichlet([1, 1, 1], 2).T)
