@@ -2,7 +2,7 @@
 
 Every run of ``GRAM_BYTES`` bytes is hashed, and of every ``WINDOW`` neighbouring hashes the least is
 chosen, the rightmost of equal ones. Two texts that share ``GRAM_BYTES + WINDOW - 1`` bytes in a row
-therefore share a chosen hash. Positions are kept, so that a shared passage can be located.
+therefore share a chosen hash; both are small, so that this also holds for short texts. Positions are kept, so that a shared passage can be located.
 
 A fingerprint is written in hexadecimal, ten digits for each chosen hash: two for the bytes since
 the last chosen one (the first counts from the start) and eight for the hash itself.
@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.text_bytes import BASE, BYTE_VALUES, INVERSE_BASE, U64, bytes_of, mix, powers
 
-GRAM_BYTES = 16
+GRAM_BYTES = 8
 # A power of two below 256, so that a distance between chosen hashes fits a byte.
-WINDOW = 64
+WINDOW = 8
 ROWS_AT_ONCE = 256
 ENTRY = np.dtype([("step", "u1"), ("hash", ">u4")])
 
