@@ -5,9 +5,10 @@ to. Two unit vectors with cosine ``t`` are at most ``sqrt(2 - 2t)`` apart, so of
 either side of the plane between two cells, one lies within half that distance of the plane. Guests
 from that close make the search complete: no link is missed, whatever the centroids are.
 
-Equal vectors are compared once. A cell with many vectors is cut into blocks, each compared with the
-cell's others in a task of its own. A task returns for each vector the number of its links and the
-least id that links within the task reach, never the pairs.
+Equal vectors are compared once. The home vectors and the guests of a cell are cut into blocks, and a
+group compares two of them: home with home, or home with guests. So its memory is bounded, however many
+vectors one cell has. A group returns for each vector the number of its links and the
+least id that links within the group reach, never the pairs.
 """
 
 from __future__ import annotations
@@ -30,12 +31,12 @@ MOST_CELLS = 1024
 # The centroids are fitted on this many vectors for each cell, at most.
 SAMPLE_PER_CELL = 50
 ITERATIONS = 10
-# Home vectors of a cell that one task compares with the cell's others, about.
+# Vectors in each of the two blocks that a group compares, about.
 BLOCK_VECTORS = 4000
-PRODUCT_ROWS = 1024
+PRODUCT_ROWS = 256
 
 
-def unit_rows(vectors: list) -> np.ndarray:
+def unit_rows(vectors: list | np.ndarray) -> np.ndarray:
     x = np.array(vectors, np.float64)
     # Scaled by the largest component first, so that squares neither overflow nor vanish.
     x = x / np.abs(x).max(axis=1, keepdims=True)
@@ -77,30 +78,29 @@ def least_reachable(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _compare(threshold: float, centroids: np.ndarray, reach: float):
     def run(group: pa.Table) -> pa.Table:
-        cell, block = group.column("cell")[0].as_py(), group.column("part")[0].as_py()
+        cell, first, second = (group.column(c)[0].as_py() for c in ("cell", "first", "second"))
         group = group.sort_by("id")
         ids, copies = group.column("id").to_numpy(), group.column("copies").to_numpy()
         homes, blocks = group.column("home").to_numpy(), group.column("block").to_numpy()
-        x = unit_rows(group.column("v").to_pylist())
-        own = np.flatnonzero((homes == cell) & (blocks == block))
-        links, a, b = np.zeros(len(x), np.int64), [], []
-        _, near = cells_near(x[own], centroids, reach)
+        x = unit_rows(group.column("v").combine_chunks().flatten().to_numpy().reshape(len(ids), -1))
+        own, others = np.flatnonzero(blocks == first), np.flatnonzero(blocks == second)
+        links, least = np.zeros(len(x), np.int64), np.arange(len(x))
         for start in range(0, len(own), PRODUCT_ROWS):
             mine = own[start : start + PRODUCT_ROWS]
-            i, j = np.nonzero(x[mine] @ x.T >= threshold)
-            visits, i = near[start + i, homes[j]], mine[i]
-            # Each pair counts in one task: of a block's own pair, the first; of two blocks, the
-            # later one's; of two cells, the lower one's unless only the other has a guest.
-            same_cell = homes[j] == cell
-            counts = np.where(same_cell, np.where(blocks[j] == block, i < j, blocks[j] < block), (cell < homes[j]) | ~visits)
-            i, j = i[counts], j[counts]
-            np.add.at(links, i, copies[j])
-            np.add.at(links, j, copies[i])
-            a.append(i)
-            b.append(j)
-        least = least_reachable(len(x), np.concatenate(a), np.concatenate(b)) if a else np.arange(len(x))
-        linked = np.flatnonzero(links)
-        return pa.table({"id": ids[linked], "links": links[linked], "least": ids[least[linked]]})
+            linked = x[mine] @ x[others].T >= threshold
+            if first == second:
+                linked &= mine[:, None] < others
+            else:
+                # A pair of two cells counts in the lower one's, unless only the other has a guest.
+                _, near = cells_near(x[mine], centroids, reach)
+                linked &= (homes[others] == cell) | (cell < homes[others]) | ~near[:, homes[others]]
+            links[mine] += linked @ copies[others]
+            links[others] += copies[mine] @ linked
+            i, j = np.nonzero(linked)
+            if len(i):
+                least = least_reachable(len(x), np.concatenate([mine[i], np.arange(len(x))]), np.concatenate([others[j], least]))
+        found = np.flatnonzero(links)
+        return pa.table({"id": ids[found], "links": links[found], "least": ids[least[found]]})
 
     return run
 
@@ -139,16 +139,23 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
                     )
 
         placed = staged(same.select("id", "copies", "v").mapInArrow(place, "id long, copies long, v array<double>, home long, guest_in array<long>"), "vector_dedup")
-        parts = {r.home: math.ceil(r["count"] / BLOCK_VECTORS) for r in placed.groupBy("home").count().collect()}
-        part_count = F.array(*(F.lit(parts.get(c, 0)) for c in range(cells)))
-        placed = placed.withColumn("block", F.pmod(F.xxhash64("id"), part_count[F.col("home").cast("int")]))
-        # At home a vector meets its own block and the later ones; as a guest, all blocks.
-        at_home = F.transform(F.sequence(F.col("block"), part_count[F.col("home").cast("int")] - F.lit(1).cast("bigint")), lambda p: F.struct(F.col("home").alias("cell"), p.alias("part")))
-        as_guest = F.flatten(
-            F.transform("guest_in", lambda c: F.transform(F.sequence(F.lit(1), F.greatest(part_count[c.cast("int")], F.lit(1))), lambda p: F.struct(c.alias("cell"), (p - 1).cast("bigint").alias("part"))))
-        )
-        meeting = placed.select("id", "copies", "v", "home", "block", F.explode(F.concat(at_home, as_guest)).alias("at")).select("id", "copies", "v", "home", "block", "at.*")
-        found = staged(meeting.groupBy("cell", "part").applyInArrow(_compare(threshold, centroids, reach), "id long, links long, least long"), "vector_dedup")
+
+        def blocks_of(vectors_in: DataFrame) -> list[int]:
+            counts = dict(vectors_in.groupBy("cell").count().collect())
+            return [math.ceil(counts.get(c, 0) / BLOCK_VECTORS) for c in range(cells)]
+
+        home_blocks = blocks_of(placed.select(F.col("home").alias("cell")))
+        guest_blocks = blocks_of(placed.select(F.explode("guest_in").alias("cell")))
+        at_home = placed.select("id", "copies", "v", "home", F.col("home").alias("cell"), F.lit(False).alias("guest"))
+        as_guest = placed.select("id", "copies", "v", "home", F.explode("guest_in").alias("cell"), F.lit(True).alias("guest"))
+        n_home, n_guest = (F.array(*(F.lit(n).cast("bigint") for n in counts))[F.col("cell").cast("int")] for counts in (home_blocks, guest_blocks))
+        # The blocks of guests are numbered after those of the home vectors.
+        block = F.when(F.col("guest"), n_home + F.pmod(F.xxhash64("id"), n_guest)).otherwise(F.pmod(F.xxhash64("id"), n_home))
+        # A home block meets all blocks of the cell, one of guests only the home blocks.
+        last = F.when(F.col("guest"), n_home).otherwise(n_home + n_guest) - 1
+        meeting = at_home.unionAll(as_guest).where(n_home > 0).withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), last)))
+        meeting = meeting.select("id", "copies", "v", "home", "cell", "block", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+        found = staged(meeting.groupBy("cell", "first", "second").applyInArrow(_compare(threshold, centroids, reach), "id long, links long, least long"), "vector_dedup")
         links.append(found.groupBy("id").agg(F.sum("links").alias("links")))
         edges.append(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
 
