@@ -12,11 +12,20 @@ once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK, ALLOW = "block", "allow"
 PERIOD_SECONDS = 30 * 24 * 3600
+# The host stands between // and the next /, ? or #, after a user and before a port.
+HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#\\]*@)?(\[[^\]/?#]*\]|[^/?#\\:]*)"
+
+
+def host_of(url: str | Column) -> Column:
+    """The host of a URL in lower case, null without one. The URL need not be valid: crawls hold many
+    with spaces or ``|`` in the path, or with underscores or other letters in the host."""
+    host = F.rtrim(F.trim(F.lower(F.regexp_extract(url, HOST, 1))), F.lit("."))
+    return F.when(host != "", host)
 
 
 def list_intervals(entries: DataFrame) -> DataFrame:
@@ -42,7 +51,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame, url_col: str = "url
     Columns of these names that ``captures`` has already are replaced.
     """
     added = ["blocked", "listed_domain", "listed_since"]
-    rows = captures.drop(*added).withColumns({"_host": F.rtrim(F.lower(F.try_parse_url(F.col(url_col), F.lit("HOST"))), F.lit(".")), "_at": F.col(time_col).cast("timestamp")})
+    rows = captures.drop(*added).withColumns({"_host": host_of(F.col(url_col)), "_at": F.col(time_col).cast("timestamp")})
 
     period = F.floor(F.unix_timestamp("at") / PERIOD_SECONDS)
     labels = F.split("host", r"\.")
