@@ -61,12 +61,12 @@ def chunks(batch: pa.RecordBatch, column: str, max_bytes: int = CHUNK_BYTES) ->
         start = end
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words (runs without ASCII white space), and each text's first word."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words (runs without the bytes ``between``), and each text's first word."""
     if not len(data):
         none = np.zeros(0, np.int64)
         return none, none, np.zeros(len(offsets), np.int64)
-    inside = ~WHITE_SPACE[data]
+    inside = ~between[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     starts = inside.copy()
