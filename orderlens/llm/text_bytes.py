@@ -77,10 +77,10 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHI
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word with A-Z taken as a-z."""
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray = LOWERED) -> np.ndarray:
+    """A 64-bit hash of each word, each byte taken as ``letters`` has it: by default, A-Z as a-z."""
     sums = np.zeros(len(data) + 1, U64)
-    np.cumsum(BYTE_VALUES[LOWERED][data] * powers(BASE, len(data)), out=sums[1:])
+    np.cumsum(BYTE_VALUES[letters][data] * powers(BASE, len(data)), out=sums[1:])
     return mix((sums[ends] - sums[starts]) * powers(INVERSE_BASE, len(data) + 1)[starts])
 
 
