@@ -47,13 +47,27 @@ def ratio(numerator: Column, denominator: Column, places: int, scale: int = 1) -
     """``scale * numerator / denominator`` rounded half away from zero; null when the denominator is 0.
 
     Both operands are cast to ``decimal(24,4)`` before dividing, so that the quotient keeps enough
-    digits to be rounded once and the result is exact for every practical input.
+    digits to be rounded once and the result is exact for every practical input. Where one does not
+    fit, as after a barcode landed in the quantity field, the quotient is that of doubles.
     """
-    n = numerator.cast(WIDE)
-    d = denominator.cast(WIDE)
+    n = numerator.try_cast(WIDE)
+    d = denominator.try_cast(WIDE)
     if scale != 1:
-        n = (n * F.lit(scale)).cast(WIDE)
-    return F.round(F.try_divide(n, d), places).cast("double")
+        n = (n * F.lit(scale)).try_cast(WIDE)
+    rough = F.try_divide(numerator.cast("double") * scale, denominator.cast("double"))
+    fits = n.isNotNull() & d.isNotNull()
+    return F.when(fits, F.round(F.try_divide(n, d), places).cast("double")).otherwise(F.round(rough, places))
+
+
+def units(quantity: Column) -> Column:
+    """Summed quantity; the sum of a column of any length fits."""
+    return F.sum(quantity.cast("decimal(19,0)"))
+
+
+def as_bigint(x: Column) -> Column:
+    """A whole decimal as bigint; beyond its range, the nearest value in it."""
+    least, most = (F.lit(v).cast("decimal(38,0)") for v in (-(2**63), 2**63 - 1))
+    return F.greatest(F.least(x, most), least).cast("bigint")
 
 
 def pct(part: Column, whole: Column, places: int = 2) -> Column:

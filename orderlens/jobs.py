@@ -63,15 +63,16 @@ def _clean_lazy(spark: SparkSession, tables_dir: str, documented: bool = False)
 
 
 def _clean_folder(spark: SparkSession, tables_dir: str, documented: bool = False) -> str:
-    """Where the versions of the clean table made from the input files as they are now lie."""
+    """Where the versions of the clean table made from the input files and by the rules as they are now lie."""
     inputs = [src.table_path(tables_dir, t) for t in ("order_lines_raw", "category_aliases", "category_fallback")]
     name = CLEAN_TABLE_DOCUMENTED if documented else CLEAN_TABLE
-    return session.durable_path(spark, name, tables_dir, files_fingerprint(spark, inputs))
+    return session.durable_path(spark, name, tables_dir, files_fingerprint(spark, inputs), cleaning.rules_version())
 
 
 def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The written clean table over all files landed so far; built if no application has done so."""
-    return build_once(spark, _clean_folder(spark, tables_dir), lambda: _clean_lazy(spark, tables_dir))
+    with session.passing_tables(spark):
+        return build_once(spark, _clean_folder(spark, tables_dir), lambda: _clean_lazy(spark, tables_dir))
 
 
 # Ingest, validation, cleaning and export ---------------------------------------------------------
@@ -106,13 +107,15 @@ def source_date_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the clean table anew, as the version that later jobs read, and return it as written."""
     folder = _clean_folder(spark, tables_dir)
-    return write_version(_clean_lazy(spark, tables_dir), folder)
+    with session.passing_tables(spark):
+        return write_version(_clean_lazy(spark, tables_dir), folder)
 
 
 def clean_orders_documented_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean table with the date rule that accepts every documented numeric format."""
     folder = _clean_folder(spark, tables_dir, documented=True)
-    return write_version(_clean_lazy(spark, tables_dir, documented=True), folder)
+    with session.passing_tables(spark):
+        return write_version(_clean_lazy(spark, tables_dir, documented=True), folder)
 
 
 def export_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,9 +129,10 @@ def merge_new_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the export files not merged yet into the incrementally kept clean table.
 
     The state folder is durable (it outlives the application), so each call merges only what
-    landed since the last one, and a call that was stopped is simply made again.
+    landed since the last one, and a call that was stopped is simply made again. New cleaning rules
+    start a state of their own.
     """
-    state = session.durable_path(spark, "merge_new_exports", tables_dir)
+    state = session.durable_path(spark, "merge_new_exports", tables_dir, cleaning.rules_version())
     return merge.merge_new_exports(
         raw_lines(spark, tables_dir), aliases(spark, tables_dir), fallback(spark, tables_dir), state
     )

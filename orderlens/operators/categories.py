@@ -20,9 +20,15 @@ OUTLIER_NOTE_SUFFIX = "x the category average"
 OUTLIER_FACTOR = 3
 
 
+def _lookup(table: DataFrame, key: str, key_name: str, value_name: str) -> DataFrame:
+    """One row per key of a lookup table, so that a repeated row adds no lines: of several categories the
+    first in code-point order counts."""
+    return table.groupBy(F.col(key).alias(key_name)).agg(F.min("category").alias(value_name))
+
+
 def apply_category_aliases(df: DataFrame, aliases: DataFrame, col: str = "category") -> DataFrame:
     """Replace a category equal to a known alias by the canonical category it stands for."""
-    lookup = aliases.select(F.col("alias").alias("_alias"), F.col("category").alias("_canonical"))
+    lookup = _lookup(aliases, "alias", "_alias", "_canonical")
     joined = df.join(lookup, F.col(col) == F.col("_alias"), "left")
     return joined.withColumn(col, F.coalesce(F.col("_canonical"), F.col(col))).drop("_alias", "_canonical")
 
@@ -55,7 +61,7 @@ def fallback_categories(
     df: DataFrame, mapping: DataFrame, key: str = "product", col: str = "category", default: str = UNASSIGNED
 ) -> DataFrame:
     """Fill a still unusable category from the product map, else ``UNASSIGNED``."""
-    lookup = mapping.select(F.col("product").alias("_fb_key"), F.col("category").alias("_fb_cat"))
+    lookup = _lookup(mapping, "product", "_fb_key", "_fb_cat")
     joined = df.join(lookup, F.col(key) == F.col("_fb_key"), "left")
     filled = F.when(
         ~is_usable_category(F.col(col)), F.coalesce(F.col("_fb_cat"), F.lit(default))

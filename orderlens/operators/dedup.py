@@ -25,7 +25,7 @@ def dedup_by_key(raw: DataFrame, key: str = "id", order_by=("batch_id", "line_no
     return kept.select(key, *[c for c in EXPORT_FIELDS if c != key], *order_by)
 
 
-def keep_first(df: DataFrame, key: str, order_by=("batch_id", "line_no")) -> DataFrame:
+def keep_first(df: DataFrame, key: str | list[str], order_by=("batch_id", "line_no")) -> DataFrame:
     """One row per ``key``: the row first by ``order_by`` (a per-task group limit, then a shuffle)."""
     w = Window.partitionBy(key).orderBy(*[F.col(c).asc() for c in order_by])
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

@@ -17,11 +17,13 @@ from orderlens.functions.measures import (
     FLAGGED_STATUSES,
     INVALID_DATE,
     RETURNED,
+    as_bigint,
     grand,
     is_valid_sale,
     pct,
     ratio,
     round_half_up,
+    units,
 )
 from orderlens.operators.rules import INVALID_DATE_SENTINEL
 from orderlens.plans.cleaning import CLEAN_ORDERS_SQL
@@ -47,13 +49,13 @@ def _sum_if(cond: Column, x: Column) -> Column:
 def avg_unit_price(df: DataFrame) -> DataFrame:
     """Σtotal ÷ Σquantity over valid sales with positive quantity."""
     sel = df.where((_col("quantity") > 0) & is_valid_sale(_col("status")))
-    return sel.agg(ratio(F.sum("total"), F.sum("quantity"), 2).alias("average_unit_selling_price"))
+    return sel.agg(ratio(F.sum("total"), units(_col("quantity")), 2).alias("average_unit_selling_price"))
 
 
 def avg_basket_size(df: DataFrame) -> DataFrame:
     """Mean quantity per line over valid sales with positive quantity."""
     sel = df.where((_col("quantity") > 0) & is_valid_sale(_col("status")))
-    return sel.agg(ratio(F.sum("quantity"), F.count("*"), 2).alias("average_units_per_transaction"))
+    return sel.agg(ratio(units(_col("quantity")), F.count("*"), 2).alias("average_units_per_transaction"))
 
 
 def cancellation_leakage(df: DataFrame) -> DataFrame:
@@ -224,7 +226,7 @@ def high_return_products(df: DataFrame, threshold: float = 15.0) -> DataFrame:
 
 def inventory_classes(df: DataFrame, volume: int = 20, value: int = 500) -> DataFrame:
     agg = df.where(is_valid_sale(_col("status"))).groupBy("product").agg(
-        F.sum("quantity").alias("total_volume"), F.sum("total").alias("_v")
+        units(_col("quantity")).alias("total_volume"), F.sum("total").alias("_v")
     )
     hi_vol = _col("total_volume") >= volume
     hi_val = _col("_v") >= value
@@ -236,7 +238,7 @@ def inventory_classes(df: DataFrame, volume: int = 20, value: int = 500) -> Data
     )
     return agg.select(
         "product",
-        _col("total_volume").cast("bigint"),
+        as_bigint(_col("total_volume")).alias("total_volume"),
         round_half_up(_col("_v"), 2).alias("total_value"),
         label.alias("inventory_classification"),
     )
@@ -244,11 +246,11 @@ def inventory_classes(df: DataFrame, volume: int = 20, value: int = 500) -> Data
 
 def category_volume_vs_revenue(df: DataFrame) -> DataFrame:
     agg = df.where(is_valid_sale(_col("status"))).groupBy("category").agg(
-        F.sum("quantity").alias("units_sold"), F.sum("total").alias("_s")
+        units(_col("quantity")).alias("units_sold"), F.sum("total").alias("_s")
     )
     return agg.select(
         "category",
-        _col("units_sold").cast("bigint"),
+        as_bigint(_col("units_sold")).alias("units_sold"),
         pct(_col("units_sold"), grand(_col("units_sold"))).alias("unit_volume_share_pct"),
         round_half_up(_col("_s"), 2).alias("net_revenue_generated"),
         pct(_col("_s"), grand(_col("_s"))).alias("revenue_share_pct"),

@@ -15,10 +15,16 @@ instead of re-running the pipeline.
 
 from __future__ import annotations
 
+import hashlib
+import inspect
+import sys
+
 from pyspark.sql import DataFrame
 
+from orderlens.functions import measures, parsing
 from orderlens.functions.parsing import parse_order_date_strict
 from orderlens.operators import categories as cat
+from orderlens.operators import dedup, rules
 from orderlens.operators.dedup import dedup_by_key
 from orderlens.operators.rules import apply_rules, normalize_fields, parse_fields
 from orderlens.session import staged
@@ -39,6 +45,12 @@ CLEAN_COLUMNS = [
 ]
 
 
+def rules_version() -> str:
+    """A digest of the code that decides the values of the clean table, to tell tables built by other rules."""
+    modules = [sys.modules[__name__], cat, dedup, measures, parsing, rules]
+    return hashlib.sha1("".join(inspect.getsource(m) for m in modules).encode()).hexdigest()[:16]
+
+
 def repaired_lines(raw: DataFrame, date_parser=parse_order_date_strict, until=None) -> DataFrame:
     """De-duplicated, normalized and parsed lines with the numeric rules applied (up to ``until``).
 

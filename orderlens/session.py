@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Folders of the tables staged by this process, for those who no longer need them.
+_staged: list[str] = []
+
 
 def work_dir(spark: SparkSession) -> str:
     """The shared folder of the session for intermediate tables.
@@ -38,9 +43,28 @@ def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     spark = df.sparkSession
     path = f"{work_dir(spark)}/orderlens/{name}/{uuid.uuid4().hex}"
     df.write.parquet(path, compression=compression)
+    _staged.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that are staged inside the block when it ends.
+
+    For jobs that write their result themselves: whatever the block returns must not read these
+    tables any more. Only folders that this process has just made are removed.
+    """
+    first = len(_staged)
+    try:
+        yield
+    finally:
+        hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        for path in _staged[first:]:
+            folder = hadoop.Path(path)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        del _staged[first:]
+
+
 def durable_path(spark: SparkSession, name: str, *keys: str) -> str:
     """A folder under the work dir for ``name`` and input ``keys`` that outlives the application.
 

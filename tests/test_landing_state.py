@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 from decimal import Decimal
 
 from conftest import good_line, make_raw
 from pyspark.sql import functions as F
 
-from orderlens import jobs
+from orderlens import jobs, session
 from orderlens.operators import kpis, outliers, profiling
 from orderlens.plans import cleaning, merge
 
@@ -44,6 +45,37 @@ def test_a_merge_stopped_before_its_ledger_is_made_again(spark, small_dir, tmp_p
     assert merged_ids(spark, raw, tables, state) == [1, 2, 3, 4, 5]
 
 
+def test_a_new_batch_leaves_the_files_of_other_ids_as_they_were(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge, "RANGE_IDS", 10)
+    tables, state = lookups(spark, small_dir), str(tmp_path / "ranges")
+    # The last id is made up for the test: a barcode in the id field.
+    first = make_raw(spark, [good_line(id=str(i)) for i in [*range(1, 40), 4006381333931]])
+    merge.merge_new_exports(first, *tables, state)
+    before = merge.range_folders(spark, state)
+    # A copy of a merged line changes nothing, an earlier line and a new one each change their range.
+    more = make_raw(spark, [good_line(id="5", batch_id=2), good_line(id="15", batch_id=0, customer_name="Earlier"), good_line(id="39", batch_id=2), good_line(id="41", batch_id=2)])
+    rows = {r.id: r.customer_name for r in merge.merge_new_exports(first.unionAll(more), *tables, state).collect()}
+    after = merge.range_folders(spark, state)
+    assert {r for r in after if after[r] != before.get(r)} == {1, 4} and len(before) == 5
+    assert sorted(rows) == [*range(1, 40), 41, 4006381333931] and rows[15] == "Earlier" and rows[5] == "Ann Lee"
+
+
+def test_new_rules_build_the_clean_table_anew(spark, small_dir, monkeypatch):
+    before = jobs._clean_folder(spark, small_dir)
+    assert jobs._clean_folder(spark, small_dir) == before
+    monkeypatch.setattr(cleaning, "rules_version", lambda: "other")
+    assert jobs._clean_folder(spark, small_dir) != before
+
+
+def test_passing_tables_are_removed_and_others_kept(spark):
+    kept = session.staged(spark.range(3), "kept")
+    with session.passing_tables(spark):
+        passing = session.staged(spark.range(4), "passing")
+        assert passing.count() == 4
+    folder = passing.inputFiles()[0].removeprefix("file:").rsplit("/", 1)[0]
+    assert not os.path.exists(folder) and kept.count() == 3
+
+
 def test_reports_follow_new_files_and_old_results_stay_readable(spark, small_dir, tmp_path):
     folder = str(tmp_path)
     for name in TABLES:

@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from conftest import good_line, make_raw
 
-from orderlens.operators import dates, orders
+from orderlens.operators import categories, dates, kpis, orders
 from orderlens.plans import cleaning, repair_log
 from orderlens.sources.raw import EXPORT_FIELDS, read_csv_exports
 from orderlens.streaming import streams
@@ -27,6 +27,25 @@ def test_categories_follow_alias_vote_and_fallback(spark):
     assert [r.data_quality_note for r in clean] == [None] * 13 + ["PRICE_OUTLIER_REVIEW: price is 10.0x the category average"]
 
 
+def test_repeated_lookup_rows_add_no_lines(spark):
+    aliases, fallback = lookups(spark, [("TECH", "ELECTRONICS")] * 2 + [("TECH", "HOME")], [("SOFA", "FURNITURE"), ("SOFA", "HOME"), ("SOFA", "FURNITURE")])
+    raw = make_raw(spark, [good_line(id="1", product="Lamp", category="tech"), good_line(id="2", product="Sofa", category="")])
+    assert [(r.id, r.category) for r in sorted(cleaning.clean_orders(raw, aliases, fallback).collect())] == [(1, "ELECTRONICS"), (2, "FURNITURE")]
+    lines = spark.createDataFrame([("LAMP", "TECH"), ("SOFA", "")], "product string, category string")
+    renamed = categories.apply_category_aliases(lines, aliases)
+    assert sorted(map(tuple, categories.fallback_categories(renamed, fallback).collect())) == [("LAMP", "ELECTRONICS"), ("SOFA", "FURNITURE")]
+
+
+def test_quantities_at_the_limit_still_give_figures(spark):
+    # The first quantity is made up for the test.
+    rows = [("A", "X", 2**63 - 1, 10), ("A", "X", 5, 10), ("B", "Y", 5, 20)]
+    clean = spark.createDataFrame(rows, "product string, category string, quantity long, t int").selectExpr("*", "'SHIPPED' as status", "cast(t as decimal(18,4)) as total")
+    assert kpis.avg_unit_price(clean).first()[0] == 0
+    assert kpis.avg_basket_size(clean).first()[0] == round((2**63 + 9) / 3, 2)
+    assert {r["product"]: r.total_volume for r in kpis.inventory_classes(clean).collect()} == {"A": 2**63 - 1, "B": 5}
+    assert sorted((r.category, r.units_sold, r.unit_volume_share_pct) for r in kpis.category_volume_vs_revenue(clean).collect()) == [("X", 2**63 - 1, 100.0), ("Y", 5, 0.0)]
+
+
 def test_order_table(spark):
     rows = [
         good_line(id="3", order_id="ord-1", customer_name="Later Copy"),
