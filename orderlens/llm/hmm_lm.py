@@ -2,15 +2,16 @@
 
 1. The words of all training texts are counted. Lower case is taken for A-Z, and every text ends
    with one end token.
-2. Every word that occurs at least ``LEAST_COUNT`` times is a symbol of the model; all others share one
-   symbol, within which a word's chance follows its count. So every word, also an unseen one, has a
-   chance, and the chances of all texts add up to one at most.
+2. The most frequent words are symbols of the model. Every other word belongs to a class of words that the
+   same states emit; within its class, its chance follows its own count. Words seen once or never form
+   a class too. So every word has a chance, and the chances of all texts add up to one at most.
 3. Baum-Welch: each task adds up the expected counts of its texts, Spark adds up those of the tasks,
-   and the sums give the next model. A small sample of texts gives the values to start from.
+   and the sums give the next model. A small sample of texts gives the values to start from. The
+   first sweep also counts in which states each of the other words stands, which gives its class.
 4. The scaled forward recursion gives the exact likelihood of each whole text.
 
-The counts and chances of the most frequent words go along with the tasks, a bounded table; those of
-other words are kept as Spark tables and joined to the texts that hold them.
+The counts and classes of the most frequent words go along with the tasks, a bounded table. Those of the
+others are joined once to the texts that hold them.
 """
 
 from __future__ import annotations
@@ -28,22 +29,28 @@ from orderlens.llm.text_bytes import U64, chunks, word_bounds, word_hashes
 from orderlens.session import staged
 
 STATES = 8
-# Rarer words have no symbol of their own: their states would be learned from too few places.
-LEAST_COUNT = 5
-# Words whose counts and chances are sent to every task, at most (about 80 bytes each).
-MOST_SENT = 400_000
+# Words with a symbol of their own, so that all symbols fit two bytes.
+OWN_SYMBOLS = 60_000
+# Words whose counts and symbols are sent to every task, at most (about 20 bytes each).
+MOST_SENT = 1_000_000
+# A class is the state in which a word mostly stands, the next one, and the share of the first in steps.
+SHARE_STEPS = 4
 # In training, texts are cut into stretches of this many tokens; all stretches are used.
 STRETCH = 256
-SWEEPS = 2
+# Sweeps over all training texts after the first.
+SWEEPS = 1
+# The start values are fitted to the beginnings of so many texts.
 START_TEXTS = 800
+START_CHARS = 20_000
 START_SWEEPS = 15
 # Tokens by which a state's word chances are drawn towards the corpus's.
 PRIOR_TOKENS = 200.0
 TOKENS_AT_ONCE = 1_000_000
 END = U64(1)
+# Symbols: rare words (seen once or never), the end, frequent words, and then the classes.
 RARE_SYMBOL, END_SYMBOL = 0, 1
-# Stands for a word that was not sent, whose hash is in the column ``others``.
-OTHER_SYMBOL = 2**32 - 1
+FIRST_CLASS = END_SYMBOL + 1 + OWN_SYMBOLS
+SYMBOLS = FIRST_CLASS + STATES * STATES * SHARE_STEPS
 BY_STATE = [f"s{k}" for k in range(STATES)]
 
 
@@ -55,7 +62,7 @@ class Words:
     counts: np.ndarray
     symbols: np.ndarray
     # The lowest count of these words; rarer ones are not here.
-    least: int = LEAST_COUNT
+    least: int = 1
 
     def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions of the hashes in the table, and whether each is there."""
@@ -70,14 +77,17 @@ class Model:
     chances: np.ndarray  # of each symbol, by state
 
     @staticmethod
-    def from_counts(start: np.ndarray, moves: np.ndarray, emitted: np.ndarray, corpus: np.ndarray, joined: np.ndarray | float = 0.0) -> Model:
-        """``joined`` has the counts by state of all words that are not among the symbols."""
+    def from_counts(start: np.ndarray, moves: np.ndarray, emitted: np.ndarray, corpus: np.ndarray) -> Model:
         moves = moves + 1.0
         emitted = emitted + PRIOR_TOKENS * corpus[:, None]
-        return Model((start + 1) / (start + 1).sum(), moves / moves.sum(axis=1, keepdims=True), emitted / (emitted.sum(axis=0) + joined))
+        return Model((start + 1) / (start + 1).sum(), moves / moves.sum(axis=1, keepdims=True), emitted / emitted.sum(axis=0))
 
+    def anywhere(self) -> np.ndarray:
+        """The chance of each state at a place far from the start of a text."""
+        return np.linalg.matrix_power(self.moves, 1024)[0]
 
-def _by_step(symbols: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+
+def _by_step(begins: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
     """Sequences by falling length, and for each step the positions of those that are not over."""
     lengths = np.diff(begins)
     order = np.argsort(-lengths, kind="stable")
@@ -87,7 +97,7 @@ def _by_step(symbols: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, list[
 
 def log_likelihood(model: Model, symbols: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """The natural logarithm of the chance of each sequence, by the scaled forward recursion."""
-    order, steps = _by_step(symbols, begins)
+    order, steps = _by_step(begins)
     total, state = np.zeros(len(order)), None
     for at in steps:
         state = (model.start if state is None else state[: len(at)] @ model.moves) * model.chances[symbols[at]]
@@ -99,12 +109,16 @@ def log_likelihood(model: Model, symbols: np.ndarray, begins: np.ndarray) -> np.
     return result
 
 
-def expected_counts(model: Model, symbols: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Expected starts by state, moves between states and symbols by state over all sequences."""
-    _, steps = _by_step(symbols, begins)
+def state_shares(model: Model, symbols: np.ndarray, begins: np.ndarray, at_start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Expected starts by state, moves between states, and the chance of each state at each symbol.
+
+    ``at_start`` says which sequences begin a text; the others go on within one.
+    """
+    order, steps = _by_step(begins)
+    first = np.where(at_start[order, None], model.start, model.anywhere())
     forward, scales, moves = [], [], np.zeros_like(model.moves)
     for at in steps:
-        state = (model.start if not forward else forward[-1][: len(at)] @ model.moves) * model.chances[symbols[at]]
+        state = (first[: len(at)] if not forward else forward[-1][: len(at)] @ model.moves) * model.chances[symbols[at]]
         scales.append(state.sum(axis=1, keepdims=True))
         forward.append(state / scales[-1])
     share = np.zeros((len(symbols), len(model.start)))
@@ -116,52 +130,19 @@ def expected_counts(model: Model, symbols: np.ndarray, begins: np.ndarray) -> tu
             backward[: len(after)] = after @ model.moves.T
         share[steps[t]] = forward[t] * backward
         after = model.chances[symbols[steps[t]]] * backward / scales[t]
-    emitted = np.column_stack([np.bincount(symbols, share[:, k], len(model.chances)) for k in range(share.shape[1])])
-    return share[steps[0]].sum(axis=0) if steps else np.zeros(len(model.start)), moves * model.moves, emitted
+    return share[begins[:-1][at_start]].sum(axis=0), moves * model.moves, share
 
 
-def stretches(symbols: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """The beginnings of texts and of the stretches within them, and the end of the last."""
-    cuts = [np.arange(a, b, STRETCH) for a, b in zip(begins[:-1].tolist(), begins[1:].tolist())]
-    return np.concatenate([*cuts, begins[-1:]]).astype(np.int64)
+def by_symbol(symbols: np.ndarray, share: np.ndarray, n: int) -> np.ndarray:
+    return np.column_stack([np.bincount(symbols, share[:, k], n) for k in range(share.shape[1])])
 
 
-def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Rows that hold about ``TOKENS_AT_ONCE`` symbols, the symbols, and where each row begins."""
-    for batch in batches:
-        sizes = np.concatenate([[0], np.cumsum(batch.column("n_tokens").to_numpy())])
-        start = 0
-        while start < batch.num_rows:
-            end = max(start + 1, int(np.searchsorted(sizes, sizes[start] + TOKENS_AT_ONCE, "right")) - 1)
-            part = batch.slice(start, end - start)
-            yield part, np.frombuffer(b"".join(part.column("symbols").to_pylist()), np.uint32), sizes[start : end + 1] - sizes[start]
-            start = end
-
-
-def _with_joined(encoded: DataFrame, joined: DataFrame | None, columns: list[str]) -> DataFrame:
-    """``columns`` of the encoded texts and ``found``: for each token whose word is in ``joined``, its
-    place among the text's ``others``, the word and its chances by state."""
-    if joined is None:
-        return encoded.select(*columns)
-    found = encoded.select("row", F.posexplode("others").alias("at", "word")).join(joined, "word")
-    found = found.groupBy("row").agg(F.collect_list(F.struct("at", "word", *BY_STATE)).alias("found"))
-    return encoded.select(*dict.fromkeys(["row", *columns])).join(found, "row", "left").select(*columns, "found")
-
-
-def _add_joined(model: Model, part: pa.RecordBatch, symbols: np.ndarray, begins: np.ndarray) -> tuple[Model, np.ndarray, np.ndarray]:
-    """The model with the joined words of these texts as further symbols, the texts' symbols in it,
-    and the hashes of these words."""
-    others = np.flatnonzero(symbols == OTHER_SYMBOL)
-    symbols = np.where(symbols == OTHER_SYMBOL, RARE_SYMBOL, symbols).astype(np.int64)
-    if "found" not in part.schema.names:
-        return model, symbols, np.zeros(0, np.int64)
-    lists = part.column("found")
-    found = lists.flatten()
-    text = np.repeat(np.arange(part.num_rows), [len(x) if x.is_valid else 0 for x in lists])
-    words, first, which = np.unique(found.field("word").to_numpy(), return_index=True, return_inverse=True)
-    symbols[others[np.searchsorted(others, begins[text]) + found.field("at").to_numpy()]] = len(model.chances) + which
-    chances = np.column_stack([found.field(c).to_numpy()[first] for c in BY_STATE])
-    return Model(model.start, model.moves, np.concatenate([model.chances, chances])), symbols, words
+def stretches(begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The beginnings of the stretches of texts, the end of the last, and which begin a text."""
+    lengths = np.diff(begins)
+    n = -(-lengths // STRETCH)
+    within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return np.append(np.repeat(begins[:-1], n) + within * STRETCH, begins[-1]).astype(np.int64), within == 0
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,7 +179,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequent(counts: DataFrame) -> Words:
-    """The words above the lowest count that at most ``MOST_SENT`` words reach."""
+    """The words above the lowest count that at most ``MOST_SENT`` words reach. Those without a symbol of
+    their own are rare until their class is known."""
     by_count = sorted(((r.n, r.words) for r in counts.groupBy("n").agg(F.count("*").alias("words")).collect()), reverse=True)
     least, words = by_count[0][0] + 1, 0
     for n, more in by_count:
@@ -207,102 +189,175 @@ def _frequent(counts: DataFrame) -> Words:
         least, words = n, words + more
     table = counts.where((F.col("n") >= F.lit(least)) | (F.col("word") == int(END))).select("word", "n").toArrow()
     hashes, n = table.column("word").to_numpy().view(U64), table.column("n").to_numpy()
-    order = np.lexsort((hashes, -n, hashes != END))
-    order = order[(n[order] >= LEAST_COUNT) | (hashes[order] == END)]
-    symbols = np.zeros(len(hashes), np.uint32)
+    order = np.lexsort((hashes, -n, hashes != END))[: OWN_SYMBOLS + 1]
+    symbols = np.full(len(hashes), RARE_SYMBOL, np.uint16)
     symbols[order] = np.arange(END_SYMBOL, END_SYMBOL + len(order))
     by_hash = np.argsort(hashes)
     return Words(hashes[by_hash], n[by_hash], symbols[by_hash], least)
 
 
-def _encode(words: Words, id_col: str):
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Texts, the hashes of their words and ends, and where each text begins in them."""
+    for batch in batches:
+        for part, data, offsets in chunks(batch, "text"):
+            starts, ends, first = word_bounds(data, offsets)
+            with np.errstate(over="ignore"):
+                yield part, np.insert(word_hashes(data, starts, ends), first[1:], END), first + np.arange(len(first))
+
+
+def _encode(words: Words, class_weights: np.ndarray, id_col: str):
     logs = np.log10(words.counts + 1.0)
-    own = words.symbols != RARE_SYMBOL
+    # The chance of a word within its class, one for a word with a symbol of its own.
+    inner = np.where(_has_class(words.symbols), logs - np.log10(class_weights[words.symbols]), 0.0)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            for part, data, offsets in chunks(batch, "text"):
-                starts, ends, first = word_bounds(data, offsets)
-                with np.errstate(over="ignore"):
-                    hashes = np.insert(word_hashes(data, starts, ends), first[1:], END)
-                begins = first + np.arange(len(first))
-                at, known = words.find(hashes)
-
-                def per_text(values: np.ndarray, begins: np.ndarray = begins) -> np.ndarray:
-                    return np.add.reduceat(values, begins[:-1])
-
-                lost = np.concatenate([[0], np.cumsum(~known)])[begins].astype(np.int32)
-                symbols, n = np.where(known, words.symbols[at], OTHER_SYMBOL).astype(np.uint32), part.num_rows
-                yield pa.record_batch(
-                    {
-                        id_col: part.column(id_col),
-                        "held_out": part.column("held_out"),
-                        "row": pa.array(np.arange(row, row + n)),
-                        "n_tokens": pa.array(np.diff(begins)),
-                        "n_known": pa.array(per_text(known.astype(np.int64))),
-                        "logs": pa.array(per_text(np.where(known, logs[at], 0))),
-                        "rare": pa.array(per_text((~(known & own[at])).astype(np.int64))),
-                        "rare_logs": pa.array(per_text(np.where(known & ~own[at], logs[at], 0))),
-                        "others": pa.ListArray.from_arrays(lost, pa.array(hashes[~known].view(np.int64))),
-                        "symbols": pa.array([symbols[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:])], pa.binary()),
-                    }
-                )
-                row += n
+        for part, hashes, begins in _tokens(batches):
+            at, known = words.find(hashes)
+
+            def per_text(values: np.ndarray, begins: np.ndarray = begins) -> np.ndarray:
+                return np.add.reduceat(values, begins[:-1])
+
+            lost = np.concatenate([[0], np.cumsum(~known)])[begins].astype(np.int32)
+            symbols, n = np.where(known, words.symbols[at], RARE_SYMBOL).astype(np.uint16), part.num_rows
+            places = np.flatnonzero(~known) - np.repeat(begins[:-1], np.diff(lost))
+            others = pa.StructArray.from_arrays([pa.array(places.astype(np.int32)), pa.array(hashes[~known].view(np.int64))], ["at", "word"])
+            yield pa.record_batch(
+                {
+                    id_col: part.column(id_col),
+                    "held_out": part.column("held_out"),
+                    "row": pa.array(np.arange(row, row + n)),
+                    "n_tokens": pa.array(np.diff(begins)),
+                    "n_known": pa.array(per_text((known & (words.counts[at] > 0)).astype(np.int64))),
+                    "logs": pa.array(per_text(np.where(known, logs[at], 0))),
+                    "inner": pa.array(per_text(np.where(known, inner[at], 0))),
+                    "others": pa.ListArray.from_arrays(lost, others),
+                    "symbols": pa.array([symbols[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:])], pa.binary()),
+                }
+            )
+            row += n
 
     return run
 
 
-def _sweep(encoded: DataFrame, model: Model, corpus: np.ndarray, joined: DataFrame | None, all_weight: float) -> tuple[Model, DataFrame | None]:
-    """One step of Baum-Welch over all rows: the next model, and the next chances of the joined words."""
-    states, sent = len(model.start), len(model.chances)
+def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows that hold about ``TOKENS_AT_ONCE`` symbols, the symbols, and where each row begins."""
+    for batch in batches:
+        sizes = np.concatenate([[0], np.cumsum(batch.column("n_tokens").to_numpy())])
+        start = 0
+        while start < batch.num_rows:
+            end = max(start + 1, int(np.searchsorted(sizes, sizes[start] + TOKENS_AT_ONCE, "right")) - 1)
+            part, begins = batch.slice(start, end - start), sizes[start : end + 1] - sizes[start]
+            symbols = np.frombuffer(b"".join(part.column("symbols").to_pylist()), np.uint16).astype(np.int64)
+            joined = part.column("joined")
+            found = joined.flatten()
+            row = np.repeat(np.arange(part.num_rows), np.diff(joined.offsets.to_numpy()) if not joined.null_count else [len(x) if x.is_valid else 0 for x in joined])
+            symbols[begins[row] + found.field("at").to_numpy()] = found.field("symbol").to_numpy()
+            yield part, symbols, begins
+            start = end
+
+
+def _has_class(symbols: np.ndarray) -> np.ndarray:
+    return (symbols == RARE_SYMBOL) | (symbols >= FIRST_CLASS)
+
+
+def _sums(is_word: bool, items: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(np.full(len(items), is_word)), pa.array(items), *(pa.array(c, pa.float32()) for c in counts.T.astype(np.float32))], ["is_word", "item", *BY_STATE])
+
+
+class _Total:
+    """Expected counts of a task: of each symbol by state, and below them moves and starts."""
+
+    def __init__(self) -> None:
+        self.counts = np.zeros((SYMBOLS + STATES + 1, STATES))
+
+    def add(self, model: Model, symbols: np.ndarray, begins: np.ndarray) -> np.ndarray:
+        cuts, at_start = stretches(begins)
+        start, moves, share = state_shares(model, symbols, cuts, at_start)
+        self.counts[:SYMBOLS] += by_symbol(symbols, share, SYMBOLS)
+        self.counts[SYMBOLS:] += np.concatenate([moves, start[None]])
+        return share
+
+    def rows(self) -> pa.RecordBatch:
+        items = np.flatnonzero(self.counts.any(axis=1))
+        return _sums(False, items, self.counts[items])
+
+
+SUMS = "is_word boolean, item long, " + ", ".join(f"{c} float" for c in BY_STATE)
 
-    def counts_of(items: np.ndarray, is_word: bool, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(np.full(len(items), is_word)), pa.array(items), *(pa.array(c) for c in counts.T.copy())], ["is_word", "item", *BY_STATE])
+
+def _first_sweep(words: Words, model: Model):
+    """Baum-Welch from the texts themselves, and how often each word without a symbol stands in each state."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((sent + states + 1, states))
-        for part, symbols, begins in _sequences(batches):
-            whole, symbols, words = _add_joined(model, part, symbols, begins)
-            start, moves, emitted = expected_counts(whole, symbols, stretches(symbols, begins))
-            total[:sent] += emitted[:sent]
-            total[sent:] += np.concatenate([moves, start[None]])
-            if len(words):
-                yield counts_of(words, True, emitted[sent:])
-        rows = np.flatnonzero(total.any(axis=1))
-        yield counts_of(rows, False, total[rows])
-
-    sums = _with_joined(encoded, joined, ["n_tokens", "symbols"]).mapInArrow(run, "is_word boolean, item long, " + ", ".join(f"{c} double" for c in BY_STATE))
-    sums = sums.groupBy("is_word", "item").agg(*(F.sum(c).alias(c) for c in BY_STATE))
-    joined_counts: np.ndarray | float = 0.0
-    if joined is not None:
-        sums = staged(sums, "language_model")
-        # The states' counts of a word add up to its count in the corpus.
-        weight = sum((F.col(c) for c in BY_STATE), F.lit(1.0)) / all_weight
-        words = sums.where("is_word").select(F.col("item").alias("word"), *((F.col(c) + PRIOR_TOKENS * weight).alias(c) for c in BY_STATE))
-        joined_counts = np.array(words.agg(*(F.coalesce(F.sum(c), F.lit(0.0)) for c in BY_STATE)).first())
+        total, held, size = _Total(), [], 0
+
+        def states_of_words() -> pa.RecordBatch:
+            keys, inverse = np.unique(np.concatenate([h for h, _ in held]), return_inverse=True)
+            counts = np.bincount(inverse * STATES + np.concatenate([s for _, s in held]), minlength=len(keys) * STATES)
+            return _sums(True, keys.view(np.int64), counts.reshape(-1, STATES))
+
+        for _, hashes, begins in _tokens(batches):
+            at, known = words.find(hashes)
+            symbols = np.where(known, words.symbols[at], RARE_SYMBOL).astype(np.int64)
+            share = total.add(model, symbols, begins)
+            # What is known to be seen once stays rare.
+            wanted = (symbols == RARE_SYMBOL) & (~known | (words.counts[at] > 1))
+            held.append((hashes[wanted], share[wanted].argmax(axis=1)))
+            size += len(held[-1][0])
+            if size > 4 * TOKENS_AT_ONCE:
+                yield states_of_words()
+                held, size = [], 0
+        if size:
+            yield states_of_words()
+        yield total.rows()
+
+    return run
+
+
+def _next_sweep(model: Model):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = _Total()
+        for _, symbols, begins in _sequences(batches):
+            total.add(model, symbols, begins)
+        yield total.rows()
+
+    return run
+
+
+def _collected(sums: DataFrame) -> np.ndarray:
     found = sums.where("not is_word").toArrow()
-    total = np.zeros((sent + states + 1, states))
+    total = np.zeros((SYMBOLS + STATES + 1, STATES))
     total[found.column("item").to_numpy()] = np.column_stack([found.column(c).to_numpy() for c in BY_STATE])
-    emitted = total[:sent]
-    if joined is not None:
-        by_state = emitted.sum(axis=0) + PRIOR_TOKENS * corpus.sum() + joined_counts
-        joined = words.select("word", *((F.col(c) / float(by_state[k])).alias(c) for k, c in enumerate(BY_STATE)))
-    return Model.from_counts(total[-1], total[sent:-1], emitted, corpus, joined_counts), joined
-
-
-def _first_model(sample: list[bytes], corpus: np.ndarray) -> Model:
-    """A model fitted to a few texts from random values, to start the training from."""
-    symbols = np.frombuffer(b"".join(sample), np.uint32)
-    symbols = np.where(symbols == OTHER_SYMBOL, RARE_SYMBOL, symbols).astype(np.int64)
-    begins = stretches(symbols, np.concatenate([[0], np.cumsum([len(s) // 4 for s in sample])]).astype(np.int64))
+    return total
+
+
+def _first_model(texts: list[str | None], words: Words, corpus: np.ndarray) -> Model:
+    """A model fitted to the beginnings of a few texts from random values, to start the training from."""
     rng = np.random.default_rng(13)
     model = Model.from_counts(np.zeros(STATES), 50 * np.eye(STATES), corpus[:, None] * rng.gamma(1.0, 1000.0, (len(corpus), STATES)), corpus)
-    for _ in range(START_SWEEPS if len(symbols) else 0):
-        model = Model.from_counts(*expected_counts(model, symbols, begins), corpus)
+    tokens = list(_tokens(iter([pa.record_batch([pa.array(texts, pa.string())], ["text"])]))) if texts else []
+    if tokens:
+        at, known = words.find(np.concatenate([h for _, h, _ in tokens]))
+        symbols = np.where(known, words.symbols[at], RARE_SYMBOL).astype(np.int64)
+        begins = np.concatenate([[0], np.cumsum(np.concatenate([np.diff(b) for _, _, b in tokens]))])
+        for _ in range(START_SWEEPS):
+            start, moves, share = state_shares(model, symbols, *stretches(begins))
+            model = Model.from_counts(start, moves, by_symbol(symbols, share, SYMBOLS), corpus)
     return model
 
 
+def _lexicon(counts: DataFrame, sums: DataFrame, own: DataFrame) -> DataFrame:
+    """``word``, ``n``, ``symbol`` and counts by state of all words without a symbol of their own."""
+    ranked = F.array_sort(F.array(*(F.struct((-F.col(c)).alias("less"), F.lit(k).alias("state")) for k, c in enumerate(BY_STATE))))
+    share = F.least(F.floor(-ranked[0]["less"] / sum((F.col(c) for c in BY_STATE), F.lit(0.0)) * SHARE_STEPS), F.lit(SHARE_STEPS - 1))
+    symbol = FIRST_CLASS + (ranked[0]["state"] * STATES + ranked[1]["state"]) * SHARE_STEPS + share
+    seen = sums.where("is_word").withColumnRenamed("item", "word")
+    words = counts.join(own, "word", "left_anti").join(seen.select("word", symbol.alias("of_states"), *BY_STATE), "word", "left")
+    chosen = F.when(F.col("n") > 1, F.col("of_states")).otherwise(F.lit(RARE_SYMBOL))
+    return words.select("word", "n", F.coalesce(chosen, F.lit(RARE_SYMBOL)).cast("int").alias("symbol"), *BY_STATE)
+
+
 def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per row: ``id_col``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` and ``score``.
@@ -310,64 +365,99 @@ def score_texts(docs: DataFrame, held_out: Column, id_col: str = "doc_id", text_
     The model learns from the rows for which ``held_out``, a condition on ``id_col``, is not true.
     ``score`` is the log10 of the model's chance of the whole text and its end, and ``base_score``
     that of independent words with one added to each count. A null text counts as empty: it has its
-    end token alone. With no row to
-    learn from, ``score`` takes the end and any other token as equally likely.
+    end token alone. With no row to learn from, no token is known and ``score`` takes the end and any
+    other token as equally likely.
     """
+    spark = docs.sparkSession
     out_of_training = F.coalesce(held_out, F.lit(False))
     rows = docs.select(id_col, out_of_training.alias("held_out"), F.col(text_col).cast("string").alias("text"))
-    counts = rows.where("not held_out").select("text").mapInArrow(_count_words, "word long, n long")
+    training = rows.where("not held_out")
+    counts = training.select("text").mapInArrow(_count_words, "word long, n long")
     counts = staged(counts.groupBy("word").agg(F.sum("n").alias("n")), "language_model")
     sizes = counts.agg(F.sum("n"), F.count("*")).first()
     tokens, kinds = sizes[0] or 0, sizes[1]
-    words = _frequent(counts) if kinds else Words(np.array([END]), np.array([0]), np.array([END_SYMBOL], np.uint32))
-
-    id_type = docs.schema[id_col].dataType.simpleString()
-    schema = f"`{id_col}` {id_type}, held_out boolean, row long, n_tokens long, n_known long, logs double, rare long, rare_logs double, others array<long>, symbols binary"
-    encoded = staged(rows.mapInArrow(_encode(words, id_col), schema), "language_model")
+    words = _frequent(counts) if kinds else Words(np.array([END]), np.array([0]), np.array([END_SYMBOL], np.uint16))
 
-    own = words.symbols != RARE_SYMBOL
-    weights = np.zeros(int(words.symbols.max()) + 1)
-    weights[words.symbols[own]] = words.counts[own] + 1.0
+    # The weights of all words, and one for all that were never seen.
     all_weight = float(tokens + kinds + 1)
-    rare_weight = weights[RARE_SYMBOL] = max(all_weight - weights.sum(), 1.0)
-    training = encoded.where("not held_out")
-    sample = [bytes(r.symbols) for r in training.orderBy(F.xxhash64("row")).limit(START_TEXTS).select("symbols").collect()]
-    model = _first_model(sample, weights / weights.sum())
-    joined = None
-    if words.least > LEAST_COUNT:
-        # Words that were not sent start with their shares of the chances of the rare words' symbol.
-        joined = counts.where((F.col("n") >= LEAST_COUNT) & (F.col("n") < words.least) & (F.col("word") != int(END)))
-        joined_weight = joined.agg(F.sum(F.col("n") + 1)).first()[0] or 0
-        joined = joined.select("word", *(((F.col("n") + 1) * float(model.chances[RARE_SYMBOL, k] / rare_weight)).alias(c) for k, c in enumerate(BY_STATE)))
-        model.chances[RARE_SYMBOL] *= (rare_weight - joined_weight) / rare_weight
-        rare_weight = weights[RARE_SYMBOL] = rare_weight - joined_weight
-        corpus = weights / all_weight
-    else:
-        corpus = weights / weights.sum()
-    for _ in range(SWEEPS if sample else 0):
-        model, joined = _sweep(training, model, corpus, joined, all_weight)
+    own = ~_has_class(words.symbols)
+    weights = np.zeros(SYMBOLS)
+    weights[words.symbols[own]] = words.counts[own] + 1.0
+    weights[RARE_SYMBOL] = max(all_weight - weights.sum(), 1.0)
+    sample = training.orderBy(F.xxhash64(id_col), F.xxhash64("text")).limit(START_TEXTS).select(F.substring("text", 1, START_CHARS)).collect() if kinds else []
+    model = _first_model([r[0] for r in sample], words, weights / weights.sum())
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, symbols, begins in _sequences(batches):
-            whole, symbols, _ = _add_joined(model, part, symbols, begins)
-            likelihood = pa.array(log_likelihood(whole, symbols, begins) / np.log(10))
-            yield pa.record_batch({c: part.column(c) for c in plain} | {"likelihood": likelihood})
-
-    plain = [id_col, "held_out", "row", "n_tokens", "n_known", "logs", "rare", "rare_logs"]
-    scored = _with_joined(encoded, joined, [*plain, "symbols"]).mapInArrow(score, schema.split(", others")[0] + ", likelihood double")
-    others = encoded.select("row", F.explode("others").alias("word")).join(counts, "word", "left")
-    logs, own_symbol = F.log10(F.coalesce("n", F.lit(0)) + 1), F.coalesce(F.col("n") >= LEAST_COUNT, F.lit(False))
+    lexicon = None
+    if kinds:
+        sums = training.select("text").mapInArrow(_first_sweep(words, model), SUMS).groupBy("is_word", "item").agg(*(F.sum(c).alias(c) for c in BY_STATE))
+        sums = staged(sums, "language_model")
+        own_words = spark.createDataFrame(pa.table({"word": words.hashes[own].view(np.int64)}))
+        lexicon = staged(_lexicon(counts, sums, F.broadcast(own_words)), "language_model")
+        classes = lexicon.groupBy("symbol").agg(F.sum(F.col("n") + 1).alias("weight"), *(F.sum(F.coalesce(c, F.lit(0.0))).alias(c) for c in BY_STATE)).collect()
+        total = _collected(sums)
+        rare = total[RARE_SYMBOL].copy()
+        weights[RARE_SYMBOL] = 1.0
+        for r in classes:
+            weights[r.symbol] += r.weight
+            if r.symbol != RARE_SYMBOL:
+                total[r.symbol] = [r[c] for c in BY_STATE]
+                rare -= total[r.symbol]
+        # What the classes do not have was seen once; states that lose all of it by rounding keep a little.
+        total[RARE_SYMBOL] = np.maximum(rare, 0)
+        model = Model.from_counts(total[-1], total[SYMBOLS:-1], total[:SYMBOLS], weights / all_weight)
+        sent = lexicon.where(F.col("n") >= words.least).select("word", "symbol").toArrow()
+        at, _ = words.find(sent.column("word").to_numpy().view(U64))
+        words.symbols[at] = sent.column("symbol").to_numpy()
+
+    id_type = docs.schema[id_col].dataType.simpleString()
+    plain = f"`{id_col}` {id_type}, held_out boolean, row long, n_tokens long, n_known long, logs double, inner double"
+    encoded = rows.mapInArrow(_encode(words, np.maximum(weights, 1.0), id_col), plain + ", others array<struct<at: int, word: bigint>>, symbols binary")
+    encoded = staged(encoded, "language_model", "zstd")
+    others = encoded.select("row", F.inline("others"))
+    if lexicon is None:
+        others = others.withColumns({"n": F.lit(None).cast("bigint"), "symbol": F.lit(None).cast("int")})
+    else:
+        others = others.join(lexicon.where(F.col("n") < words.least).select("word", "n", "symbol"), "word", "left")
+    symbol, log = F.coalesce("symbol", F.lit(RARE_SYMBOL)), F.log10(F.coalesce("n", F.lit(0)) + 1)
+    class_logs = F.array(*(F.lit(float(x)) for x in np.log10(np.maximum(weights[FIRST_CLASS:], 1.0))))
+    class_log = F.when(symbol == RARE_SYMBOL, float(np.log10(weights[RARE_SYMBOL]))).otherwise(F.get(class_logs, symbol - FIRST_CLASS))
     others = others.groupBy("row").agg(
-        F.count("n").alias("more_known"), F.sum(logs).alias("more_logs"), F.count_if(own_symbol).alias("joined"), F.sum(F.when(own_symbol, 0.0).otherwise(logs)).alias("more_rare_logs")
+        F.count("n").alias("more_known"),
+        F.sum(log).alias("more_logs"),
+        F.sum(log - class_log).alias("more_inner"),
+        F.collect_list(F.when(symbol != RARE_SYMBOL, F.struct("at", symbol.alias("symbol")))).alias("joined"),
     )
-    more_logs, more_rare_logs = F.coalesce("more_logs", F.lit(0.0)), F.coalesce("more_rare_logs", F.lit(0.0))
-    rare = F.col("rare") - F.coalesce("joined", F.lit(0))
-    return scored.join(others, "row", "left").select(
+    nothing = F.lit(0.0)
+    encoded = encoded.drop("others").join(others, "row", "left").select(
         id_col,
         "held_out",
         "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+        (F.col("logs") + F.coalesce("more_logs", nothing)).alias("logs"),
+        (F.col("inner") + F.coalesce("more_inner", nothing)).alias("inner"),
+        F.coalesce("joined", F.array().cast("array<struct<at: int, symbol: int>>")).alias("joined"),
+        "symbols",
+    )
+    encoded = staged(encoded, "language_model", "zstd")
+
+    for _ in range(SWEEPS if kinds else 0):
+        sums = encoded.where("not held_out").select("n_tokens", "joined", "symbols").mapInArrow(_next_sweep(model), SUMS)
+        total = _collected(sums.groupBy("is_word", "item").agg(*(F.sum(c).alias(c) for c in BY_STATE)))
+        model = Model.from_counts(total[-1], total[SYMBOLS:-1], total[:SYMBOLS], weights / all_weight)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, symbols, begins in _sequences(batches):
+            likelihood = pa.array(log_likelihood(model, symbols, begins) / np.log(10))
+            yield pa.record_batch({c: part.column(c) for c in kept} | {"likelihood": likelihood})
+
+    kept = [id_col, "held_out", "n_tokens", "n_known", "logs", "inner"]
+    scored = encoded.mapInArrow(score, plain.replace(" row long,", "") + ", likelihood double")
+    return scored.select(
+        id_col,
+        "held_out",
+        "n_tokens",
+        "n_known",
         F.lit(tokens).cast("bigint").alias("train_tokens"),
-        (F.col("logs") + more_logs - F.col("n_tokens") * float(np.log10(all_weight))).alias("base_score"),
-        (F.col("likelihood") + F.col("rare_logs") + more_rare_logs - rare * float(np.log10(rare_weight))).alias("score"),
+        (F.col("logs") - F.col("n_tokens") * float(np.log10(all_weight))).alias("base_score"),
+        (F.col("likelihood") + F.col("inner")).alias("score"),
     )

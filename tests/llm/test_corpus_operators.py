@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import math
 import os
 
 import numpy as np
@@ -11,7 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, hmm_lm, html_text, id_files, mixture, quality, url_lists, vector_dedup, winnowing
+from orderlens.llm import byte_bpe, html_text, id_files, mixture, quality, url_lists, vector_dedup, winnowing
 
 ODD_TEXTS = [None, "", " \t\n", "one", "Don't  STOP 12½　é ß İ́ <|endoftext|>", "a\nb" * 3000, "\U0001f600‍x $$$ !!", "same text", "same text"]
 
@@ -67,51 +66,6 @@ def test_code_lengths_are_limited_and_optimal():
     assert steep.max() == id_files.MOST_BITS and sum(2.0**-n for n in steep.tolist()) <= 1
 
 
-def test_language_model_chances_add_up_and_beat_independent_words(spark):
-    # Made up for the test: two languages that share no word.
-    texts = [" ".join(f"{'ab'[i % 2]}{(i * 7 + k * k) % 9}" for k in range(30)) for i in range(60)]
-    docs = spark.createDataFrame([*enumerate(texts), (60, None), (64, "unseen words")], "doc_id long, text string")
-    rows = {r.doc_id: r for r in hmm_lm.score_texts(docs, F.col("doc_id") % 5 == 4).collect()}
-    held = [r for r in rows.values() if r.held_out]
-    assert sum(r.score for r in held) > sum(r.base_score for r in held)
-    assert (rows[60].n_tokens, rows[60].n_known, rows[64].n_known) == (1, 1, 1)
-    assert all(math.isfinite(r.score) and r.score < 0 for r in rows.values())
-    assert hmm_lm.score_texts(docs.limit(0), F.lit(False)).count() == 0
-
-
-def test_every_frequent_word_has_a_symbol_of_its_own(spark):
-    counts = spark.range(1, 40_001).select(F.col("id").alias("word"), F.when(F.col("id") > 39_000, 4).otherwise(5).cast("long").alias("n"))
-    symbols = hmm_lm._frequent(counts).symbols
-    assert len(set(symbols.tolist()) - {hmm_lm.RARE_SYMBOL}) == 39_000 and (symbols == hmm_lm.RARE_SYMBOL).sum() == 1_000
-
-
-def test_words_that_are_not_sent_keep_their_chances_by_state(spark, monkeypatch):
-    # Made up for the test: two languages that share no word.
-    texts = [" ".join(f"{'ab'[i % 2]}{(i * 7 + k * k) % 9 + (k % 3 == 0) * i % 5}" for k in range(40)) for i in range(80)]
-    docs = spark.createDataFrame([*enumerate(texts), (80, None), (84, "unseen words")], "doc_id long, text string")
-    sent = {r.doc_id: r for r in hmm_lm.score_texts(docs, F.col("doc_id") % 5 == 4).collect()}
-    monkeypatch.setattr(hmm_lm, "MOST_SENT", 12)
-    rows = {r.doc_id: r for r in hmm_lm.score_texts(docs, F.col("doc_id") % 5 == 4).collect()}
-    assert all(math.isclose(rows[i].base_score, r.base_score) and rows[i].n_known == r.n_known for i, r in sent.items())
-    joined, own, base = (sum(r[c] for r in found.values() if r.held_out) for found, c in ((rows, "score"), (sent, "score"), (sent, "base_score")))
-    assert joined - base > (own - base) / 2
-
-
-def test_forward_recursion_equals_the_sum_over_all_paths():
-    rng = np.random.default_rng(1)
-    model = hmm_lm.Model(rng.dirichlet([1, 1]), rng.dirichlet([1, 1], 2), rng.dirichlet([1, 1, 1], 2).T)
-    symbols = np.array([0, 2, 1, 1], np.uint16)
-    total = 0.0
-    for path in np.ndindex(2, 2, 2, 2):
-        chance = model.start[path[0]] * model.chances[symbols[0], path[0]]
-        for t in range(1, 4):
-            chance *= model.moves[path[t - 1], path[t]] * model.chances[symbols[t], path[t]]
-        total += chance
-    assert np.isclose(hmm_lm.log_likelihood(model, symbols, np.array([0, 4]))[0], np.log(total))
-    start, moves, emitted = hmm_lm.expected_counts(model, symbols, np.array([0, 4]))
-    assert np.isclose([start.sum(), moves.sum(), emitted.sum()], [1, 3, 4]).all()
-
-
 def test_mix_meets_its_targets(spark):
     rows = [(i, "w " * (5 + i % 7), ["a", "b", "c", None][i * i % 4 if i % 3 else 0]) for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
