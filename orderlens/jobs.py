@@ -21,10 +21,10 @@ from orderlens.functions.parsing import (
     parse_order_date_strict,
     parse_order_date_text_month,
 )
-from orderlens.operators import batches, dates, kpis, orders, outliers, profiling, rules
+from orderlens.operators import baskets, batches, customers, dates, kpis, orders, outliers, prices, profiling, revenue_days, rules
 from orderlens.operators import categories as cat
 from orderlens.operators.dedup import dedup_by_key as _dedup
-from orderlens.plans import cleaning, merge, quality
+from orderlens.plans import cleaning, merge, quality, sales_report
 from orderlens.plans.repair_log import repair_log as _repair_log
 from orderlens.sources import raw as src
 from orderlens.sources import sinks
@@ -69,10 +69,14 @@ def _clean_folder(spark: SparkSession, tables_dir: str, documented: bool = False
     return session.durable_path(spark, name, tables_dir, files_fingerprint(spark, inputs), cleaning.rules_version())
 
 
-def clean_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The written clean table over all files landed so far; built if no application has done so."""
+def clean_table(spark: SparkSession, tables_dir: str, documented: bool = False) -> DataFrame:
+    """The written clean table over all files landed so far; built if no application has done so.
+
+    With ``documented`` it is the one whose date rule accepts every documented numeric format.
+    """
+    folder = _clean_folder(spark, tables_dir, documented)
     with session.passing_tables(spark):
-        return build_once(spark, _clean_folder(spark, tables_dir), lambda: _clean_lazy(spark, tables_dir))
+        return build_once(spark, folder, lambda: _clean_lazy(spark, tables_dir, documented))
 
 
 # Ingest, validation, cleaning and export ---------------------------------------------------------
@@ -173,6 +177,54 @@ def resolve_ambiguous_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dates.resolve_ambiguous_dates(raw_lines(spark, tables_dir), manifest(spark, tables_dir))
 
 
+# Prices, customers and baskets over time ---------------------------------------------------------
+
+
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's price over time, as validity intervals."""
+    return prices.product_price_history(clean_table(spark, tables_dir, documented=True))
+
+
+def estimate_missing_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What lines without a usable price are worth at their product's price in force on their date."""
+    clean = clean_table(spark, tables_dir, documented=True)
+    return prices.estimate_missing_prices(clean, prices.product_price_history(clean))
+
+
+def customers_by_month_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct customers of every range of months, from one stored summary per month."""
+    inputs = files_fingerprint(spark, [src.table_path(tables_dir, "order_lines_raw")])
+    folder = session.durable_path(spark, "monthly_customers", tables_dir, inputs, cleaning.rules_version(customers))
+    clean = clean_table(spark, tables_dir, documented=True)
+    return customers.customers_by_month_range(build_once(spark, folder, lambda: customers.monthly_customer_sketches(clean)))
+
+
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of the customers won in each month who buy again in each later month."""
+    return customers.customer_retention(clean_table(spark, tables_dir, documented=True))
+
+
+def match_customer_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers recorded under several spellings, each with one main name."""
+    return customers.match_customer_spellings(clean_table(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that meet in orders, and how much more often than by chance."""
+    return baskets.products_bought_together(clean_table(spark, tables_dir, documented=True))
+
+
+def unusual_revenue_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days with far more or less revenue than their weekday usually brings."""
+    return revenue_days.unusual_revenue_days(clean_table(spark, tables_dir, documented=True))
+
+
+def refresh_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored monthly sales report, with the export files that it does not hold yet added."""
+    state = session.durable_path(spark, "refresh_sales_report", tables_dir, cleaning.rules_version(sales_report))
+    return sales_report.refresh_sales_report(raw_lines(spark, tables_dir), state)
+
+
 # Streams over the landed lines -------------------------------------------------------------------
 
 
@@ -206,6 +258,12 @@ def stream_status_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streams.run_status_share(spark, _landing(tables_dir), state)
 
 
+def stream_weekly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per order week as files land, with lines that came long after the week apart."""
+    state = session.durable_path(spark, "stream_weekly_revenue", tables_dir, cleaning.rules_version(streams))
+    return streams.run_weekly_revenue(spark, _landing(tables_dir), manifest(spark, tables_dir), state)
+
+
 # Dedup, field parsing and the repair rules -------------------------------------------------------
 
 

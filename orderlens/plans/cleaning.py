@@ -45,9 +45,10 @@ CLEAN_COLUMNS = [
 ]
 
 
-def rules_version() -> str:
-    """A digest of the code that decides the values of the clean table, to tell tables built by other rules."""
-    modules = [sys.modules[__name__], cat, dedup, measures, parsing, rules]
+def rules_version(*also) -> str:
+    """A digest of the code that decides the values of the clean table, and of the modules ``also``, to
+    tell tables built by other rules."""
+    modules = [sys.modules[__name__], cat, dedup, measures, parsing, rules, *also]
     return hashlib.sha1("".join(inspect.getsource(m) for m in modules).encode()).hexdigest()[:16]
 
 

@@ -1,4 +1,4 @@
-"""The continuous jobs: ingest, quarantine, first line per id, duplicate ids and the status mix.
+"""The continuous jobs: ingest, quarantine, first line per id, duplicate ids, the status mix and weekly revenue.
 
 Each ``*_stream`` function is the streaming plan (a streaming DataFrame); each ``run_*`` function
 runs it from the landing path until caught up and returns the current result as a batch
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.dedup import integer_id
 from orderlens.operators.rules import apply_rules, normalize_fields, parse_fields, parse_price_text, parse_quantity_text
-from orderlens.functions.measures import pct, grand
+from orderlens.functions.measures import grand, is_valid_sale, pct
 from orderlens.functions.parsing import parse_order_date_documented
+from orderlens.session import staged
 from orderlens.sources.raw import EXPORT_FIELDS, ORDER_FIELDS
+from orderlens.sources.tables import write_version
 from orderlens.streaming.landing import (
     changelog_writer,
     landed_lines_stream,
@@ -25,6 +27,8 @@ from orderlens.streaming.landing import (
 )
 
 FIRST = "first"
+# Days after a week's end within which its lines are expected.
+LATE_DAYS = 30
 
 
 def _paths(state_dir: str) -> tuple[str, str]:
@@ -172,3 +176,48 @@ def run_status_share(
     run_until_caught_up(plan, checkpoint, output)
     folded = latest_per_key(read_changelog(spark, output, plan.schema), "id", FIRST, F.min)
     return status_mix(folded.select(F.col(f"{FIRST}.status").alias("status")))
+
+
+# Weekly revenue ----------------------------------------------------------------------------------
+
+
+def first_sales_stream(lines: DataFrame) -> DataFrame:
+    """Per integer id, date, status and total of its first line in source order."""
+    repaired = apply_rules(parse_fields(normalize_fields(integer_id(lines)), parse_order_date_documented))
+    return repaired.groupBy("id").agg(F.min(F.struct(*ORDER_FIELDS, "order_date", "status", "total")).alias(FIRST))
+
+
+def judged_sales(first_sales: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The valid sales with ``week_start``, their week's Monday, and ``late``.
+
+    A line is late if its file was exported more than ``LATE_DAYS`` days after its week's Sunday. That
+    is decided by the manifest, not by when the stream meets the file, so that neither the order in
+    which files land nor a restart moves a line. Lines of files without a manifest row are on time.
+    """
+    exports = manifest.groupBy("batch_id").agg(F.min("exported_at").cast("date").alias("exported"))
+    sales = first_sales.select("id", f"{FIRST}.*").where(is_valid_sale(F.col("status"))).join(exports, "batch_id", "left")
+    week = F.date_trunc("week", "order_date").cast("date")
+    late = F.coalesce(F.date_diff("exported", week) > LATE_DAYS + 6, F.lit(False))
+    return sales.select("id", "batch_id", "line_no", "order_date", "total", week.alias("week_start"), late.alias("late"))
+
+
+def run_weekly_revenue(
+    spark: SparkSession, landing: str, manifest: DataFrame, state_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Revenue per order week over every file landed so far, late lines apart.
+
+    The late lines themselves go to a table of their own, ``late_lines`` beside the output, as a new
+    version with each run.
+    """
+    checkpoint, output = _paths(state_dir)
+    plan = first_sales_stream(landed_lines_stream(spark, landing, max_files_per_trigger))
+    run_until_caught_up(plan, checkpoint, output)
+    folded = latest_per_key(read_changelog(spark, output, plan.schema), "id", FIRST, F.min)
+    sales = staged(judged_sales(folded, manifest), "weekly_sales")
+    write_version(sales.where("late").drop("late"), f"{state_dir.rstrip('/')}/late_lines")
+
+    def figures(name: str, counts: Column) -> list[Column]:
+        revenue = F.coalesce(F.sum(F.when(counts, F.col("total"))), F.lit(0)).cast("decimal(38,4)")
+        return [F.count_if(counts).alias(f"{name}_lines"), revenue.alias(f"{name}_revenue")]
+
+    return sales.groupBy("week_start").agg(*figures("on_time", ~F.col("late")), *figures("late", F.col("late")))
