@@ -17,6 +17,7 @@ import html
 import re
 from collections.abc import Iterator
 from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,9 +51,82 @@ BLOCKS = frozenset(
     " section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-RAW_TEXT = r"<(script|style|template|noscript|textarea|title|iframe)\b[^>]*>.*?</\1\s*>"
-PARTS = re.compile(rf"<!--.*?(?:-->|\Z)|{RAW_TEXT}|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# Elements whose content is text up to their closing tag, whatever it looks like.
+RAW = frozenset("script style template noscript textarea title iframe xmp noembed noframes".split())
+# Names of parts that hold what readers wrote.
+COMMENTS = re.compile(
+    r"(?:(?:post|article|page|entry|blog|story|user|reader|visitor|fb|disqus|wp)-?)?comments?"
+    r"(?:-?(?:section|area|list|thread|wrap|wrapper|container|holder|box|block|body|content|text|form|item|feed|widget))?"
+)
+TAG = re.compile(r"(/?)([a-zA-Z][^\s/>]*)")
+# In a tag, a quote only opens a value right after an equals sign; other values end at white space.
+VALUE_OR_END = re.compile(r"=\s*(?:([\"'])|[^\s>]*)|>")
+ATTRIBUTE = re.compile(r"([^\s=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S*)))?")
+
+
+class Part(NamedTuple):
+    """A piece of a page: a tag with its lower-case name and attributes, or text, which has no ``tag``."""
+
+    text: str
+    tag: str = ""
+    closes: bool = False
+    attributes: str = ""
+
+
+def _tag_end(page: str, at: int, quotes: bool) -> int:
+    """The position after the ``>`` that ends the tag whose attributes begin at ``at``; -1 if none does."""
+    while quotes and (found := VALUE_OR_END.search(page, at)):
+        if found[0] == ">":
+            return found.end()
+        at = found.end()
+        if found[1]:
+            at = page.find(found[1], at) + 1
+            if not at:
+                return -1
+    return -1 if quotes else page.find(">", at) + 1 or -1
+
+
+def parts_of(page: str) -> Iterator[Part]:
+    """The tags and texts of a page in order, without comments and the content of raw elements.
+
+    Each character is passed at most twice, so the time grows with the page, however malformed it is. A
+    raw element or comment that is not closed runs to the end. If the quotes of a tag leave it without
+    an end, quotes count as plain characters from there on, so that no text is lost to them.
+    """
+    at, quotes, last_end = 0, True, page.rfind(">")
+    while at < len(page):
+        start = page.find("<", at)
+        if start < 0 or start > last_end:
+            yield Part(page[at:].partition("<!--")[0])
+            return
+        if start > at:
+            yield Part(page[at:start])
+        found = TAG.match(page, start + 1)
+        if found:
+            end = _tag_end(page, found.end(), quotes)
+            if end < 0:
+                quotes = False
+                end = _tag_end(page, found.end(), quotes)
+            if end < 0:
+                yield Part(page[start:])
+                return
+            tag = found[2].lower()
+            yield Part("", tag, bool(found[1]), page[found.end() : end - 1])
+            if tag in RAW and not found[1]:
+                closing = re.compile(rf"</{tag}(?=[\s/>])", re.I).search(page, end)
+                if not closing:
+                    return
+                end = closing.start()
+            at = end
+        elif page.startswith("<!--", start):
+            at = page.find("-->", start + 2) + 3
+            if at < 3:
+                return
+        elif page[start + 1 : start + 2] in ("!", "?", "/"):
+            at = page.find(">", start) + 1
+        else:
+            yield Part("<")
+            at = start + 1
 
 
 def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
@@ -60,31 +134,31 @@ def _is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if tag in ("html", "body", "main", "article") or not attributes:
         return False
-    names = {name for found in NAMES.findall(attributes) for name in "".join(found).lower().replace("_", "-").split()}
-    return not names.isdisjoint(FURNITURE_NAMES)
+    values = ["".join(found[1:]) for found in ATTRIBUTE.findall(attributes) if found[0].lower() in ("class", "id", "role")]
+    names = {name for value in values for name in value.lower().replace("_", "-").split()}
+    return not names.isdisjoint(FURNITURE_NAMES) or any(map(COMMENTS.fullmatch, names))
 
 
-def _closings(parts: list[re.Match]) -> dict[int, int]:
+def _closings(parts: list[Part]) -> dict[int, int]:
     """For each opening tag that is closed, the position of its closing tag."""
     waiting: dict[str, list[int]] = {}
     ends = {}
     for i, part in enumerate(parts):
-        tag = (part[3] or "").lower()
-        if not tag or tag in VOID:
+        if not part.tag or part.tag in VOID:
             continue
-        if not part[2]:
-            waiting.setdefault(tag, []).append(i)
-        elif waiting.get(tag):
-            ends[waiting[tag].pop()] = i
+        if not part.closes:
+            waiting.setdefault(part.tag, []).append(i)
+        elif waiting.get(part.tag):
+            ends[waiting[part.tag].pop()] = i
     return ends
 
 
-def _main_parts(parts: list[re.Match], ends: dict[int, int]) -> list[int]:
+def _main_parts(parts: list[Part], ends: dict[int, int]) -> list[int]:
     """The positions of the longest article and the longest main element, of those that there are."""
-    openings = [(part[3].lower(), i) for i, part in enumerate(parts) if part[3] and not part[2] and part[3].lower() in ("article", "main")]
+    openings = [(part.tag, i) for i, part in enumerate(parts) if part.tag in ("article", "main") and not part.closes]
     if not openings:
         return []
-    before = [0, *accumulate(0 if part[0][0] == "<" else len(part[0]) for part in parts)]
+    before = [0, *accumulate(len(part.text) for part in parts)]
     longest = {tag: i for _, tag, i in sorted((before[ends.get(i, len(parts))] - before[i], tag, i) for tag, i in openings)}
     return list(longest.values())
 
@@ -92,7 +166,7 @@ def _main_parts(parts: list[re.Match], ends: dict[int, int]) -> list[int]:
 def lines_of(page: str) -> tuple[list[str], list[int], list[bool]]:
     """The lines of a page without furniture, the characters of each that are not in links, and
     whether it lies in the article or main part."""
-    parts = list(PARTS.finditer(page))
+    parts = list(parts_of(page))
     ends = _closings(parts)
     main_parts = _main_parts(parts, ends)
     lines, plain, marked = [], [], []
@@ -111,12 +185,11 @@ def lines_of(page: str) -> tuple[list[str], list[int], list[bool]]:
 
     while i < len(parts):
         part = parts[i]
-        tag = (part[3] or "").lower()
+        tag = part.tag
         if not tag:
-            if part[0][0] != "<" or part[0] == "<":
-                text.append(part[0])
-                outside_links += len(part[0].strip()) if i >= link_end else 0
-        elif not part[2] and i in ends and _is_furniture(tag, part[4], i < main_end) and not any(i < k < ends[i] for k in main_parts):
+            text.append(part.text)
+            outside_links += len(part.text.strip()) if i >= link_end else 0
+        elif not part.closes and i in ends and _is_furniture(tag, part.attributes, i < main_end) and not any(i < k < ends[i] for k in main_parts):
             if tag not in ("button", "label", "input"):
                 end_line()
             i = ends[i]
@@ -125,7 +198,7 @@ def lines_of(page: str) -> tuple[list[str], list[int], list[bool]]:
                 end_line()
             elif tag == "br":
                 text.append(" ")
-            if not part[2]:
+            if not part.closes:
                 if tag == "a":
                     link_end = ends.get(i, i)
                 if tag in ("article", "main"):
@@ -149,10 +222,15 @@ def main_text(page: str | None) -> str:
         return "\n".join(line for line, inside in zip(lines, marked) if inside)
     first, last = high[0], max(surging)
     # A window reaches beyond the text at both ends; lines that add nothing there are not part of it.
+    # Short lines that adjoin the text are, up to the next line that has no text of its own.
     while first < last and not sizes[first]:
         first += 1
     while last > first and not sizes[last]:
         last -= 1
+    while first and sizes[first - 1]:
+        first -= 1
+    while last + 1 < len(sizes) and sizes[last + 1]:
+        last += 1
     return "\n".join(lines[first : last + 1])
 
 

@@ -17,7 +17,7 @@ from orderlens.session import staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 MOST_EPOCHS = 2
-# Rows of a source that one slice of its order holds, about.
+# Rows of a source that one slice of its order holds, about; at most seven times as many (see below).
 SLICE_ROWS = 20_000
 # Share of symbols at which a document's weight has halved.
 SYMBOL_SHARE = 0.1
@@ -56,18 +56,18 @@ def target_words(sizes: DataFrame, weights: tuple[int, ...], share: float) -> Da
 
 
 def mix_sources(
-    docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 17
+    docs: DataFrame, weights: tuple[int, ...] = (3, 1, 2), share: float = 1.5, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 17, draw_col: str | None = None
 ) -> DataFrame:
     """Per row: ``id_col``, ``size`` (words), ``source_size``, ``target`` and ``taken``.
 
     ``taken`` is a multiple of ``size``, at most ``MOST_EPOCHS`` times it; in all, a source's taken
-    words differ from its target by half a document at most. The draw depends on the id, the source
-    and ``seed`` alone, so a rerun takes the same documents. A null text has size 0, a null source
-    is a source like any other, and rows that repeat an id are taken together or not at all unless
-    the budget ends between them.
+    words differ from its target by half a document at most. The draw depends on ``draw_col`` (by
+    default the id), the text and ``seed`` alone, so a rerun takes the same documents. A null text has
+    size 0, a null source is a source like any other, and equal rows are taken together or not at all
+    unless the budget ends between them.
     """
     text = F.col(text_col).cast("string")
-    draw = (F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(2**KEY_BITS)) + 1) / float(2**KEY_BITS + 1)
+    draw = (F.pmod(F.xxhash64(F.lit(seed), draw_col or id_col, text), F.lit(2**KEY_BITS)) + 1) / float(2**KEY_BITS + 1)
     size = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
     rows = staged(
         docs.select(F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size"), (-F.log(draw) / document_weight(text)).alias("key")), "mixture"
@@ -77,12 +77,13 @@ def mix_sources(
     plan = sources.select(F.col("source").alias("s"), "n").join(targets, F.col("s").eqNullSafe(F.col("source"))).drop("s")
     plan = staged(plan.select("source", "n", "source_size", "target"), "mixture")
 
-    # Slices of the order: an exponential draw has the distribution 1 - exp(-key).
+    # Slices of the order. Weights lie between 1/11 and 1, so keys are exponential draws with a mean of 1
+    # to 11. Spread as key / (1 + key), no slice then holds more than seven times its even share.
     slices = F.greatest(F.lit(1), F.ceil(F.col("n") / SLICE_ROWS))
     other = plan.withColumnRenamed("source", "s")
     epochs = F.least(F.floor(F.col("target") / F.greatest("source_size", F.lit(1))), F.lit(MOST_EPOCHS))
     placed = rows.join(other, F.col("source").eqNullSafe(F.col("s"))).select(
-        "id", "source", "size", "key", "source_size", "target", epochs.alias("epochs"), F.floor((1 - F.exp(-F.col("key"))) * slices).alias("slice")
+        "id", "source", "size", "key", "source_size", "target", epochs.alias("epochs"), F.floor(F.col("key") / (1 + F.col("key")) * slices).alias("slice")
     )
     budget = F.col("target") - F.col("epochs") * F.col("source_size")
     totals = placed.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))

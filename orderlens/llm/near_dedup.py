@@ -21,8 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.components import connected_components
 from orderlens.llm.text_bytes import BASE, U64, chunks, mix, word_bounds, word_hashes
+from orderlens.operators.components import connected_components
 from orderlens.session import staged
 
 SHINGLE_WORDS = 5
@@ -30,8 +30,9 @@ THRESHOLD_PERCENT = 80
 BAND_ROWS = 5
 # Chance that a pair exactly at the threshold shares no bucket.
 MISS_RATE = 1e-5
-# Texts of one block of a cluster, about: two blocks meet in a task.
+# Texts of one block of a cluster and their bytes, about: two blocks meet in a task.
 BLOCK_TEXTS = 1000
+BLOCK_BYTES = 16 << 20
 # Size of the table of hashed ids that keeps texts without candidates out of the shuffle.
 MARKS = 1 << 20
 # A pair is ruled out when its estimated similarity is this many standard errors below the threshold.
@@ -102,8 +103,8 @@ def _profile(column: str, bands: int) -> Callable[[Iterator[pa.RecordBatch]], It
                         np.concatenate([[0], np.cumsum(np.where(sizes > 0, bands, 0))]).astype(np.int32), keys[full].ravel()
                     )
                     yield pa.record_batch(
-                        [part.column("id"), pa.array(sizes), pa.array(digest[:, 0]), pa.array(digest[:, 1]), lists],
-                        ["id", "n_shingles", "digest1", "digest2", "buckets"],
+                        [part.column("id"), pa.array(np.diff(offsets).astype(np.int64)), pa.array(sizes), pa.array(digest[:, 0]), pa.array(digest[:, 1]), lists],
+                        ["id", "n_bytes", "n_shingles", "digest1", "digest2", "buckets"],
                     )
 
     return run
@@ -178,19 +179,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     profiles = staged(
-        rows.mapInArrow(_profile("text", band_count(percent)), "id long, n_shingles long, digest1 long, digest2 long, buckets array<long>"),
+        rows.mapInArrow(_profile("text", band_count(percent)), "id long, n_bytes long, n_shingles long, digest1 long, digest2 long, buckets array<long>"),
         "near_dedup",
     )
     same_set = ["n_shingles", "digest1", "digest2"]
     classes = profiles.where("id is not null and n_shingles > 0").groupBy(*same_set)
-    classes = staged(classes.agg(F.min("id").alias("class"), F.min("buckets").alias("buckets")), "near_dedup")
+    classes = staged(classes.agg(F.min("id").alias("class"), F.max("n_bytes").alias("n_bytes"), F.min("buckets").alias("buckets")), "near_dedup")
 
     keyed = classes.select("class", F.explode("buckets").alias("bucket"))
     heads = keyed.groupBy("bucket").agg(F.min("class").alias("head"), F.max("class").alias("last")).where("head < last")
     clusters = connected_components(keyed.join(heads, "bucket").select(F.col("class").alias("a"), F.col("head").alias("b")))
 
-    blocks = F.ceil((F.count("*") + 1) / BLOCK_TEXTS).cast("int").alias("blocks")
-    sizes = clusters.groupBy("component").agg(blocks)
+    blocks = F.ceil(F.greatest((F.count("*") + 1) / BLOCK_TEXTS, F.sum("n_bytes") / BLOCK_BYTES)).cast("int").alias("blocks")
+    sizes = clusters.join(classes.select(F.col("class").alias("id"), "n_bytes"), "id").groupBy("component").agg(blocks)
     members = clusters.join(sizes, "component").unionByName(sizes.withColumn("id", F.col("component")))
     members = members.withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
     placed = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(

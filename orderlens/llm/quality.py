@@ -29,8 +29,9 @@ RIDGE = 1e-3
 FOLDS = 4
 # Raw scores are counted in steps of 1 / SCORE_STEPS for the calibration.
 SCORE_STEPS = 500
-# Rows to which the tasks' sums are reduced before they come to the driver.
-SUM_ROWS = 8
+# The tasks' sums are added up in a tree: so many at a time, so many times.
+SUMS_AT_ONCE = 32
+SUM_LEVELS = 3
 
 _byte = np.arange(256)
 UPPER = (_byte >= 65) & (_byte <= 90)
@@ -124,13 +125,15 @@ def fit(labelled: DataFrame) -> QualityModel:
                 total[k] += own.T @ np.column_stack([own, y[fold == k]])
         yield pa.record_batch([pa.array([total.tobytes()], pa.binary())], ["total"])
 
-    def add(group: pa.Table) -> pa.Table:
+    def add(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         added = sum(np.frombuffer(t.as_py()) for t in group.column("total"))
-        return pa.table({"total": pa.array([added.tobytes()], pa.binary())})
+        return pa.table({"slot": pa.array([key[0].as_py()], pa.int64()), "total": pa.array([added.tobytes()], pa.binary())})
 
     labelled = labelled.where("label in (0, 1)").select("x", F.col("label").cast("double").alias("label"), F.col("fold").cast("int").alias("fold"))
-    partial = labelled.mapInArrow(sums, "total binary").withColumn("slot", F.spark_partition_id() % SUM_ROWS)
-    found = partial.groupBy("slot").applyInArrow(add, "total binary").collect()
+    partial = labelled.mapInArrow(sums, "total binary").withColumn("slot", F.spark_partition_id())
+    for _ in range(SUM_LEVELS):
+        partial = partial.groupBy(F.floor(F.col("slot") / SUMS_AT_ONCE).alias("above")).applyInArrow(add, "slot long, total binary")
+    found = partial.collect()
     total = np.sum([np.frombuffer(r.total) for r in found] or [np.zeros(FOLDS * size * (size + 1))], axis=0).reshape(FOLDS, size, size + 1)
     everything = total.sum(axis=0)
     if not everything[-1, -2]:
