@@ -21,10 +21,10 @@ from orderlens.functions.parsing import (
     parse_order_date_strict,
     parse_order_date_text_month,
 )
-from orderlens.operators import baskets, batches, customers, dates, kpis, orders, outliers, prices, profiling, revenue_days, rules
+from orderlens.operators import baskets, batches, builds, customers, dates, kpis, orders, outliers, prices, profiling, return_risk, revenue_days, rules
 from orderlens.operators import categories as cat
 from orderlens.operators.dedup import dedup_by_key as _dedup
-from orderlens.plans import cleaning, merge, quality, sales_report
+from orderlens.plans import cleaning, merge, price_reviews, quality, sales_report
 from orderlens.plans.repair_log import repair_log as _repair_log
 from orderlens.sources import raw as src
 from orderlens.sources import sinks
@@ -108,6 +108,12 @@ def source_date_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batches.source_date_shapes(raw_lines(spark, tables_dir), manifest(spark, tables_dir))
 
 
+def source_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of lines with an unusable date, quantity or price, per exporting system and month."""
+    judged = streams.line_faults(raw_lines(spark, tables_dir))
+    return batches.source_error_rates(judged, manifest(spark, tables_dir))
+
+
 def clean_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the clean table anew, as the version that later jobs read, and return it as written."""
     folder = _clean_folder(spark, tables_dir)
@@ -122,6 +128,21 @@ def clean_orders_documented_dates(spark: SparkSession, tables_dir: str) -> DataF
         return write_version(_clean_lazy(spark, tables_dir, documented=True), folder)
 
 
+def compare_clean_builds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every value of the clean table that changes when all documented date formats are accepted."""
+    return builds.compare_builds(clean_table(spark, tables_dir), clean_table(spark, tables_dir, documented=True))
+
+
+def apply_price_reviews(spark: SparkSession, tables_dir: str, decisions: DataFrame) -> DataFrame:
+    """Apply reviewers' decisions to the clean table, and write the released lines and the open queue.
+
+    ``decisions`` holds ``id``, ``decision`` (``ACCEPT`` or ``CORRECT``) and ``right_price``.
+    """
+    reviewed = price_reviews.apply_price_reviews(clean_table(spark, tables_dir), decisions)
+    folder = session.durable_path(spark, "reviewed_orders", tables_dir)
+    return price_reviews.release(reviewed, folder).drop("review")
+
+
 def export_clean_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the clean table as headed CSV to a new folder and return the files read back."""
     target = f"{session.work_dir(spark)}/orderlens/clean_orders_csv/{uuid.uuid4().hex}"
@@ -219,6 +240,11 @@ def unusual_revenue_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return revenue_days.unusual_revenue_days(clean_table(spark, tables_dir, documented=True))
 
 
+def return_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Risk of return of each open line, and of the newest finished lines to check the model by."""
+    return return_risk.return_risk_scores(clean_table(spark, tables_dir, documented=True))
+
+
 def refresh_sales_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored monthly sales report, with the export files that it does not hold yet added."""
     state = session.durable_path(spark, "refresh_sales_report", tables_dir, cleaning.rules_version(sales_report))

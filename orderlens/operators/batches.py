@@ -137,3 +137,23 @@ def source_date_shapes(lines: DataFrame, manifest: DataFrame, col: str = "order_
         pct(F.col("line_count"), system_total).alias("share_of_system_pct"),
         "example_text",
     )
+
+
+def source_error_rates(judged: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per exporting system and month of export: landed lines, and those with an unusable field.
+
+    ``judged`` holds ``batch_id``, ``line_no`` and the ``reasons`` found in each line. A line that landed
+    twice counts once. Lines are reduced to counts per file before the manifest is joined; files that it
+    does not list form one row with a null system and month.
+    """
+    lines = judged.groupBy("batch_id", "line_no").agg(F.min("reasons").alias("reasons"))
+    counts = {"line_count": F.count("*")}
+    for name, reason in (("bad_date_lines", "BAD_DATE"), ("bad_quantity_lines", "BAD_QUANTITY"), ("bad_price_lines", "BAD_PRICE")):
+        counts[name] = F.count_if(F.contains(F.col("reasons"), F.lit(reason)))
+    counts["flawed_lines"] = F.count_if(F.col("reasons") != "")
+    per_file = lines.groupBy("batch_id").agg(*(count.alias(name) for name, count in counts.items()))
+    files = manifest.groupBy("batch_id").agg(
+        F.min("source_system").alias("source_system"), F.to_date(F.date_trunc("month", F.min("exported_at"))).alias("export_month")
+    )
+    per_month = per_file.join(files, "batch_id", "left").groupBy("source_system", "export_month").agg(*(F.sum(name).alias(name) for name in counts))
+    return per_month.withColumn("flawed_pct", pct(F.col("flawed_lines"), F.col("line_count")))

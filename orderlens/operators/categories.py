@@ -8,7 +8,7 @@ lookup is broadcast, and with adaptive execution a skewed join partition is spli
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.measures import DATA_ERROR, INVALID_DATE
@@ -106,15 +106,13 @@ def product_facts(lines: DataFrame, aliases: DataFrame, mapping: DataFrame) -> D
     )
 
 
-def finish_categories(lines: DataFrame, aliases: DataFrame, mapping: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
-    """Give each line its product's final category, and note lines priced above ``factor`` times the
-    exact mean price of that category.
+def outlier_note(factor: int = OUTLIER_FACTOR) -> Column:
+    """The note of a line whose ``price`` exceeds ``factor`` times its category's mean, else null.
 
-    The mean is over eligible lines (not DATA_ERROR or INVALID_DATE), the line itself included.
-    The test ``price * n > factor * sum`` and the printed ratio are exact: the ratio is
-    ``price * n / sum`` rounded half away from zero to one decimal by integral division.
+    The mean is given as ``price_sum`` over ``price_lines``. The test ``price * n > factor * sum`` and the
+    printed ratio are exact: the ratio is ``price * n / sum`` rounded half away from zero to one decimal by
+    integral division.
     """
-    joined = lines.drop("category").join(product_facts(lines, aliases, mapping), "product")
     price_times_lines = F.col("price") * F.col("price_lines").cast("decimal(20,0)")
     is_outlier = price_outlier_eligible() & (price_times_lines > F.col("price_sum") * F.lit(factor))
     tenths = F.expr("(price * cast(price_lines as decimal(20,0)) * 20 + price_sum) div (price_sum * 2)")
@@ -123,4 +121,14 @@ def finish_categories(lines: DataFrame, aliases: DataFrame, mapping: DataFrame,
         (tenths.cast("bigint") / F.lit(10)).cast("decimal(20,1)").cast("string"),
         F.lit(OUTLIER_NOTE_SUFFIX),
     )
-    return joined.withColumn("data_quality_note", F.when(is_outlier, text))
+    return F.when(is_outlier, text)
+
+
+def finish_categories(lines: DataFrame, aliases: DataFrame, mapping: DataFrame, factor: int = OUTLIER_FACTOR) -> DataFrame:
+    """Give each line its product's final category, and note lines priced above ``factor`` times the
+    exact mean price of that category.
+
+    The mean is over eligible lines (not DATA_ERROR or INVALID_DATE), the line itself included.
+    """
+    joined = lines.drop("category").join(product_facts(lines, aliases, mapping), "product")
+    return joined.withColumn("data_quality_note", outlier_note(factor))

@@ -41,11 +41,12 @@ def files_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:16]
 
 
-def write_version(df: DataFrame, folder: str) -> DataFrame:
-    """Write ``df`` as the newest version of the table in ``folder`` and return it as written."""
+def write_version(df: DataFrame, folder: str, *parts: str) -> DataFrame:
+    """Write ``df``, split by the columns ``parts``, as the newest version of the table in ``folder`` and
+    return it as written."""
     path = f"{folder}/version={time.time_ns():020d}"
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    df.write.partitionBy(*parts).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def newest_version(spark: SparkSession, folder: str) -> DataFrame | None:
