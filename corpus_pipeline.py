@@ -23,7 +23,7 @@ ROW = "_row"
 
 def with_row_keys(docs: DataFrame) -> DataFrame:
     """The documents with a number for each row, written once so that every use sees the same numbers."""
-    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "pipeline")
+    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "pipeline", "zstd")
 
 
 def drop_poor_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,6 +67,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     with passing_tables(spark):
         for _, stage in STAGES[:-1]:
-            docs = staged(stage(spark, docs, sf_dir), "pipeline")
+            docs = staged(stage(spark, docs, sf_dir), "pipeline", "zstd")
         _, last = STAGES[-1]
         return write_version(last(spark, docs, sf_dir), f"{work_dir(spark)}/orderlens/encoded_corpus/{uuid.uuid4().hex}")
