@@ -160,7 +160,7 @@ def merged_clean_table(
         lines = spark.read.schema(lines_schema).parquet(*folders.values())
     else:
         lines = spark.createDataFrame([], lines_schema)
-    return finish_categories(lines, aliases, fallback)
+    return finish_categories(lines, aliases, fallback, staging=True)
 
 
 def merge_new_exports(

@@ -107,8 +107,19 @@ def test_kpi_scans_only_the_columns_it_needs(spark, small_dir):
 
 def test_dedup_limits_groups_before_the_shuffle(spark, small_dir):
     plan = _plan(jobs.dedup_by_key(spark, small_dir))
-    before_exchange = plan.split("Exchange hashpartitioning", 1)[1]
-    assert "WindowGroupLimit" in before_exchange
+    after_exchange, before_exchange = plan.split("Exchange hashpartitioning", 1)
+    assert "WindowGroupLimit" in after_exchange
+    # Copies of frequent ids leave before the shuffle, without sorting whole lines for it.
+    assert "approx_top_k" in before_exchange and "WindowGroupLimit" not in before_exchange
+
+
+def test_small_product_facts_do_not_shuffle_the_lines(spark, small_dir):
+    from orderlens.session import staged
+
+    lines = staged(cleaning.repaired_lines(jobs.raw_lines(spark, small_dir)), "test_lines")
+    joined = cleaning.finish_categories(lines, jobs.aliases(spark, small_dir), jobs.fallback(spark, small_dir), staging=True)
+    plan = _plan(joined)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
 
 
 def test_merge_in_two_steps_with_late_lower_batches(spark, small_dir, tmp_path):

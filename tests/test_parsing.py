@@ -13,7 +13,7 @@ from orderlens.functions.parsing import (
     parse_order_date_strict,
     parse_order_date_text_month,
 )
-from orderlens.operators.dedup import dedup_by_key
+from orderlens.operators.dedup import dedup_by_key, integer_id, without_common_copies
 from orderlens.operators.rules import parse_price_text, parse_quantity_text, parse_total_text
 
 from conftest import make_raw
@@ -96,3 +96,13 @@ def test_dedup_orders_by_batch_then_line(spark):
     ]
     out = dedup_by_key(make_raw(spark, rows)).collect()
     assert [r["product"] for r in out] == ["earliest-line"]
+
+
+def test_copies_of_frequent_ids_leave_before_the_shuffle(spark):
+    # Made-up lines: most have an unreadable id, which reads as 0.
+    rows = [{"id": "x" if i % 3 else str(i), "batch_id": 9 - i % 7} for i in range(1, 900)]
+    lines = integer_id(make_raw(spark, rows))
+    left = without_common_copies(lines, "id", ("batch_id", "line_no"))
+    junk = left.where("id = 0").collect()
+    assert [(r["batch_id"], r["line_no"]) for r in junk] == [(3, 13)]
+    assert left.where("id <> 0").count() == 299
