@@ -4,9 +4,10 @@ Every stream here follows one pattern:
 
 * the source is Spark's file stream source over the landing path, so which files were taken in
   which micro-batch is recorded in the query's checkpoint;
-* keyed state (first line per id, counts per id text) lives in Spark's own streaming aggregation,
+* keyed state (status and sale per id, counts per id text) lives in Spark's own streaming aggregation,
   checkpointed with the query (set ``spark.sql.streaming.stateStore.providerClass`` to the
-  RocksDB provider on a cluster so state does not sit on the JVM heap);
+  RocksDB provider on a cluster so state does not sit on the JVM heap); whole first lines per id are
+  too large for that and are kept in the changelog alone;
 * the aggregation runs in update mode, and ``foreachBatch`` writes the rows a micro-batch changed
   to a folder named after the micro-batch id, in overwrite mode. A micro-batch that is replayed
   after a stop rewrites the same folder with the same rows, so nothing is lost or counted twice;

@@ -11,12 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.operators.dedup import integer_id
+from orderlens.operators.dedup import dedup_by_key, first_per_id, integer_id
 from orderlens.operators.rules import apply_rules, normalize_fields, parse_fields, parse_price_text, parse_quantity_text
 from orderlens.functions.measures import grand, is_valid_sale, pct
 from orderlens.functions.parsing import parse_order_date_documented
 from orderlens.session import staged
-from orderlens.sources.raw import EXPORT_FIELDS, ORDER_FIELDS
+from orderlens.sources.raw import ORDER_FIELDS
 from orderlens.sources.tables import write_version
 from orderlens.streaming.landing import (
     changelog_writer,
@@ -104,25 +104,26 @@ def run_quarantine_lines(
 # First line per id -------------------------------------------------------------------------------
 
 
-def first_lines_stream(lines: DataFrame) -> DataFrame:
-    """Per integer id, the smallest ``(batch_id, line_no, fields...)``: the first line in source
-    order, whichever file arrived first. Partial aggregation runs before the shuffle, so the
-    junk ids that all read as 0 cost one row per task per micro-batch."""
-    keyed = integer_id(lines)
-    other = [c for c in EXPORT_FIELDS if c != "id"]
-    return keyed.groupBy("id").agg(F.min(F.struct(*ORDER_FIELDS, *other)).alias(FIRST))
-
-
 def run_dedup_lines(
     spark: SparkSession, landing: str, state_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Keep the first occurrence of each integer id as files land; return one row per id."""
+    """Keep the first occurrence of each integer id as files land; return one row per id.
+
+    The state is a table: each micro-batch adds the first line of each of its ids, in a folder that a
+    replay writes anew. The first of these lines in source order counts, whichever file arrived first. So
+    whole lines are kept on disk, not in the memory of the executors.
+    """
     checkpoint, output = _paths(state_dir)
-    plan = first_lines_stream(landed_lines_stream(spark, landing, max_files_per_trigger))
-    run_until_caught_up(plan, checkpoint, output)
-    folded = latest_per_key(read_changelog(spark, output, plan.schema), "id", FIRST, F.min)
-    other = [c for c in EXPORT_FIELDS if c != "id"]
-    return folded.select("id", *[F.col(f"{FIRST}.{c}").alias(c) for c in other + ORDER_FIELDS])
+    lines = landed_lines_stream(spark, landing, max_files_per_trigger)
+    write = changelog_writer(output)
+    query = (
+        lines.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda batch, epoch_id: write(dedup_by_key(batch), epoch_id))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return first_per_id(read_changelog(spark, output, integer_id(lines).schema))
 
 
 # Duplicate ids -----------------------------------------------------------------------------------
