@@ -21,6 +21,8 @@ EXPORT_COLUMNS = [
     "total",
 ]
 EXPORT_DATE_FORMAT = "dd-MM-yyyy"
+# A file with line breaks in its values is read by one task, so none may grow with the table.
+EXPORT_FILE_ROWS = 500_000
 
 CSV_READ_SCHEMA = StructType(
     [
@@ -39,9 +41,9 @@ CSV_READ_SCHEMA = StructType(
 )
 
 
-def export_clean_csv(df: DataFrame, target: str) -> None:
+def export_clean_csv(df: DataFrame, target: str, file_rows: int = EXPORT_FILE_ROWS) -> None:
     """Headed CSV files, dates as dd-MM-yyyy, no note column; every text value quoted so that
-    commas, quotes and line breaks read back unchanged.
+    commas, quotes and line breaks read back unchanged. No file holds more than ``file_rows`` rows.
 
     The CSV writer trims surrounding whitespace by default; that is switched off so that text
     such as a lone space is written as it is.
@@ -50,6 +52,7 @@ def export_clean_csv(df: DataFrame, target: str) -> None:
     (
         out.write.mode("overwrite")
         .option("header", True)
+        .option("maxRecordsPerFile", file_rows)
         .option("dateFormat", EXPORT_DATE_FORMAT)
         .option("quoteAll", True)
         .option("escape", '"')

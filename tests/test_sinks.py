@@ -27,3 +27,13 @@ def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
     assert [back[i]["customer_name"] for i in range(1, 7)] == names
     assert back[3]["order_date"] == "03-01-2024"
     assert "data_quality_note" not in back[1].asDict()
+
+
+def test_csv_export_splits_large_files(spark, tmp_path):
+    df = spark.range(1, 8, numPartitions=1).selectExpr(
+        "id", "'Ann' customer_name", "'ORD' order_id", "date'2024-01-02' order_date", "'LAMP' product", "'HOME' category",
+        "1L quantity", "5.5BD price", "'PAYPAL' payment_method", "'DELIVERED' status", "5.5BD total")
+    sinks.export_clean_csv(df, str(tmp_path / "export"), file_rows=3)
+    lines = [len(f.read_text().splitlines()) for f in (tmp_path / "export").glob("*.csv")]
+    assert sorted(lines) == [2, 4, 4]
+    assert sinks.read_exported_csv(spark, str(tmp_path / "export")).count() == 7
