@@ -85,16 +85,15 @@ def run_quarantine_lines(
     """Divert lines with an unusable date, quantity or price; return the quarantine with its reasons.
 
     Accepted lines go to a table of their own, ``accepted`` beside ``quarantined`` in the output. Each
-    micro-batch writes its own folder in both, and writes it anew when it is replayed after a stop.
+    micro-batch writes its own folder in both, and writes it anew when it is replayed after a stop. Its
+    files are read for each of the two, since keeping the lines in between would take much memory.
     """
     checkpoint, output = _paths(state_dir)
     judged = line_faults(landed_lines_stream(spark, landing, max_files_per_trigger))
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch = batch.persist()
         changelog_writer(f"{output}/accepted")(batch.where("reasons = ''").drop("reasons"), epoch_id)
         changelog_writer(f"{output}/quarantined")(batch.where("reasons <> ''"), epoch_id)
-        batch.unpersist()
 
     query = judged.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True).start()
     query.awaitTermination()
