@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.measures import MONEY, line_amount
 from orderlens.operators.categories import outlier_note, price_outlier_eligible
+from orderlens.session import staged
 from orderlens.sources.tables import write_version
 
 ACCEPT = "ACCEPT"
@@ -36,16 +37,17 @@ def apply_price_reviews(clean: DataFrame, decisions: DataFrame) -> DataFrame:
     """The clean lines with reviewed prices, a new outlier note and the ``decision`` taken, if any.
 
     A corrected line takes the right price and a total that follows it; an accepted line keeps its values.
-    Decided lines count in their category's mean but get no note. Statuses stay.
+    Decided lines count in their category's mean but get no note. Statuses stay. Decisions and means are
+    written to the work folder first, so that their size is known and lines are not shuffled to meet them.
     """
     corrected = F.col("decision") == CORRECT
-    lines = clean.join(settled_decisions(decisions), "id", "left").withColumn("price", F.when(corrected, F.col("right_price")).otherwise(F.col("price")))
+    lines = clean.join(staged(settled_decisions(decisions), "price_decisions"), "id", "left").withColumn("price", F.when(corrected, F.col("right_price")).otherwise(F.col("price")))
     lines = lines.withColumn("total", F.when(corrected, line_amount(F.col("quantity"), F.col("price"))).otherwise(F.col("total")))
     eligible = price_outlier_eligible()
     means = lines.groupBy("category").agg(
         F.sum(F.when(eligible, F.col("price"))).cast("decimal(28,4)").alias("price_sum"), F.count_if(eligible).alias("price_lines")
     )
-    flagged = lines.join(means, "category", "left").withColumn("data_quality_note", F.when(F.col("decision").isNull(), outlier_note()))
+    flagged = lines.join(staged(means, "category_means"), "category", "left").withColumn("data_quality_note", F.when(F.col("decision").isNull(), outlier_note()))
     return flagged.select(*clean.columns, "decision")
 
 

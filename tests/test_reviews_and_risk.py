@@ -119,3 +119,10 @@ def test_return_risk_without_enough_lines(spark):
     assert return_risk.return_risk_scores(clean_lines(spark, [])).count() == 0
     one = return_risk.return_risk_scores(clean_lines(spark, [{"status": "SHIPPED"}, {}])).collect()
     assert {(r.id, r.returned, r.return_risk) for r in one} == {(0, None, 0.5), (1, False, 0.5)}
+
+
+def test_price_reviews_do_not_shuffle_the_lines(spark, small_dir):
+    clean = jobs.clean_table(spark, small_dir)
+    decisions = spark.createDataFrame([(1, "ACCEPT", None)], "id bigint, decision string, right_price decimal(18,4)")
+    plan = price_reviews.apply_price_reviews(clean, decisions)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") == 2 and "Exchange hashpartitioning" not in plan
