@@ -9,6 +9,7 @@ from decimal import Decimal
 
 import pytest
 from conftest import good_line, make_raw
+from pyspark.sql import functions as F
 
 from orderlens import jobs
 from orderlens.operators import batches, builds, return_risk
@@ -66,6 +67,24 @@ def test_only_the_date_rule_differs_between_clean_builds(spark, small_dir):
     assert {r.old_value for r in changes if r.field == "order_date"} == {"1970-01-01"}
 
 
+def test_builds_made_together_equal_those_made_alone(spark, odd_dir, tmp_path):
+    for name in ("order_lines_raw", "category_aliases", "category_fallback"):
+        spark.read.parquet(f"{odd_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    jobs.compare_clean_builds(spark, str(tmp_path))
+    for documented in (False, True):
+        together, alone = (jobs.clean_table(spark, d, documented) for d in (str(tmp_path), odd_dir))
+        assert together.schema == alone.schema and together.count() == alone.count()
+        assert together.exceptAll(alone).count() == 0
+
+
+def test_comparing_builds_shuffles_only_columns_that_differ(spark):
+    old = spark.range(100).selectExpr("id", "concat('name ', id) as name", "id % 7 as units")
+    new = old.withColumn("units", F.when(F.col("id") == 5, 99).otherwise(F.col("units")))
+    changes = builds.compare_builds(old, new)
+    assert [tuple(r) for r in changes.collect()] == [(5, "units", "5", "99")]
+    assert "name" not in changes._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_price_reviews_flag_anew_and_release_settled_lines(spark, tmp_path):
     prices = [10] * 12 + [50, 900, 950, 2000]
     clean = clean_lines(spark, [{"price": Decimal(p), "total": Decimal(p), "quantity": 2} for p in prices] + [{"price": Decimal(5000), "status": "DATA_ERROR"}])
