@@ -115,3 +115,12 @@ def test_quarantine_over_files_and_restarts(spark, tmp_path):
         held = streams.run_quarantine_lines(spark, landing, state, max_files_per_trigger=1)
         assert sorted((r.id, r.reasons) for r in held.collect()) == [("2", "BAD_DATE,BAD_QUANTITY,BAD_PRICE")] * 2 + [("4", "BAD_PRICE")]
     assert sorted(r.id for r in spark.read.parquet(f"{state}/output/accepted").collect()) == ["1", "3"]
+
+
+def test_csv_lines_are_not_shuffled_to_meet_their_files(spark, tmp_path):
+    (tmp_path / "7.csv").write_bytes(b"ID\r\n" + b"\r\n".join(b"%d,,,,,,,,,," % i for i in range(5)) + b"\r\n")
+    manifest = spark.createDataFrame([("7.csv", 7)], "file_name string, batch_id long")
+    lines = read_csv_exports(spark, str(tmp_path), manifest)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert sorted((r.batch_id, r.line_no, r.id) for r in lines.collect()) == [(7, i + 1, str(i)) for i in range(5)]
