@@ -28,8 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.parsing import parse_order_date_strict
-from orderlens.operators.dedup import keep_first
-from orderlens.plans.cleaning import finish_categories, repaired_lines
+from orderlens.operators.dedup import first_per_group_id, keep_first
+from orderlens.plans.cleaning import finish_categories, repaired_lines, typed_lines
 from orderlens.session import passing_tables, staged
 
 RANGES = "ranges"
@@ -143,10 +143,13 @@ def merge_new_batches(
             return None
         key = f"{len(committed_runs(spark, state_dir))}-{key}"
         new_lines = landed.join(pending.select("batch_id"), "batch_id", "left_semi")
-        new_lines = staged(repaired_lines(new_lines, date_parser).withColumn(RANGE, _id_range()), "merge_lines")
-        # One shuffle, by range: it holds all lines of an id, and each range becomes one file.
-        changed = _changed_ranges(new_lines, range_folders(spark, state_dir)).repartition(RANGE)
-        keep_first(changed, [RANGE, "id"]).write.partitionBy(RANGE).mode("overwrite").parquet(f"{state_dir}/{RANGES}/run={key}")
+        # Dealt out by range: it holds all lines of an id, and each range becomes one file.
+        lines = first_per_group_id(typed_lines(new_lines, date_parser).withColumn(RANGE, _id_range()), RANGE)
+        folders = range_folders(spark, state_dir)
+        if folders:
+            changed = _changed_ranges(staged(lines, "merge_lines", "zstd"), folders).repartition(RANGE)
+            lines = keep_first(changed, [RANGE, "id"])
+        lines.write.partitionBy(RANGE).mode("overwrite").parquet(f"{state_dir}/{RANGES}/run={key}", compression="zstd")
         pending.write.mode("overwrite").parquet(f"{state_dir}/{LEDGER}/run={key}")
     return key
 

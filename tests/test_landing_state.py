@@ -177,3 +177,15 @@ def test_corrections_that_the_dedup_drops(spark):
     rows = sorted(tuple(r) for r in profiling.reexport_corrections(raw.orderBy(F.desc("batch_id"))).collect())
     assert [r[:3] for r in rows] == [(1, 2, 2), (1, 3, 1)]
     assert rows[0][3:] == (2, 2, Decimal("12.5"), Decimal("8.75")) and rows[1][3] == 2 and rows[1][4] != 2
+
+
+def test_a_first_merge_shuffles_the_lines_once(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(merge, "staged", lambda df, name, *more: written.append(name) or session.staged(df, name, *more))
+    lines = [good_line(id=str(i)) for i in (1, 2, 2, 3)]
+    merge.merge_new_batches(make_raw(spark, lines), str(tmp_path))
+    assert written == ["merge_pending"]
+    more = [good_line(id="4", batch_id=2), good_line(id="1", batch_id=0)]
+    merge.merge_new_batches(make_raw(spark, lines + more), str(tmp_path))
+    folders = merge.range_folders(spark, str(tmp_path)).values()
+    assert sorted(tuple(r) for r in spark.read.parquet(*folders).select("id", "batch_id").collect()) == [(1, 0), (2, 1), (3, 1), (4, 2)]
