@@ -7,6 +7,7 @@ from decimal import Decimal
 
 from orderlens.plans.cleaning import CLEAN_COLUMNS
 from orderlens.sources import sinks
+from orderlens.sources.tables import write_version
 
 
 def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
@@ -37,3 +38,8 @@ def test_csv_export_splits_large_files(spark, tmp_path):
     lines = [len(f.read_text().splitlines()) for f in (tmp_path / "export").glob("*.csv")]
     assert sorted(lines) == [2, 4, 4]
     assert sinks.read_exported_csv(spark, str(tmp_path / "export")).count() == 7
+
+
+def test_kept_tables_are_written_with_zstd(spark, tmp_path):
+    table = write_version(spark.range(5), str(tmp_path))
+    assert table.count() == 5 and all(name.endswith(".zstd.parquet") for name in table.inputFiles())
