@@ -21,6 +21,8 @@ def products_bought_together(clean: DataFrame, least_orders: int = 5) -> DataFra
     items = staged(sales.select(F.upper("order_id").alias("order"), "product").distinct(), "order_products")
     order_count = items.agg(F.count_distinct("order")).first()[0]
     sold = items.groupBy("product").agg(F.count("*").alias("orders")).where(F.col("orders") >= least_orders)
+    # Written first, so that its size is known and the items are not shuffled to meet a small table.
+    sold = staged(sold, "sold_products", "zstd")
     frequent = items.join(sold.select("product"), "product", "left_semi")
     pairs = frequent.withColumnRenamed("product", "product_a").join(frequent.withColumnRenamed("product", "product_b"), "order")
     pairs = pairs.where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("orders_together"))

@@ -134,3 +134,19 @@ def test_weekly_revenue_keeps_late_lines_apart(spark, tmp_path):
     for _ in range(2):
         (week,) = streams.run_weekly_revenue(spark, landing, manifest, state).collect()
         assert tuple(week) == (dt.date(2024, 3, 4), 2, 15, 1, 10)
+
+
+def test_order_items_are_not_shuffled_to_find_frequent_products(spark):
+    clean = spark.range(60_000).selectExpr("concat('ORD-', id div 3) as order_id", "concat('P', id % 3) as product", "'DELIVERED' as status")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    # Less than the items take, more than the products.
+    spark.conf.set(limit, "20k")
+    try:
+        pairs = baskets.products_bought_together(clean)
+        plan = pairs._jdf.queryExecution().sparkPlan().toString()
+        found = sorted((r.product_a, r.product_b, r.orders_together) for r in pairs.collect())
+    finally:
+        spark.conf.set(limit, before)
+    assert found == [(a, b, 20_000) for a, b in combinations(("P0", "P1", "P2"), 2)]
+    assert "SortMergeJoin [order" in plan and "SortMergeJoin [product" not in plan
