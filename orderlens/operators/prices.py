@@ -14,11 +14,12 @@ def product_price_history(clean: DataFrame) -> DataFrame:
 
     A day's price is that of most of its lines, on a tie the higher one; days without lines keep the
     price before them. Lines without a product, flagged lines and price outliers do not count. Lines
-    are added up by product, day and price before any order matters, so the windows meet one row per
+    are dealt out once by product and day, and added up there by price, so the windows meet one row per
     product and day, however many lines a product has.
     """
     usable = (F.col("product") != "") & F.col("data_quality_note").isNull() & ~F.col("status").isin(*FLAGGED_STATUSES)
-    prices = clean.where(usable).groupBy("product", "order_date", "price").agg(F.count("*").alias("n"))
+    dealt = clean.where(usable).select("product", "order_date", "price").repartition("product", "order_date")
+    prices = dealt.groupBy("product", "order_date", "price").agg(F.count("*").alias("n"))
     days = prices.groupBy("product", "order_date").agg(
         F.max(F.struct("n", "price"))["price"].alias("price"), F.sum("n").alias("line_count")
     )

@@ -44,6 +44,12 @@ def test_price_history_and_price_in_force(spark):
     assert prices.product_price_history(clean.limit(0)).count() == 0
 
 
+def test_price_history_deals_out_the_lines_once(spark):
+    plan = prices.product_price_history(clean_lines(spark, [{}]))._jdf.queryExecution().executedPlan().toString()
+    # The second shuffle holds one row per product and day.
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_customers_of_month_ranges(spark):
     rng = random.Random(3)
     bought = [(month, rng.randrange(3000)) for month in (0, 1, 4) for _ in range(2500)]
