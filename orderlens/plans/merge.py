@@ -122,11 +122,12 @@ def _changed_ranges(new_lines: DataFrame, folders: dict[int, str]) -> DataFrame:
 
 
 def merge_new_batches(
-    raw: DataFrame, state_dir: str, batch_ids=None, date_parser=parse_order_date_strict
+    raw: DataFrame, state_dir: str, batch_ids=None, date_parser=parse_order_date_strict, fields=None
 ) -> str | None:
     """Merge the batches of ``raw`` with lines not merged yet (only those in ``batch_ids`` when given).
 
-    Returns the run key, or None when there was nothing new.
+    The state keeps the columns ``fields`` of the repaired lines, all when not given; ``id`` and the source
+    order must be among them. Returns the run key, or None when there was nothing new.
     """
     spark = raw.sparkSession
     state_dir = state_dir.rstrip("/")
@@ -144,7 +145,8 @@ def merge_new_batches(
         key = f"{len(committed_runs(spark, state_dir))}-{key}"
         new_lines = landed.join(pending.select("batch_id"), "batch_id", "left_semi")
         # Dealt out by range: it holds all lines of an id, and each range becomes one file.
-        lines = first_per_group_id(typed_lines(new_lines, date_parser).withColumn(RANGE, _id_range()), RANGE)
+        typed = typed_lines(new_lines, date_parser).select(*fields or "*")
+        lines = first_per_group_id(typed.withColumn(RANGE, _id_range()), RANGE)
         folders = range_folders(spark, state_dir)
         if folders:
             changed = _changed_ranges(staged(lines, "merge_lines", "zstd"), folders).repartition(RANGE)

@@ -11,7 +11,7 @@ from conftest import good_line, make_raw
 
 from orderlens.functions.parsing import parse_order_date_documented
 from orderlens.operators import baskets, customers, prices, revenue_days
-from orderlens.plans import cleaning, sales_report
+from orderlens.plans import cleaning, merge, sales_report
 from orderlens.streaming import streams
 
 CLEAN = "id long, customer_name string, order_id string, order_date date, product string, quantity long, price decimal(18,4), status string, total decimal(18,4), data_quality_note string"
@@ -128,6 +128,12 @@ def test_report_holds_each_line_once_in_any_order(spark, tmp_path):
         assert {tuple(r)[:3]: tuple(r)[3:] for r in report.collect()} == expected
 
 
+def test_report_keeps_only_the_fields_it_needs(spark, tmp_path):
+    sales_report.refresh_sales_report(make_raw(spark, [good_line()]), str(tmp_path))
+    (folder,) = merge.range_folders(spark, str(tmp_path)).values()
+    assert sorted(spark.read.parquet(folder).columns) == ["batch_id", "id", "line_no", "order_date", "payment_method", "quantity", "status", "total"]
+
+
 def test_weekly_revenue_keeps_late_lines_apart(spark, tmp_path):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
     # The Sunday of the lines' week is 2024-03-10.
