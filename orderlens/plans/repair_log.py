@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators import categories as cat
-from orderlens.operators.dedup import dedup_by_key
+from orderlens.operators.dedup import first_per_id, integer_id
 from orderlens.operators.rules import LINE_STATE, NUMERIC_RULES, normalize_fields, parse_fields
 from orderlens.session import staged
+from orderlens.sources.raw import ORDER_FIELDS
 
 STATE_FIELDS = [field for field in LINE_STATE if field != "id"]
 
@@ -27,7 +28,9 @@ def repair_log(raw: DataFrame, aliases: DataFrame, fallback: DataFrame) -> DataF
     Steps count the rules in the order in which cleaning applies them, the numeric ones first and then
     the three for categories. They start from the parsed values: trimming and parsing are no repairs.
     """
-    lines = parse_fields(normalize_fields(dedup_by_key(raw))).select(*LINE_STATE, "product", "category")
+    # Parsed before the shuffle that drops copies: it then carries values, and no text of other fields.
+    parsed = parse_fields(normalize_fields(integer_id(raw)))
+    lines = first_per_id(parsed.select(*LINE_STATE, "product", "category", *ORDER_FIELDS)).drop(*ORDER_FIELDS)
     changes = []
     for step, rule in enumerate(NUMERIC_RULES, start=1):
         before = f"before_{step}"

@@ -83,6 +83,14 @@ def test_repair_log_traces_each_change(spark):
     ]
 
 
+def test_repair_log_parses_lines_before_it_shuffles_them(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(repair_log, "staged", lambda df, name: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    repair_log.repair_log(make_raw(spark, [good_line()]), *lookups(spark))
+    after_exchange, before_exchange = plans[0].split("Exchange hashpartitioning", 1)
+    assert "regexp_extract" in before_exchange and "regexp_extract" not in after_exchange
+
+
 def test_two_way_dates_follow_their_system(spark):
     texts = [(1, "25-12-2021"), (1, "05/12/2021"), (1, "5-05-2021"), (2, "05-12-2021"), (2, "12-25-2021"), (3, "05-12-2021"), (1, "2021-05-12"), (1, "05-12-2021 ")]
     raw = make_raw(spark, [good_line(id=str(i), batch_id=b, order_date=text) for i, (b, text) in enumerate(texts, 1)])
