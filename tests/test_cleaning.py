@@ -120,3 +120,10 @@ def test_staged_and_lazy_plans_agree(spark, lookups, tmp_path):
     staged = clean(spark, lookups, rows, staging=True)
     assert sorted(lazy.collect()) == sorted(staged.collect())
     assert lazy.count() == 39
+
+
+def test_staged_lines_leave_out_what_the_clean_table_does_not_use(spark, lookups, monkeypatch):
+    columns = {}
+    monkeypatch.setattr(cleaning, "staged", lambda df, name, *more: columns.update({name: df.columns}) or df)
+    clean(spark, lookups, [good_line()], staging=True)
+    assert set(columns["repaired_lines"]) == set(cleaning.CLEAN_COLUMNS) - {"data_quality_note"}
