@@ -40,7 +40,7 @@ def repair_log(raw: DataFrame, aliases: DataFrame, fallback: DataFrame) -> DataF
     lines = staged(lines.select("id", "product", "category", F.array_compact(F.array(*changes)).alias("changes")), "repair_log")
 
     aliased = cat.apply_category_aliases(lines.withColumn("landed", F.col("category")), aliases)
-    voted = cat.canonicalize_categories(aliased.withColumn("aliased", F.col("category")))
+    voted = cat.canonicalize_categories(aliased.withColumn("aliased", F.col("category")), staging=True)
     filled = cat.fallback_categories(voted.withColumn("voted", F.col("category")), fallback)
     rules = [("apply_category_aliases", "landed", "aliased"), ("canonicalize_categories", "aliased", "voted"), ("fallback_categories", "voted", "category")]
     more = [_change(step, rule, "category", F.col(old), F.col(new)) for step, (rule, old, new) in enumerate(rules, start=len(NUMERIC_RULES) + 1)]

@@ -6,7 +6,9 @@ import datetime as dt
 from decimal import Decimal
 
 from conftest import good_line, make_raw
+from pyspark.sql import functions as F
 
+from orderlens import jobs
 from orderlens.operators import categories, dates, kpis, orders
 from orderlens.plans import cleaning, repair_log
 from orderlens.sources.raw import EXPORT_FIELDS, read_csv_exports
@@ -91,6 +93,22 @@ def test_repair_log_parses_lines_before_it_shuffles_them(spark, monkeypatch):
     assert "regexp_extract" in before_exchange and "regexp_extract" not in after_exchange
 
 
+def test_repair_log_does_not_shuffle_the_lines_to_meet_the_vote(spark, small_dir):
+    fields = {**good_line(), "batch_id": 1}
+    line = [F.col("id").cast("string") if f == "id" else F.lit(v).alias(f) for f, v in fields.items()]
+    raw = spark.range(60_000).select(*line, F.col("id").alias("line_no"))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    # Less than the lines take, more than the winners.
+    spark.conf.set(limit, "5k")
+    try:
+        log = repair_log.repair_log(raw, jobs.aliases(spark, small_dir), jobs.fallback(spark, small_dir))
+        plan = log._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin [product" in plan and "SortMergeJoin" not in plan
+
+
 def test_two_way_dates_follow_their_system(spark):
     texts = [(1, "25-12-2021"), (1, "05/12/2021"), (1, "5-05-2021"), (2, "05-12-2021"), (2, "12-25-2021"), (3, "05-12-2021"), (1, "2021-05-12"), (1, "05-12-2021 ")]
     raw = make_raw(spark, [good_line(id=str(i), batch_id=b, order_date=text) for i, (b, text) in enumerate(texts, 1)])
